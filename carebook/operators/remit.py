@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from carebook.functions.dates import parse_iso_date
+from carebook.shipping import ship_by_value
 
 # Every field any message carries, leaves read as text (the merged schema).
 REMIT_TEXT_SCHEMA = (
@@ -317,3 +318,6 @@ def dead_letter_reasons(validation: DataFrame) -> Column:
         F.when(F.col("is_json") & bad("claim_id"), F.lit("bad_claim_id")),
         F.when(F.col("is_json") & bad("lines"), F.lit("bad_lines")),
     ), lambda x: x.isNotNull()))
+
+
+ship_by_value(__name__)

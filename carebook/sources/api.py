@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from carebook.shipping import ship_by_value
 
 RESULT_SCHEMA = "request_id long, url string, ok boolean, attempts int, body string, error string"
 
@@ -48,3 +49,6 @@ def api_ingest(requests: DataFrame, retries: int = 3, backoff: float = 0.05, tim
             })
 
     return requests.select(F.col("request_id").cast("long"), "url").mapInPandas(run, RESULT_SCHEMA)
+
+
+ship_by_value(__name__)

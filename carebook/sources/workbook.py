@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from carebook.shipping import ship_by_value
 
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
@@ -106,3 +107,6 @@ def read_workbooks(spark: SparkSession, folder: str, columns: list[str], aliases
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
     return files.mapInPandas(parse, schema)
+
+
+ship_by_value(__name__)
