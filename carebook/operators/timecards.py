@@ -54,6 +54,10 @@ def _lookup(mapping: Mapping[str, str], key: Column) -> Column:
     return expr
 
 
+# Remaining columns that make the order of an entry's loads total.
+_TIE_BREAK = ("staff_first_name", "staff_last_name", "pay_period_start", "work_date", "memo")
+
+
 def timecard_current(timecards: DataFrame) -> DataFrame:
     """Latest load of each entry; ties broken by a total order over the values.
 
@@ -67,6 +71,7 @@ def timecard_current(timecards: DataFrame) -> DataFrame:
         F.col("schedule_hours").desc_nulls_last(),
         F.col("pay_code").asc_nulls_first(),
         F.col("location_id").asc_nulls_first(),
+        *[F.col(c).asc_nulls_first() for c in _TIE_BREAK],
     )
     return timecards.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*TIMECARD_COLUMNS)
 

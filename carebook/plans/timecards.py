@@ -13,6 +13,7 @@ from carebook.functions.text import full_name
 from carebook.operators import timecards as tc
 from carebook.operators import workforce as wf
 from carebook.operators.facilities import facility_hierarchy as _hierarchy
+from carebook.plans.workforce import TIMESHEET_HOURS_CTE
 from carebook.operators.facilities import facility_key_check as _key_check
 from carebook.session import fresh_path
 from carebook.sources.tables import SCHEMAS, read_table
@@ -225,3 +226,146 @@ def timecard_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "timecard_incremental_load")
     rows, _ = incremental_load(spark, _t(spark, data_dir, "timecards"), f"{root}/target", f"{root}/marks")
     return rows.select(*tc.TIMECARD_COLUMNS)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+TIMECARD_CURRENT_SQL = """
+SELECT entry_id, staff_first_name, staff_last_name, pay_period_start, work_date, location_id, pay_code,
+       schedule_hours, hours_rounded, loaded_at, memo
+FROM (
+  SELECT *, row_number() OVER (PARTITION BY entry_id ORDER BY loaded_at DESC NULLS LAST,
+            hours_rounded DESC NULLS LAST, schedule_hours DESC NULLS LAST, pay_code ASC NULLS FIRST,
+            location_id ASC NULLS FIRST, staff_first_name ASC NULLS FIRST, staff_last_name ASC NULLS FIRST,
+            pay_period_start ASC NULLS FIRST, work_date ASC NULLS FIRST, memo ASC NULLS FIRST) AS rn
+  FROM timecards)
+WHERE rn = 1
+"""
+
+PAY_CODE_EXCLUSION_SQL = """
+SELECT * FROM timecards WHERE NOT coalesce(lower(pay_code) IN ('bonus', 'call back', 'expenses'), false)
+"""
+
+PAY_CODE_COUNTS_SQL = """
+SELECT pay_code, upper(trim(pay_code)) AS normalized, count(*) AS rows,
+       count(*) / (SELECT count(*) FROM timecards) AS share
+FROM timecards GROUP BY pay_code
+"""
+
+DUPLICATE_ENTRY_IDS_SQL = """
+SELECT entry_id, count(*) AS copies,
+       count(DISTINCT row(entry_id, staff_first_name, staff_last_name, pay_period_start, work_date, location_id,
+                          pay_code, schedule_hours, hours_rounded, loaded_at, memo)) AS versions,
+       min(loaded_at) AS first_loaded, max(loaded_at) AS last_loaded
+FROM timecards GROUP BY entry_id HAVING count(*) > 1
+"""
+
+MONTHLY_HOURS_PIVOT_SQL = """
+WITH r AS (
+  SELECT staff_first_name, staff_last_name, strftime(pay_period_start, '%Y-%m') AS month, hours_rounded,
+         CASE upper(trim(pay_code)) WHEN 'REGULAR' THEN 'regular' WHEN 'CALL' THEN 'call'
+              WHEN 'CALLBACK' THEN 'callback' WHEN 'CALL BACK' THEN 'callback' WHEN 'PTO' THEN 'pto'
+              WHEN 'OVERTIME' THEN 'overtime' ELSE 'other' END AS fam
+  FROM timecards
+  WHERE staff_first_name IS NOT NULL AND staff_last_name IS NOT NULL AND pay_period_start IS NOT NULL
+)
+SELECT staff_first_name, staff_last_name, month,
+  CASE WHEN count(*) FILTER (fam = 'regular') > 0 THEN coalesce(sum(hours_rounded) FILTER (fam = 'regular'), 0.0) END AS regular_hours,
+  CASE WHEN count(*) FILTER (fam = 'call') > 0 THEN coalesce(sum(hours_rounded) FILTER (fam = 'call'), 0.0) END AS call_hours,
+  CASE WHEN count(*) FILTER (fam = 'callback') > 0 THEN coalesce(sum(hours_rounded) FILTER (fam = 'callback'), 0.0) END AS callback_hours,
+  CASE WHEN count(*) FILTER (fam = 'pto') > 0 THEN coalesce(sum(hours_rounded) FILTER (fam = 'pto'), 0.0) END AS pto_hours,
+  CASE WHEN count(*) FILTER (fam = 'overtime') > 0 THEN coalesce(sum(hours_rounded) FILTER (fam = 'overtime'), 0.0) END AS overtime_hours,
+  CASE WHEN count(*) FILTER (fam = 'other') > 0 THEN coalesce(sum(hours_rounded) FILTER (fam = 'other'), 0.0) END AS other_hours
+FROM r GROUP BY ALL
+"""
+
+FACILITY_HOURS_MOVING_AVG_SQL = """
+WITH m AS (
+  SELECT location_id, strftime(pay_period_start, '%Y-%m') AS month, coalesce(sum(hours_rounded), 0.0) AS hours
+  FROM timecards WHERE location_id IS NOT NULL AND pay_period_start IS NOT NULL GROUP BY ALL
+)
+SELECT location_id, month, hours,
+       avg(hours) OVER (PARTITION BY location_id ORDER BY month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS moving_avg_3,
+       sum(hours) OVER (PARTITION BY location_id ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS running_hours
+FROM m
+"""
+
+FACILITY_HOURS_ROLLUP_SQL = """
+WITH u AS (
+  SELECT f.location_id, f.parent_location_id AS campus_id, c.parent_location_id AS region_id
+  FROM facilities f LEFT JOIN facilities c ON c.location_id = f.parent_location_id
+  WHERE f.level = 'unit'
+), r AS (SELECT u.region_id, u.campus_id, u.location_id, t.hours_rounded FROM timecards t JOIN u USING (location_id))
+SELECT region_id, campus_id, location_id,
+       CASE grouping(region_id, campus_id, location_id) WHEN 0 THEN 0 WHEN 1 THEN 1 WHEN 3 THEN 2 ELSE 3 END
+         AS grouping_level,
+       count(*) AS entries, coalesce(sum(hours_rounded), 0.0) AS hours
+FROM r GROUP BY ROLLUP (region_id, campus_id, location_id)
+"""
+
+STAFF_HOURS_RANK_SQL = """
+WITH {cte}
+SELECT location_id, month, staff_first_name, staff_last_name, location_hours,
+       row_number() OVER w AS row_number, rank() OVER w AS hours_rank, dense_rank() OVER w AS dense_hours_rank
+FROM contribution
+WINDOW w AS (PARTITION BY location_id, month ORDER BY location_hours DESC, staff_last_name, staff_first_name)
+"""
+
+STAFF_MONTH_GRID_SQL = """
+WITH staff AS (SELECT DISTINCT staff_first_name, staff_last_name FROM bonus_awards),
+months AS (SELECT strftime(d, '%Y-%m') AS month FROM range(DATE '2023-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d)),
+h AS (
+  SELECT staff_first_name, staff_last_name, strftime(pay_period_start, '%Y-%m') AS month,
+         sum(CASE WHEN upper(pay_code) = 'CALL' THEN schedule_hours ELSE hours_rounded END) AS hours
+  FROM timecards WHERE NOT coalesce(lower(pay_code) IN ('bonus', 'call back', 'expenses'), false)
+  GROUP BY ALL
+)
+SELECT s.staff_first_name, s.staff_last_name, m.month, coalesce(h.hours, 0.0) AS hours
+FROM staff s CROSS JOIN months m
+LEFT JOIN h ON h.staff_first_name = s.staff_first_name AND h.staff_last_name = s.staff_last_name AND h.month = m.month
+"""
+
+BONUS_AWARD_MATCH_SQL = """
+SELECT a.award_id, a.staff_first_name, a.staff_last_name, a.bonus, coalesce(n, 0) > 0 AS has_hours,
+       coalesce(n, 0) AS timecard_rows
+FROM bonus_awards a LEFT JOIN (
+  SELECT staff_first_name, staff_last_name, count(*) AS n FROM timecards GROUP BY ALL
+) t ON a.staff_first_name = t.staff_first_name AND a.staff_last_name = t.staff_last_name
+"""
+
+STAFF_SURROGATE_KEYS_SQL = r"""
+WITH n AS (
+  SELECT DISTINCT regexp_replace(staff_first_name, '^\s+|\s+$', '', 'g') AS staff_first_name,
+                  regexp_replace(staff_last_name, '^\s+|\s+$', '', 'g') AS staff_last_name
+  FROM timecards
+)
+SELECT row_number() OVER (ORDER BY staff_last_name, staff_first_name) AS staff_key, staff_first_name, staff_last_name
+FROM n WHERE length(staff_first_name) > 0 AND length(staff_last_name) > 0
+"""
+
+KEY_SKEW_PROFILE_SQL = """
+WITH v AS (
+  SELECT 'timecards.location_id' AS source, location_id AS location FROM timecards
+  UNION ALL SELECT 'shifts.location_id', location_id FROM shifts
+  UNION ALL SELECT 'case_log.facility', facility FROM case_log
+  UNION ALL SELECT 'claims.location_of_service_name', location_of_service_name FROM claims
+), c AS (SELECT source, location, count(*) AS rows FROM v GROUP BY ALL)
+SELECT source, location, rows, rows / sum(rows) OVER (PARTITION BY source) AS share,
+       row_number() OVER (PARTITION BY source ORDER BY rows DESC, location ASC NULLS LAST) AS rank
+FROM c
+"""
+
+ORACLE_SQL = {
+    "timecard_current": TIMECARD_CURRENT_SQL,
+    "pay_code_exclusion": PAY_CODE_EXCLUSION_SQL,
+    "pay_code_counts": PAY_CODE_COUNTS_SQL,
+    "duplicate_entry_ids": DUPLICATE_ENTRY_IDS_SQL,
+    "monthly_hours_pivot": MONTHLY_HOURS_PIVOT_SQL,
+    "facility_hours_moving_avg": FACILITY_HOURS_MOVING_AVG_SQL,
+    "facility_hours_rollup": FACILITY_HOURS_ROLLUP_SQL,
+    "staff_hours_rank": STAFF_HOURS_RANK_SQL.format(cte=TIMESHEET_HOURS_CTE),
+    "staff_month_grid": STAFF_MONTH_GRID_SQL,
+    "bonus_award_match": BONUS_AWARD_MATCH_SQL,
+    "staff_surrogate_keys": STAFF_SURROGATE_KEYS_SQL,
+    "key_skew_profile": KEY_SKEW_PROFILE_SQL,
+}

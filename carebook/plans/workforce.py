@@ -125,3 +125,153 @@ def staff_pay_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return union.groupBy("full_name", "month").agg(
         *[F.sum(c).alias(c) for c in ("hours", "proportional_bonus", "facility_bonus", "callback_hours", "overtime_hours")]
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Each statement states what its job returns, over views named after the tables.
+
+TIMESHEET_HOURS_CTE = """
+  hours_src AS (
+    SELECT staff_first_name, staff_last_name, strftime(pay_period_start, '%Y-%m') AS month, location_id,
+           CASE WHEN upper(pay_code) = 'CALL' THEN schedule_hours ELSE hours_rounded END AS h
+    FROM timecards
+    WHERE NOT coalesce(lower(pay_code) IN ('bonus', 'call back', 'expenses'), false)
+  ),
+  contribution AS (
+    SELECT *, CASE WHEN total_hours <> 0
+                   THEN round_even(location_hours / total_hours * 100 * 100, 0) / 100 END AS location_percentage
+    FROM (
+      SELECT *, sum(location_hours) OVER (PARTITION BY staff_first_name, staff_last_name, month) AS total_hours
+      FROM (
+        SELECT staff_first_name, staff_last_name, month, location_id, coalesce(sum(h), 0.0) AS location_hours
+        FROM hours_src
+        WHERE staff_first_name IS NOT NULL AND staff_last_name IS NOT NULL AND month IS NOT NULL
+          AND location_id IS NOT NULL
+        GROUP BY ALL
+      )
+    )
+  )"""
+
+LOCATION_CONTRIBUTION_SQL = f"""
+WITH {TIMESHEET_HOURS_CTE}
+SELECT staff_first_name, staff_last_name, month, location_id, location_hours, total_hours, location_percentage
+FROM contribution
+"""
+
+BONUS_PROPORTIONAL_SQL = f"""
+WITH {TIMESHEET_HOURS_CTE}
+SELECT c.staff_first_name, c.staff_last_name, c.month, c.location_id, c.location_hours, c.total_hours,
+       c.location_percentage, b.award_id, b.bonus,
+       round_even(b.bonus * c.location_percentage / 100 * 100, 0) / 100 AS bonus_distributed
+FROM contribution c
+LEFT JOIN bonus_awards b
+  ON c.staff_first_name = b.staff_first_name AND c.staff_last_name = b.staff_last_name
+"""
+
+FACILITY_BONUS_CTE = r"""
+  fhours AS (
+    SELECT full_name, month, location_id, coalesce(sum(h), 0.0) AS location_hours
+    FROM (
+      SELECT regexp_replace(staff_first_name, '^\s+|\s+$', '', 'g') || ' ' ||
+             regexp_replace(staff_last_name, '^\s+|\s+$', '', 'g') AS full_name,
+             strftime(pay_period_start, '%Y-%m') AS month, location_id,
+             CASE WHEN upper(pay_code) = 'CALL' THEN schedule_hours ELSE hours_rounded END AS h
+      FROM timecards
+    )
+    WHERE full_name IS NOT NULL AND month IS NOT NULL AND location_id IS NOT NULL
+    GROUP BY ALL
+  ),
+  b AS (
+    SELECT award_id, regexp_replace(name, '^\s+|\s+$', '', 'g') AS full_name, facility, bonus_type,
+           strftime(effective_date, '%Y-%m') AS month, total_amount
+    FROM facility_bonuses
+  ),
+  exact AS (
+    SELECT b.award_id, b.full_name, b.month, h.location_id, b.facility, b.bonus_type, h.location_hours,
+           b.total_amount, CASE WHEN b.bonus_type IS NOT NULL THEN b.total_amount END AS bonus_distributed,
+           'Exact Facility Match' AS allocation_method
+    FROM b JOIN fhours h ON b.full_name = h.full_name AND b.month = h.month AND b.facility = h.location_id
+    WHERE b.facility IS NOT NULL
+  ),
+  eq AS (
+    SELECT b.award_id, b.full_name, b.month, h.location_id, b.facility, b.bonus_type, h.location_hours,
+           b.total_amount
+    FROM b JOIN fhours h ON b.full_name = h.full_name AND b.month = h.month
+    WHERE b.facility IS NULL
+      AND NOT EXISTS (SELECT 1 FROM exact x WHERE x.full_name = b.full_name AND x.month = b.month
+                      AND x.location_id = h.location_id)
+  ),
+  allocation AS (
+    SELECT * FROM exact
+    UNION ALL
+    SELECT award_id, full_name, month, location_id, facility, bonus_type, location_hours, total_amount,
+           CASE WHEN bonus_type IS NOT NULL THEN round_even(total_amount /
+                count(*) OVER (PARTITION BY full_name, month, bonus_type) * 100, 0) / 100 END,
+           'Equal Distribution (Facility=null)'
+    FROM eq
+  )"""
+
+BONUS_BY_FACILITY_SQL = f"""
+WITH {FACILITY_BONUS_CTE}
+SELECT award_id, full_name, month, location_id, facility, bonus_type, location_hours, total_amount,
+       bonus_distributed, allocation_method
+FROM allocation
+"""
+
+BONUS_RECONCILIATION_SQL = f"""
+WITH {FACILITY_BONUS_CTE},
+  paid AS (SELECT award_id, count(*) AS n, sum(bonus_distributed) AS p FROM allocation GROUP BY award_id)
+SELECT f.award_id, f.name, f.facility, f.bonus_type, f.total_amount,
+       coalesce(p.p, 0.0) AS paid_amount, coalesce(p.n, 0) AS allocated_rows,
+       f.total_amount - coalesce(p.p, 0.0) AS difference,
+       CASE WHEN coalesce(p.n, 0) = 0 THEN 'unpaid'
+            WHEN f.total_amount IS NULL THEN 'short'
+            WHEN abs(f.total_amount - coalesce(p.p, 0.0)) <= 0.01 * p.n THEN 'paid'
+            WHEN f.total_amount - coalesce(p.p, 0.0) > 0 THEN 'short'
+            ELSE 'over' END AS status
+FROM facility_bonuses f LEFT JOIN paid p USING (award_id)
+"""
+
+STAFF_SET_COMPARE_SQL = r"""
+WITH a AS (
+  SELECT full_name, count(*) AS timecard_rows FROM (
+    SELECT regexp_replace(staff_first_name, '^\s+|\s+$', '', 'g') || ' ' ||
+           regexp_replace(staff_last_name, '^\s+|\s+$', '', 'g') AS full_name FROM timecards)
+  WHERE full_name IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT full_name, count(*) AS shift_rows FROM (
+    SELECT regexp_replace(staff_first_name, '^\s+|\s+$', '', 'g') || ' ' ||
+           regexp_replace(staff_last_name, '^\s+|\s+$', '', 'g') AS full_name FROM shifts)
+  WHERE full_name IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(a.full_name, s.full_name) AS full_name, a.full_name IS NOT NULL AS in_timecards,
+       s.full_name IS NOT NULL AS in_shifts,
+       CASE WHEN a.full_name IS NOT NULL AND s.full_name IS NOT NULL THEN 'both'
+            WHEN a.full_name IS NOT NULL THEN 'timecards_only' ELSE 'shifts_only' END AS set_class,
+       coalesce(a.timecard_rows, 0) AS timecard_rows, coalesce(s.shift_rows, 0) AS shift_rows
+FROM a FULL OUTER JOIN s ON a.full_name = s.full_name
+"""
+
+FACILITY_CASE_VS_SCHEDULE_SQL = """
+WITH s AS (
+  SELECT location_id, strftime(start_date, '%Y-%m') AS month, coalesce(sum(schedule_hours), 0.0) AS sh
+  FROM shifts WHERE location_id IS NOT NULL AND start_date IS NOT NULL GROUP BY ALL
+), c AS (
+  SELECT facility AS location_id, strftime(dos, '%Y-%m') AS month, coalesce(sum(calculated_time), 0.0) AS ch,
+         count(*) AS n
+  FROM case_log WHERE facility IS NOT NULL AND dos IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(s.location_id, c.location_id) AS location_id, coalesce(s.month, c.month) AS month,
+       coalesce(s.sh, 0.0) AS scheduled_hours, coalesce(c.ch, 0.0) AS case_hours, coalesce(c.n, 0) AS cases,
+       CASE WHEN coalesce(s.sh, 0.0) <> 0 THEN coalesce(c.ch, 0.0) / s.sh END AS utilization
+FROM s FULL OUTER JOIN c ON s.location_id = c.location_id AND s.month = c.month
+"""
+
+ORACLE_SQL = {
+    "location_contribution": LOCATION_CONTRIBUTION_SQL,
+    "bonus_proportional": BONUS_PROPORTIONAL_SQL,
+    "bonus_by_facility": BONUS_BY_FACILITY_SQL,
+    "bonus_reconciliation": BONUS_RECONCILIATION_SQL,
+    "staff_set_compare": STAFF_SET_COMPARE_SQL,
+    "facility_case_vs_schedule": FACILITY_CASE_VS_SCHEDULE_SQL,
+}

@@ -145,32 +145,44 @@ def open_windows_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
 
 # ---------------------------------------------------------------- dedupe with bounded state
 
-def dedupe_first_received(events: DataFrame, retention: str = "30 days") -> DataFrame:
+def dedupe_first_received(events: DataFrame, retention: str = "30 days", buckets: int = 256) -> DataFrame:
     """Each ``event_id`` once, as its earliest-received copy.
 
-    State per event id is one flag, dropped by an event-time timeout once the
-    watermark (``retention`` behind the newest ``changed_at``) passes the
-    event's own time, so state stays bounded by the retention.
+    State is kept per hash bucket of event ids: the ids already emitted with
+    their event time.  Every call handles one bucket's rows of a micro-batch
+    with vectorised pandas, and forgets ids once the watermark (``retention``
+    behind the newest ``changed_at``) passes their event time, so state stays
+    bounded by the retention.  An event-time timeout revisits idle buckets to
+    prune them.
     """
     cols = events.columns
     schema = events.schema
-    ev = events.withColumn("_t", ntz_to_instant("changed_at")).withWatermark("_t", retention)
+    ev = (events.withColumn("_t", ntz_to_instant("changed_at")).withWatermark("_t", retention)
+          .withColumn("_bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets))))
 
     def first_copy(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
+        wm = state.getCurrentWatermarkMs()
+        seen: dict[int, int] = {}
+        if state.exists:
+            ids, times = state.get
+            seen = {i: t for i, t in zip(ids, times) if t >= wm}
+        frames = [p for p in pdfs if not p.empty]
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True)
+            pdf = pdf.sort_values(["event_id", "received_at"], kind="stable").drop_duplicates("event_id", keep="first")
+            fresh = pdf[~pdf["event_id"].isin(list(seen))]
+            if not fresh.empty:
+                event_ms = (pd.to_datetime(fresh["_t"]).astype("int64") // 10**6).tolist()
+                seen.update(zip(fresh["event_id"].tolist(), event_ms))
+                yield fresh[cols]
+        if seen:
+            state.update((list(seen.keys()), list(seen.values())))
+            state.setTimeoutTimestamp(max(min(seen.values()), wm + 1))
+        elif state.exists:
             state.remove()
-            return
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if state.exists or pdf.empty:
-            return
-        row = pdf.sort_values("received_at", kind="stable").head(1)
-        event_ms = int(pd.Timestamp(row["_t"].iloc[0]).timestamp() * 1000)
-        state.update((True,))
-        state.setTimeoutTimestamp(max(event_ms, state.getCurrentWatermarkMs() + 1))
-        yield row[cols]
-
-    return ev.groupBy("event_id").applyInPandasWithState(
-        first_copy, schema, "emitted boolean", "append", GroupStateTimeout.EventTimeTimeout
+
+    return ev.groupBy("_bucket").applyInPandasWithState(
+        first_copy, schema, "ids array<long>, times array<long>", "append", GroupStateTimeout.EventTimeTimeout
     )
 
 
