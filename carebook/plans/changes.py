@@ -75,3 +75,96 @@ def claim_sequence_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def claim_event_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Previous time, next status and days between per change event."""
     return cdc.event_intervals(_events(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_WINNER_ORDER = ("seq DESC, event_id DESC, op DESC NULLS LAST, changed_at DESC NULLS LAST, status DESC NULLS LAST, "
+                 "total_payments_amount DESC NULLS LAST, due_from_patient DESC NULLS LAST, "
+                 "due_from_insurance DESC NULLS LAST, last_payment_date DESC NULLS LAST, "
+                 "date_paid_in_full DESC NULLS LAST")
+
+
+def _winners(where: str = "TRUE") -> str:
+    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY {_WINNER_ORDER}) AS rn "
+            f"FROM claim_events WHERE {where}) WHERE rn = 1")
+
+
+def _base_sql() -> str:
+    from carebook.plans.claims import CLAIMS_TYPED_SQL
+
+    return (f"SELECT claim_id, CAST(NULL AS VARCHAR) AS status, total_payments_amount, due_from_patient, "
+            f"due_from_insurance, last_payment_date, date_paid_in_full FROM ({CLAIMS_TYPED_SQL})")
+
+
+_TRACKED_SQL = ("status", "total_payments_amount", "due_from_patient", "due_from_insurance", "last_payment_date",
+                "date_paid_in_full")
+
+CLAIM_CDC_APPLY_SQL = f"""
+WITH base AS ({_base_sql()}), w AS ({_winners()})
+SELECT coalesce(w.claim_id, b.claim_id) AS claim_id,
+       {", ".join(f"CASE WHEN w.claim_id IS NOT NULL THEN w.{c} ELSE b.{c} END AS {c}" for c in _TRACKED_SQL)},
+       w.seq AS last_seq
+FROM base b FULL OUTER JOIN w ON b.claim_id = w.claim_id
+WHERE w.claim_id IS NULL OR w.op <> 'D'
+"""
+
+CLAIM_UPSERT_SQL = f"""
+WITH base AS ({_base_sql()}), s AS ({_winners("op IN ('I', 'U')")})
+SELECT coalesce(s.claim_id, b.claim_id) AS claim_id,
+       {", ".join(f"CASE WHEN s.claim_id IS NOT NULL THEN s.{c} ELSE b.{c} END AS {c}" for c in _TRACKED_SQL)},
+       CASE WHEN s.claim_id IS NOT NULL AND b.claim_id IS NOT NULL THEN 'updated'
+            WHEN s.claim_id IS NOT NULL THEN 'inserted' ELSE 'unchanged' END AS origin
+FROM base b FULL OUTER JOIN s ON b.claim_id = s.claim_id
+"""
+
+CLAIM_STATE_AS_OF_SQL = f"""
+SELECT claim_id, seq, {", ".join(_TRACKED_SQL)}, changed_at
+FROM ({_winners("changed_at <= TIMESTAMP '2024-06-30 23:59:59'")}) WHERE op <> 'D'
+"""
+
+CLAIM_SEQUENCE_GAPS_SQL = """
+SELECT claim_id, seq + 1 AS gap_start, nxt - 1 AS gap_end, nxt - seq - 1 AS missing
+FROM (SELECT claim_id, seq, lead(seq) OVER (PARTITION BY claim_id ORDER BY seq) AS nxt
+      FROM (SELECT DISTINCT claim_id, seq FROM claim_events))
+WHERE nxt - seq > 1
+"""
+
+_DEDUPED = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at,
+    claim_id, seq, op, changed_at, status NULLS FIRST, total_payments_amount NULLS FIRST, due_from_patient NULLS FIRST,
+    due_from_insurance NULLS FIRST, last_payment_date NULLS FIRST, date_paid_in_full NULLS FIRST) AS rn
+    FROM claim_events) WHERE rn = 1)"""
+
+CLAIM_EVENT_INTERVALS_SQL = f"""
+SELECT event_id, claim_id, seq, changed_at, lag(changed_at) OVER w AS prev_changed_at,
+       lead(status) OVER w AS next_status,
+       CAST(datesub('day', lag(changed_at) OVER w, changed_at) AS INTEGER) AS days_since_prev
+FROM {_DEDUPED}
+WINDOW w AS (PARTITION BY claim_id ORDER BY seq, event_id)
+"""
+
+CLAIM_STATUS_HISTORY_SQL = f"""
+WITH f AS (
+  SELECT *, row_number() OVER w = 1 AS is_first, lag(op) OVER w AS prev_op, lag(status) OVER w AS prev_status
+  FROM {_DEDUPED} WINDOW w AS (PARTITION BY claim_id ORDER BY seq, event_id)
+), g AS (
+  SELECT *, is_first OR (op <> 'D' AND (coalesce(prev_op = 'D', false) OR status IS DISTINCT FROM prev_status)) AS st
+  FROM f
+), h AS (
+  SELECT *, first(CASE WHEN st OR op = 'D' THEN changed_at END IGNORE NULLS) OVER (
+           PARTITION BY claim_id ORDER BY seq, event_id ROWS BETWEEN 1 FOLLOWING AND UNBOUNDED FOLLOWING) AS valid_to
+  FROM g
+)
+SELECT claim_id, CAST(row_number() OVER (PARTITION BY claim_id ORDER BY seq, event_id) AS INTEGER) AS version,
+       status, changed_at AS valid_from, valid_to, valid_to IS NULL AS is_current
+FROM h WHERE st AND op <> 'D'
+"""
+
+ORACLE_SQL = {
+    "claim_cdc_apply": CLAIM_CDC_APPLY_SQL,
+    "claim_upsert": CLAIM_UPSERT_SQL,
+    "claim_state_as_of": CLAIM_STATE_AS_OF_SQL,
+    "claim_sequence_gaps": CLAIM_SEQUENCE_GAPS_SQL,
+    "claim_event_intervals": CLAIM_EVENT_INTERVALS_SQL,
+    "claim_status_history": CLAIM_STATUS_HISTORY_SQL,
+}
