@@ -8,6 +8,8 @@ keeps day windows on wall-clock midnights whatever the session zone is.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def _epoch_ntz() -> Column:
     return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
+def ntz_lit(value: dt.datetime) -> Column:
+    """A ``TIMESTAMP_NTZ`` literal built from text, so no time zone is applied."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz")
+
+
 def parse_strict_date(c: str | Column) -> Column:
     """Text that is exactly ``yyyy-MM-dd`` or ``MM/dd/yyyy`` naming a real day, else null."""
     c = col_(c)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebook.functions.dates import days_between_ts
+from carebook.functions.dates import days_between_ts, ntz_lit
 
 # Columns a change event carries for a claim, in output order.
 TRACKED = (
@@ -108,7 +108,7 @@ def upsert_source(events: DataFrame) -> DataFrame:
 def claim_state_as_of(events: DataFrame, as_of: dt.datetime) -> DataFrame:
     """State of every claim at ``as_of``: the winner among events up to then,
     unless it is a delete."""
-    w = latest_per_claim(events.filter(F.col("changed_at") <= F.lit(as_of).cast("timestamp_ntz")))
+    w = latest_per_claim(events.filter(F.col("changed_at") <= ntz_lit(as_of)))
     return w.filter(F.col("op") != DELETE).select("claim_id", "seq", *TRACKED, "changed_at")
 
 
@@ -175,7 +175,7 @@ def history_retention(events: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame
     e = distinct_events(events)
     w = Window.partitionBy("claim_id").orderBy("seq", "event_id")
     marked = e.withColumn("superseded_at", F.lead("changed_at").over(w))
-    removable_flag = F.coalesce(F.col("superseded_at") <= F.lit(cutoff).cast("timestamp_ntz"), F.lit(False))
+    removable_flag = F.coalesce(F.col("superseded_at") <= ntz_lit(cutoff), F.lit(False))
     removable = marked.filter(removable_flag).select("event_id", "claim_id", "seq", "changed_at", "superseded_at")
     retained = marked.filter(~removable_flag).select(*events.columns)
     return removable, retained

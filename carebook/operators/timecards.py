@@ -86,7 +86,7 @@ def pay_code_counts(timecards: DataFrame) -> DataFrame:
     total = timecards.select(F.count(F.lit(1))).scalar()
     counts = timecards.groupBy("pay_code").agg(F.count(F.lit(1)).alias("rows"))
     return counts.select(
-        "pay_code", _norm_code().alias("normalized"), "rows", (F.col("rows") / total).alias("share")
+        "pay_code", _norm_code().alias("normalized"), "rows", safe_div(F.col("rows"), total).alias("share")
     )
 
 
@@ -335,7 +335,7 @@ def key_skew_profile(sources: Mapping[str, DataFrame]) -> DataFrame:
     w_rank = Window.partitionBy("source").orderBy(F.col("rows").desc(), F.col("location").asc_nulls_last())
     return parts.select(
         "source", "location", "rows",
-        (F.col("rows") / F.sum("rows").over(w_total)).alias("share"),
+        safe_div(F.col("rows"), F.sum("rows").over(w_total)).alias("share"),
         F.row_number().over(w_rank).alias("rank"),
     )
 

@@ -78,7 +78,7 @@ def timecards_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame
             "pay_code", "hours_rounded", "loaded_at"]
     current = tc.timecard_current(read_table(spark, data_dir, "timecards"))
     rows = current.withColumn("month", month_key("pay_period_start")).select(*cols)
-    files.partitioned_write(rows, out, ["month"])
+    files.partitioned_write(rows, out, ["month"], spread=["entry_id"])
     schema = T.StructType([f for f in rows.schema.fields if f.name != "month"] + [T.StructField("month", T.StringType())])
     return files.register_partitioned_table(spark, _name("timecards_by_month"), out, schema, ["month"]).select(*cols)
 
@@ -117,7 +117,7 @@ def hours_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Location contribution exported as CSV, one folder per location, read back."""
     out = fresh_path(spark, "hours_report")
     contrib = wf.location_contribution(read_table(spark, data_dir, "timecards"))
-    files.write_csv(contrib, out, partition_by=["location_id"])
+    files.write_csv(contrib, out, partition_by=["location_id"], spread=["staff_last_name", "staff_first_name", "month"])
     back = files.read_csv(spark, out, CONTRIBUTION_SCHEMA)
     return back.select(*CONTRIBUTION_SCHEMA.fieldNames())
 

@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebook.functions.dates import month_key
+from carebook.functions.dates import month_key, ntz_lit
 from carebook.functions.text import full_name
 from carebook.operators import timecards as tc
 from carebook.operators import workforce as wf
@@ -177,7 +177,7 @@ def period_backfill(spark: SparkSession, timecards: DataFrame, table: str, path:
     """
     cols = tc.TIMECARD_COLUMNS
     if create:
-        early = tc.timecard_current(timecards.filter(F.col("loaded_at") < F.lit(loaded_before).cast("timestamp_ntz")))
+        early = tc.timecard_current(timecards.filter(F.col("loaded_at") < ntz_lit(loaded_before)))
         early.withColumn("month", month_key("pay_period_start")).write.mode("overwrite").partitionBy("month").parquet(path)
         schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in SCHEMAS["timecards"].fields)
         spark.sql(f"CREATE TABLE {table} ({schema}, month string) USING parquet PARTITIONED BY (month) LOCATION '{path}'")
@@ -213,7 +213,7 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: str, marks:
         stored = None
     mark = stored or default_mark
     batch_id = uuid.uuid4().hex[:12]
-    new_rows = source.filter(F.col(column) > F.lit(mark).cast("timestamp_ntz")).withColumn("_batch", F.lit(batch_id))
+    new_rows = source.filter(F.col(column) > ntz_lit(mark)).withColumn("_batch", F.lit(batch_id))
     new_rows.write.mode("append").parquet(target)
     appended = spark.read.parquet(target).filter(F.col("_batch") == batch_id).drop("_batch")
     new_mark = appended.agg(F.max(column)).first()[0] or mark

@@ -275,3 +275,22 @@ ORACLE_SQL = {
     "staff_set_compare": STAFF_SET_COMPARE_SQL,
     "facility_case_vs_schedule": FACILITY_CASE_VS_SCHEDULE_SQL,
 }
+
+
+def case_note_phone_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone numbers written in case notes."""
+    from carebook.operators.caselog import case_note_phones
+
+    return case_note_phones(_t(spark, data_dir, "case_log"))
+
+
+def case_log_masking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Case log with personal data masked, written for sharing and checked for leaks."""
+    from carebook.operators.caselog import PHONE_ASCII, mask_case_log
+
+    out = fresh_path(spark, "case_log_masked")
+    mask_case_log(_t(spark, data_dir, "case_log")).write.mode("overwrite").parquet(out)
+    shared = spark.read.parquet(out)
+    if shared.filter(F.col("notes_masked").rlike(PHONE_ASCII)).limit(1).count():
+        raise RuntimeError("unmasked phone number in the shared case log")
+    return shared
