@@ -364,3 +364,50 @@ ORACLE_SQL = {
     "claim_features_basic": CLAIM_FEATURES_BASIC_SQL,
     "claims_quality_report": CLAIMS_QUALITY_REPORT_SQL,
 }
+
+_ENCODED = ("cpt_code", "primary_insurance_carrier_name", "secondary_carrier_name", "class",
+            "provider_of_service_name", "referrer_of_service_name", "location_of_service_name",
+            "provider_category_code")
+
+CLAIM_FEATURES_EXTENDED_SQL = f"""
+WITH {TYPED}, texts AS (
+  {" UNION ALL ".join(f"SELECT DISTINCT '{c}' AS col, coalesce(CAST({c} AS VARCHAR), 'nan') AS txt FROM typed" for c in _ENCODED)}
+), enc AS (
+  SELECT col, txt, CAST(dense_rank() OVER (PARTITION BY col ORDER BY txt) - 1 AS INTEGER) AS code FROM texts
+)
+SELECT claim_id, account_no, date_of_service,
+       CAST(date_paid_in_full - date_of_service AS INTEGER) AS days_to_paid_in_full,
+       CAST(primary_first_filed_date - date_of_service AS INTEGER) AS filed_delay,
+       CAST(date_of_batch - date_of_service AS INTEGER) AS batch_delay,
+       CAST(date_paid_in_full - last_payment_date AS INTEGER) AS last_payment_gap,
+       CASE WHEN charge <> 0 THEN total_payments_amount / charge END AS partial_payment_ratio,
+       due_from_patient + due_from_insurance AS balance_remaining,
+       CAST(coalesce(first_payment_amount <> 0, false) AS INTEGER) + CAST(coalesce(second_payment_amount <> 0, false) AS INTEGER)
+         + CAST(coalesce(third_payment_amount <> 0, false) AS INTEGER)
+         + CAST(coalesce(last_payment_amount <> 0, false) AS INTEGER) AS payment_count,
+       CAST(secondary_insurance_code IS NOT NULL AS INTEGER) AS has_secondary,
+       charge, insurance_expected, primary_insurance_allowed, units,
+       CASE WHEN units + 1 <> 0 THEN charge / (units + 1) END AS charge_per_unit,
+       CASE WHEN charge + 1 <> 0 THEN insurance_expected / (charge + 1) END AS insurance_expected_ratio,
+       CASE WHEN charge + 1 <> 0 THEN primary_insurance_allowed / (charge + 1) END AS primary_allowed_ratio,
+       CASE WHEN charge > -1 THEN ln(1 + charge) END AS log_charge,
+       CASE WHEN units > -1 THEN ln(1 + units) END AS log_units,
+       {", ".join(f"(SELECT code FROM enc WHERE col = '{c}' AND txt = coalesce(CAST(typed.{c} AS VARCHAR), 'nan')) AS {c}_enc" for c in _ENCODED)}
+FROM typed
+"""
+
+_MEDIAN_FEATURES = (
+    "filed_delay", "batch_delay", "last_payment_gap", "partial_payment_ratio", "balance_remaining",
+    "payment_count", "has_secondary", "charge", "insurance_expected", "primary_insurance_allowed", "units",
+    "charge_per_unit", "insurance_expected_ratio", "primary_allowed_ratio", "log_charge", "log_units",
+    *[f"{c}_enc" for c in _ENCODED], "days_to_paid_in_full",
+)
+
+CLAIM_FEATURE_MEDIANS_SQL = f"""
+WITH f AS ({CLAIM_FEATURES_EXTENDED_SQL}), m AS (
+  SELECT * FROM f WHERE {" AND ".join(f"{c} IS NOT NULL" for c in _MEDIAN_FEATURES)})
+{" UNION ALL ".join(f"SELECT '{c}' AS feature, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median, count({c}) AS n FROM m" for c in _MEDIAN_FEATURES)}
+"""
+
+ORACLE_SQL["claim_features_extended"] = CLAIM_FEATURES_EXTENDED_SQL
+ORACLE_SQL["claim_feature_medians"] = CLAIM_FEATURE_MEDIANS_SQL

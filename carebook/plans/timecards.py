@@ -369,3 +369,50 @@ ORACLE_SQL = {
     "staff_surrogate_keys": STAFF_SURROGATE_KEYS_SQL,
     "key_skew_profile": KEY_SKEW_PROFILE_SQL,
 }
+
+STRIP = "regexp_replace({c}, '^\\s+|\\s+$', '', 'g')"
+
+TIMECARD_QUARANTINE_SQL = f"""
+WITH j AS (
+  SELECT t.*, f.loc FROM timecards t LEFT JOIN (SELECT DISTINCT location_id AS loc FROM facilities) f
+    ON t.location_id = f.loc
+), r AS (
+  SELECT entry_id, loaded_at, list_sort(list_filter([
+    CASE WHEN staff_first_name IS NULL OR length({STRIP.format(c='staff_first_name')}) = 0
+           OR staff_last_name IS NULL OR length({STRIP.format(c='staff_last_name')}) = 0 THEN 'missing_name' END,
+    CASE WHEN pay_period_start IS NULL THEN 'missing_period' END,
+    CASE WHEN loc IS NULL THEN 'unknown_location' END,
+    CASE WHEN hours_rounded IS NULL THEN 'missing_hours' END,
+    CASE WHEN hours_rounded < 0 THEN 'negative_hours' END,
+    CASE WHEN work_date < pay_period_start OR work_date > pay_period_start + 13 THEN 'date_outside_period' END
+  ], lambda x: x IS NOT NULL)) AS reasons
+  FROM j)
+SELECT entry_id, loaded_at, len(reasons) = 0 AS is_valid, reasons FROM r
+"""
+
+TIMECARD_CODE_CLEANUP_SQL = """
+SELECT entry_id, staff_first_name, staff_last_name, pay_period_start, work_date, location_id,
+       coalesce(CASE upper(trim(pay_code)) WHEN 'CALL' THEN 'CALL' WHEN 'CALLBACK' THEN 'Callback'
+                WHEN 'CALL BACK' THEN 'Callback' WHEN 'BONUS' THEN 'Bonus' WHEN 'EXPENSES' THEN 'Expenses'
+                WHEN 'REGULAR' THEN 'Regular' WHEN 'PTO' THEN 'PTO' WHEN 'OVERTIME' THEN 'Overtime'
+                WHEN 'TRAINING' THEN 'Training' END, pay_code) AS pay_code,
+       schedule_hours, hours_rounded, loaded_at, memo
+FROM timecards WHERE NOT coalesce(hours_rounded < 0, false)
+"""
+
+STAFF_PAY_CODE_LIST_SQL = """
+SELECT staff_first_name, staff_last_name, strftime(pay_period_start, '%Y-%m') AS month,
+       coalesce(list_sort(list_distinct(list(pay_code) FILTER (pay_code IS NOT NULL))), []) AS distinct_codes,
+       coalesce(string_agg(pay_code, ', ' ORDER BY pay_code, work_date, entry_id) FILTER (pay_code IS NOT NULL), '')
+         AS codes_text,
+       count(*) AS entries
+FROM timecards
+WHERE staff_first_name IS NOT NULL AND staff_last_name IS NOT NULL AND pay_period_start IS NOT NULL
+GROUP BY ALL
+"""
+
+ORACLE_SQL.update({
+    "timecard_quarantine": TIMECARD_QUARANTINE_SQL,
+    "timecard_code_cleanup": TIMECARD_CODE_CLEANUP_SQL,
+    "staff_pay_code_list": STAFF_PAY_CODE_LIST_SQL,
+})

@@ -294,3 +294,107 @@ def case_log_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     if shared.filter(F.col("notes_masked").rlike(PHONE_ASCII)).limit(1).count():
         raise RuntimeError("unmasked phone number in the shared case log")
     return shared
+
+
+def _at_time_sql(d: str, t: str) -> str:
+    """DuckDB: date plus an HH:MM / H:MM time, null when the time is not a clock time."""
+    ok = f"regexp_full_match({t}, '[0-9]{{1,2}}:[0-9]{{2}}')"
+    h = f"CAST(split_part({t}, ':', 1) AS INTEGER)"
+    m = f"CAST(split_part({t}, ':', 2) AS INTEGER)"
+    return (f"CASE WHEN {ok} AND {h} <= 23 AND {m} <= 59 "
+            f"THEN CAST({d} AS TIMESTAMP) + to_minutes(CAST({h} * 60 + {m} AS BIGINT)) END")
+
+
+_FULL = r"regexp_replace({a}, '^\s+|\s+$', '', 'g') || ' ' || regexp_replace({b}, '^\s+|\s+$', '', 'g')"
+
+SHIFT_SPANS_CTE = f"""
+  spans AS (
+    SELECT shift_id, {_FULL.format(a='staff_first_name', b='staff_last_name')} AS full_name, location_id, task_name,
+           start_date, start_time, end_date, end_time, schedule_hours, pay_code,
+           {_at_time_sql('start_date', 'start_time')} AS shift_start, {_at_time_sql('end_date', 'end_time')} AS shift_end
+    FROM shifts)"""
+
+PROVIDERS_CTE = r"""
+  prov_raw AS (
+    SELECT case_id, 'provider' AS provider_role, provider AS raw_name, dos, facility, patient, start_time, end_time,
+           calculated_time FROM case_log WHERE provider IS NOT NULL
+    UNION ALL
+    SELECT case_id, 'provider_2', provider_2, dos, facility, patient, start_time, end_time, calculated_time
+    FROM case_log WHERE provider_2 IS NOT NULL),
+  prov AS (
+    SELECT *, length(trimmed) > 0 AND len(string_split_regex(trimmed, '\s+')) = 2 AS is_valid,
+           string_split_regex(trimmed, '\s+') AS words
+    FROM (SELECT *, regexp_replace(raw_name, '^\s+|\s+$', '', 'g') AS trimmed FROM prov_raw))"""
+
+PROVIDER_NAME_SPLIT_SQL = f"""
+WITH {PROVIDERS_CTE}
+SELECT case_id, provider_role, raw_name, trimmed, is_valid,
+       CASE WHEN is_valid THEN words[1] END AS first_name, CASE WHEN is_valid THEN words[2] END AS last_name,
+       CASE WHEN is_valid THEN words[1] || ' ' || words[2] END AS full_name
+FROM prov
+"""
+
+SHIFT_CLASSIFICATION_SQL = f"""
+WITH {PROVIDERS_CTE}, {SHIFT_SPANS_CTE},
+  cp AS (
+    SELECT case_id, provider_role, words[1] || ' ' || words[2] AS full_name, facility, dos, patient,
+           {_at_time_sql('dos', 'start_time')} AS actual_start, {_at_time_sql('dos', 'end_time')} AS actual_end,
+           calculated_time AS worked_hours
+    FROM prov WHERE is_valid),
+  pairs AS (
+    SELECT cp.*, s.*,
+      CASE WHEN actual_start IS NULL OR actual_end IS NULL OR shift_start IS NULL OR shift_end IS NULL THEN NULL
+           WHEN actual_start >= shift_start AND actual_end <= shift_end
+                AND coalesce(upper(s.pay_code) <> 'BONUS', true) THEN 'Callback'
+           WHEN actual_start < shift_start OR actual_end > shift_end THEN 'Overtime' END AS work_type
+    FROM cp JOIN spans s ON cp.full_name = s.full_name AND cp.facility = s.location_id)
+SELECT case_id, provider_role, shift_id, full_name, facility, dos AS service_date, patient, actual_start, actual_end,
+       worked_hours, task_name, start_date, start_time, end_date, end_time, schedule_hours, pay_code, work_type
+FROM pairs WHERE work_type IS NOT NULL
+"""
+
+OVERLAPPING_SHIFTS_SQL = f"""
+WITH {SHIFT_SPANS_CTE}, s AS (SELECT * FROM spans WHERE shift_start IS NOT NULL AND shift_end IS NOT NULL)
+SELECT a.full_name, a.shift_id AS shift_id_a, b.shift_id AS shift_id_b, a.location_id = b.location_id AS same_location,
+       CAST((epoch(least(a.shift_end, b.shift_end)) - epoch(greatest(a.shift_start, b.shift_start))) / 60 AS BIGINT)
+         AS overlap_minutes
+FROM s a JOIN s b ON a.full_name = b.full_name AND a.shift_id < b.shift_id
+  AND a.shift_start < b.shift_end AND b.shift_start < a.shift_end
+"""
+
+FIRST_LAST_SHIFT_SQL = f"""
+WITH {SHIFT_SPANS_CTE}, s AS (
+  SELECT *, row_number() OVER (PARTITION BY full_name ORDER BY shift_start, shift_id) AS rn,
+         row_number() OVER (PARTITION BY full_name ORDER BY shift_start DESC, shift_id DESC) AS rd,
+         count(*) OVER (PARTITION BY full_name) AS n
+  FROM spans WHERE shift_start IS NOT NULL)
+SELECT full_name, max(n) AS shifts, max(shift_id) FILTER (rn = 1) AS first_shift_id,
+       max(shift_start) FILTER (rn = 1) AS first_start, max(shift_id) FILTER (rd = 1) AS last_shift_id,
+       max(shift_start) FILTER (rd = 1) AS last_start, max(task_name) FILTER (rn = 2) AS second_task_name
+FROM s GROUP BY full_name
+"""
+
+TIMECARD_SHIFT_HOURS_COMPARE_SQL = f"""
+WITH w AS (
+  SELECT full_name, location_id, month, coalesce(sum(hours_rounded), 0.0) AS worked_hours FROM (
+    SELECT {_FULL.format(a='staff_first_name', b='staff_last_name')} AS full_name, location_id,
+           strftime(pay_period_start, '%Y-%m') AS month, hours_rounded FROM timecards)
+  WHERE full_name IS NOT NULL AND location_id IS NOT NULL AND month IS NOT NULL GROUP BY ALL
+), s AS (
+  SELECT full_name, location_id, month, coalesce(sum(schedule_hours), 0.0) AS scheduled_hours FROM (
+    SELECT {_FULL.format(a='staff_first_name', b='staff_last_name')} AS full_name, location_id,
+           strftime(start_date, '%Y-%m') AS month, schedule_hours FROM shifts)
+  WHERE full_name IS NOT NULL AND location_id IS NOT NULL AND month IS NOT NULL GROUP BY ALL
+)
+SELECT coalesce(w.full_name, s.full_name) AS full_name, coalesce(w.location_id, s.location_id) AS location_id,
+       coalesce(w.month, s.month) AS month, worked_hours, scheduled_hours, worked_hours - scheduled_hours AS difference
+FROM w FULL OUTER JOIN s ON w.full_name = s.full_name AND w.location_id = s.location_id AND w.month = s.month
+"""
+
+ORACLE_SQL.update({
+    "provider_name_split": PROVIDER_NAME_SPLIT_SQL,
+    "shift_classification": SHIFT_CLASSIFICATION_SQL,
+    "overlapping_shifts": OVERLAPPING_SHIFTS_SQL,
+    "first_last_shift": FIRST_LAST_SHIFT_SQL,
+    "timecard_shift_hours_compare": TIMECARD_SHIFT_HOURS_COMPARE_SQL,
+})
