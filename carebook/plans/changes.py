@@ -168,3 +168,27 @@ ORACLE_SQL = {
     "claim_event_intervals": CLAIM_EVENT_INTERVALS_SQL,
     "claim_status_history": CLAIM_STATUS_HISTORY_SQL,
 }
+
+CLAIM_HISTORY_RETENTION_SQL = f"""
+SELECT event_id, claim_id, seq, changed_at, superseded_at FROM (
+  SELECT *, lead(changed_at) OVER (PARTITION BY claim_id ORDER BY seq, event_id) AS superseded_at FROM {_DEDUPED})
+WHERE superseded_at <= TIMESTAMP '2024-01-01 00:00:00'
+"""
+
+
+def _state_sql(as_of: str) -> str:
+    cond = "changed_at <= TIMESTAMP '" + as_of + "'"
+    return f"SELECT claim_id, {', '.join(_TRACKED_SQL)} FROM ({_winners(cond)}) WHERE op <> 'D'"
+
+
+CLAIM_SNAPSHOT_DIFF_SQL = f"""
+WITH o AS ({_state_sql('2024-06-30 23:59:59')}), n AS ({_state_sql('2024-12-31 23:59:59')})
+SELECT coalesce(n.claim_id, o.claim_id) AS claim_id,
+       CASE WHEN o.claim_id IS NULL THEN 'insert' WHEN n.claim_id IS NULL THEN 'delete' ELSE 'update' END AS change_type,
+       {", ".join(f"n.{c} AS {c}" for c in _TRACKED_SQL)}
+FROM o FULL OUTER JOIN n ON o.claim_id = n.claim_id
+WHERE o.claim_id IS NULL OR n.claim_id IS NULL OR {" OR ".join(f"o.{c} IS DISTINCT FROM n.{c}" for c in _TRACKED_SQL)}
+"""
+
+ORACLE_SQL["claim_history_retention"] = CLAIM_HISTORY_RETENTION_SQL
+ORACLE_SQL["claim_snapshot_diff"] = CLAIM_SNAPSHOT_DIFF_SQL

@@ -56,3 +56,51 @@ def claim_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFram
 def unremitted_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claim lines without a readable remittance."""
     return remit.unremitted_claims(read_table(spark, data_dir, "claims"), _msgs(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARSED = """(SELECT msg_id, payer, body FROM remit_messages
+              WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END)"""
+
+_LINES = f"""(SELECT m.msg_id, m.payer, TRY_CAST(json_extract_string(m.body, '$.claim_id') AS BIGINT) AS claim_id,
+                     u.pos - 1 AS line_pos, TRY_CAST(json_extract_string(u.l, '$.paid') AS DOUBLE) AS paid, u.l
+              FROM {_PARSED} m,
+                   LATERAL (SELECT unnest(json_extract(m.body, '$.lines[*]')) AS l,
+                                   generate_subscripts(json_extract(m.body, '$.lines[*]'), 1) AS pos) u)"""
+
+UNREMITTED_CLAIMS_SQL = f"""
+SELECT claim_id, account_no, date_of_service, date_paid_in_full IS NULL AS is_open FROM claims c
+WHERE NOT EXISTS (SELECT 1 FROM {_PARSED} m
+                  WHERE TRY_CAST(json_extract_string(m.body, '$.claim_id') AS BIGINT) = c.claim_id)
+"""
+
+CLAIM_PAYMENT_RECONCILIATION_SQL = f"""
+WITH msgs AS (
+  SELECT TRY_CAST(json_extract_string(body, '$.claim_id') AS BIGINT) AS claim_id, count(DISTINCT msg_id) AS n
+  FROM {_PARSED} GROUP BY 1
+), lines AS (SELECT claim_id, sum(paid) AS remitted FROM {_LINES} GROUP BY 1)
+SELECT c.claim_id, c.total_payments_amount AS recorded,
+       CASE WHEN coalesce(m.n, 0) > 0 THEN l.remitted END AS remitted, coalesce(m.n, 0) AS remit_messages,
+       c.total_payments_amount - CASE WHEN coalesce(m.n, 0) > 0 THEN l.remitted END AS difference,
+       CASE WHEN coalesce(m.n, 0) = 0 THEN 'no_remit'
+            WHEN abs(c.total_payments_amount - l.remitted) <= 0.01 THEN 'match'
+            WHEN c.total_payments_amount IS NULL OR l.remitted IS NULL THEN 'unknown' ELSE 'mismatch' END AS status
+FROM claims c LEFT JOIN msgs m USING (claim_id) LEFT JOIN lines l USING (claim_id)
+"""
+
+ADJUSTMENT_REASON_SUMMARY_SQL = f"""
+WITH a AS (
+  SELECT l.msg_id, l.payer, json_extract_string(x.a, '$.code') AS adj_code,
+         TRY_CAST(json_extract_string(x.a, '$.amount') AS DOUBLE) AS adj_amount
+  FROM {_LINES} l, LATERAL (SELECT unnest(json_extract(l.l, '$.adjustments[*]')) AS a) x)
+SELECT payer, adj_code, split_part(adj_code, '-', 1) AS group_code, count(*) AS adjustments,
+       count(DISTINCT msg_id) AS messages, coalesce(sum(adj_amount), 0.0) AS amount
+FROM a WHERE adj_code IS NOT NULL GROUP BY payer, adj_code
+"""
+
+ORACLE_SQL = {
+    "unremitted_claims": UNREMITTED_CLAIMS_SQL,
+    "claim_payment_reconciliation": CLAIM_PAYMENT_RECONCILIATION_SQL,
+    "adjustment_reason_summary": ADJUSTMENT_REASON_SUMMARY_SQL,
+}
