@@ -74,10 +74,14 @@ def days_between_ts(earlier: str | Column, later: str | Column) -> Column:
     return F.timestamp_diff("DAY", col_(earlier), col_(later)).cast("int")
 
 
+def ntz_micros(c: str | Column) -> Column:
+    """Microseconds of a wall-clock ``TIMESTAMP_NTZ`` since 1970-01-01 00:00 (no time zone)."""
+    return F.timestamp_diff("MICROSECOND", _epoch_ntz(), col_(c))
+
+
 def ntz_to_instant(c: str | Column) -> Column:
     """Reinterpret a wall-clock ``TIMESTAMP_NTZ`` as a UTC instant (``TIMESTAMP``)."""
-    micros = F.timestamp_diff("MICROSECOND", _epoch_ntz(), col_(c))
-    return F.timestamp_micros(micros)
+    return F.timestamp_micros(ntz_micros(c))
 
 
 def instant_to_ntz(c: str | Column) -> Column:

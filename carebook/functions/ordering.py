@@ -143,3 +143,29 @@ def exact_quantiles(
         lo, hi = F.col(f"_lo{k}"), F.col(f"_hi{k}")
         cols.append((lo + (hi - lo) * frac).alias(name))
     return out.select(*cols)
+
+
+def neighbors(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], prev_cols: Sequence[str] = (),
+              next_cols: Sequence[str] = ()) -> DataFrame:
+    """``lag``/``lead`` within groups without a window.
+
+    Adds ``prev_<c>`` for ``prev_cols`` and ``next_<c>`` for ``next_cols`` (null at
+    a group's first or last row).  Rows are numbered in the global order, then
+    each row meets its neighbours through equi-joins on the unique position,
+    so a group holding most rows is still spread over many tasks.
+    """
+    idx = ordered_index(df, [*groups, *order])
+    out = idx.alias("m")
+    cond_prev = F.col("m." + POS) == F.col("p._next_pos")
+    cond_next = F.col("m." + POS) == F.col("n._prev_pos")
+    for g in groups:
+        cond_prev = cond_prev & F.col(f"m.{g}").eqNullSafe(F.col(f"p.{g}"))
+        cond_next = cond_next & F.col(f"m.{g}").eqNullSafe(F.col(f"n.{g}"))
+    prev = idx.select((F.col(POS) + 1).alias("_next_pos"), *groups, *[F.col(c).alias(f"prev_{c}") for c in prev_cols])
+    nxt = idx.select((F.col(POS) - 1).alias("_prev_pos"), *groups, *[F.col(c).alias(f"next_{c}") for c in next_cols])
+    j = out.join(prev.alias("p"), cond_prev, "left").join(nxt.alias("n"), cond_next, "left")
+    return j.select(
+        *[F.col(f"m.{c}") for c in df.columns],
+        *[F.col(f"p.prev_{c}") for c in prev_cols],
+        *[F.col(f"n.next_{c}") for c in next_cols],
+    )

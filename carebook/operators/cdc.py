@@ -11,10 +11,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebook.functions.dates import days_between_ts, ntz_lit
+from carebook.functions.ordering import group_positions, neighbors
 
 # Columns a change event carries for a claim, in output order.
 TRACKED = (
@@ -144,25 +145,26 @@ def claim_status_history(events: DataFrame) -> DataFrame:
     A version starts at the first event and at every later non-delete event
     whose status differs (null-safe, case-sensitive) from the version's, or
     that follows a delete.  A version ends at the next version's start or at
-    the first delete after it.  Windows are per claim, whose history is short.
+    the first delete after it.  Neighbouring events come from global
+    positions rather than per-claim windows, so one claim with a very long
+    history is still processed by many tasks.
     """
-    e = distinct_events(events)
-    w = Window.partitionBy("claim_id").orderBy("seq", "event_id")
-    prev_op = F.lag("op").over(w)
-    prev_status = F.lag("status").over(w)
-    first = F.row_number().over(w) == 1
+    e = distinct_events(events).select("claim_id", "seq", "event_id", "op", "status", "changed_at")
+    nb = neighbors(e, ["claim_id"], ["seq", "event_id"], prev_cols=["op", "status", "event_id"])
+    first = F.col("prev_event_id").isNull()
     starts = first | (
-        (F.col("op") != DELETE) & (F.coalesce(prev_op == DELETE, F.lit(False)) | ~F.col("status").eqNullSafe(prev_status))
+        (F.col("op") != DELETE)
+        & (F.coalesce(F.col("prev_op") == DELETE, F.lit(False)) | ~F.col("status").eqNullSafe(F.col("prev_status")))
     )
-    flagged = e.select("claim_id", "seq", "event_id", "op", "status", "changed_at", starts.alias("_start"))
-    boundary = F.when(F.col("_start") | (F.col("op") == DELETE), F.col("changed_at"))
-    after = w.rowsBetween(1, Window.unboundedFollowing)
-    ended = flagged.withColumn("valid_to", F.first(boundary, ignorenulls=True).over(after))
-    versions = ended.filter(F.col("_start") & (F.col("op") != DELETE))
-    wv = Window.partitionBy("claim_id").orderBy("seq", "event_id")
-    return versions.select(
-        "claim_id", F.row_number().over(wv).alias("version"), "status",
-        F.col("changed_at").alias("valid_from"), "valid_to", F.col("valid_to").isNull().alias("is_current"),
+    flagged = nb.select("claim_id", "seq", "event_id", "op", "status", "changed_at", starts.alias("_start"))
+    boundaries = flagged.filter(F.col("_start") | (F.col("op") == DELETE))
+    ends = neighbors(boundaries, ["claim_id"], ["seq", "event_id"], next_cols=["changed_at"])
+    versions = ends.filter(F.col("_start") & (F.col("op") != DELETE))
+    numbered = group_positions(versions, ["claim_id"], ["seq", "event_id"])
+    return numbered.select(
+        "claim_id", (F.col("_rank0") + 1).cast("int").alias("version"), "status",
+        F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to"),
+        F.col("next_changed_at").isNull().alias("is_current"),
     )
 
 
@@ -173,8 +175,8 @@ def history_retention(events: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame
     next event exists and changed at or before the cutoff.
     """
     e = distinct_events(events)
-    w = Window.partitionBy("claim_id").orderBy("seq", "event_id")
-    marked = e.withColumn("superseded_at", F.lead("changed_at").over(w))
+    marked = neighbors(e, ["claim_id"], ["seq", "event_id"], next_cols=["changed_at"]).withColumnRenamed(
+        "next_changed_at", "superseded_at")
     removable_flag = F.coalesce(F.col("superseded_at") <= ntz_lit(cutoff), F.lit(False))
     removable = marked.filter(removable_flag).select("event_id", "claim_id", "seq", "changed_at", "superseded_at")
     retained = marked.filter(~removable_flag).select(*events.columns)
@@ -183,23 +185,20 @@ def history_retention(events: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame
 
 def sequence_gaps(events: DataFrame) -> DataFrame:
     """Missing version numbers between consecutive distinct seq values per claim."""
-    seqs = events.select("claim_id", "seq").distinct()
-    w = Window.partitionBy("claim_id").orderBy("seq")
-    nxt = seqs.withColumn("_next", F.lead("seq").over(w))
-    gaps = nxt.filter(F.col("_next") - F.col("seq") > 1)
+    seqs = events.select("claim_id", "seq").filter(F.col("seq").isNotNull()).distinct()
+    nxt = neighbors(seqs, ["claim_id"], ["seq"], next_cols=["seq"])
+    gaps = nxt.filter(F.col("next_seq") - F.col("seq") > 1)
     return gaps.select(
-        "claim_id", (F.col("seq") + 1).alias("gap_start"), (F.col("_next") - 1).alias("gap_end"),
-        (F.col("_next") - F.col("seq") - 1).alias("missing"),
+        "claim_id", (F.col("seq") + 1).alias("gap_start"), (F.col("next_seq") - 1).alias("gap_end"),
+        (F.col("next_seq") - F.col("seq") - 1).alias("missing"),
     )
 
 
 def event_intervals(events: DataFrame) -> DataFrame:
     """Previous event time, next status and days between, per claim."""
-    e = distinct_events(events)
-    w = Window.partitionBy("claim_id").orderBy("seq", "event_id")
-    prev = F.lag("changed_at").over(w)
-    return e.select(
-        "event_id", "claim_id", "seq", "changed_at", prev.alias("prev_changed_at"),
-        F.lead("status").over(w).alias("next_status"),
-        days_between_ts(prev, F.col("changed_at")).alias("days_since_prev"),
+    e = distinct_events(events).select("event_id", "claim_id", "seq", "changed_at", "status")
+    nb = neighbors(e, ["claim_id"], ["seq", "event_id"], prev_cols=["changed_at"], next_cols=["status"])
+    return nb.select(
+        "event_id", "claim_id", "seq", "changed_at", "prev_changed_at", "next_status",
+        days_between_ts(F.col("prev_changed_at"), F.col("changed_at")).alias("days_since_prev"),
     )

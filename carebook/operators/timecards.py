@@ -7,7 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from carebook.functions.dates import month_key
+from carebook.functions.dates import month_key, ntz_micros
 from carebook.functions.numbers import safe_div, sum_or_zero
 from carebook.functions.ordering import group_positions
 from carebook.functions.text import exclude_codes, full_name, strip_ws
@@ -61,19 +61,26 @@ _TIE_BREAK = ("staff_first_name", "staff_last_name", "pay_period_start", "work_d
 def timecard_current(timecards: DataFrame) -> DataFrame:
     """Latest load of each entry; ties broken by a total order over the values.
 
-    ``row_number() == 1`` over ``entry_id`` lets Spark insert a partial
-    per-partition top-1 before the shuffle (window group limit), and an entry
-    has only a handful of loads.
+    The order is encoded as a struct whose minimum is the wanted row (greater
+    values negated, null placement fixed by a flag per key), so ``min``
+    aggregates map-side and an entry with very many copies never lands whole
+    in one task.
     """
-    w = Window.partitionBy("entry_id").orderBy(
-        F.col("loaded_at").desc_nulls_last(),
-        F.col("hours_rounded").desc_nulls_last(),
-        F.col("schedule_hours").desc_nulls_last(),
-        F.col("pay_code").asc_nulls_first(),
-        F.col("location_id").asc_nulls_first(),
-        *[F.col(c).asc_nulls_first() for c in _TIE_BREAK],
-    )
-    return timecards.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").select(*TIMECARD_COLUMNS)
+    def greatest_first(c: str) -> list[Column]:
+        return [F.col(c).isNull().alias(f"_n_{c}"), (-F.col(c)).alias(f"_k_{c}")]
+
+    def smallest_first(c: str) -> list[Column]:
+        return [F.col(c).isNotNull().alias(f"_n_{c}"), F.col(c).alias(f"_k_{c}")]
+
+    micros = ntz_micros("loaded_at")
+    key = [
+        F.col("loaded_at").isNull().alias("_n_loaded"), (-micros).alias("_k_loaded"),
+        *greatest_first("hours_rounded"), *greatest_first("schedule_hours"),
+        *smallest_first("pay_code"), *smallest_first("location_id"),
+        *[x for c in _TIE_BREAK for x in smallest_first(c)],
+    ]
+    best = timecards.groupBy("entry_id").agg(F.min(F.struct(*key, F.struct(*TIMECARD_COLUMNS).alias("_row"))).alias("_b"))
+    return best.select(*[F.col(f"_b._row.{c}").alias(c) for c in TIMECARD_COLUMNS])
 
 
 def pay_code_exclusion(timecards: DataFrame, codes: Iterable[str] = EXCLUDED_PAY_CODES) -> DataFrame:
