@@ -41,6 +41,8 @@ SPLIT_SEED = 42
 TEST_SHARE = 0.2
 # Text that stands for a missing category when encoding.
 MISSING_CATEGORY = "nan"
+# Largest category-code table (rows over all encoded columns) sent to every task.
+BROADCAST_CODES_MAX_ROWS = 2_000_000
 
 
 def _log1p_safe(c: str) -> Column:
@@ -107,12 +109,15 @@ def claim_features_extended(typed: DataFrame) -> DataFrame:
         *[F.coalesce(F.col(c).cast("string"), F.lit(MISSING_CATEGORY)).alias(f"_t_{c}") for c in ENCODED_COLUMNS],
     )
     codes = category_codes(typed)
+    # The code table holds distinct category texts only; it is already materialised, so its
+    # size is known before deciding to broadcast it to every task (else shuffle joins).
+    small = codes.count() <= BROADCAST_CODES_MAX_ROWS
     out = base
     for c in ENCODED_COLUMNS:
         lookup = codes.filter(F.col("column") == c).select(
             F.col("text").alias(f"_t_{c}"), F.col("code").cast("int").alias(f"{c}_enc")
         )
-        out = out.join(lookup, f"_t_{c}", "left")
+        out = out.join(F.broadcast(lookup) if small else lookup, f"_t_{c}", "left")
     return out.select("claim_id", "account_no", "date_of_service", LABEL, *EXTENDED_FEATURES)
 
 

@@ -47,7 +47,12 @@ def output_root(spark: SparkSession) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point it at the shared root if unset."""
-    sc = spark.sparkContext
+    try:
+        sc = spark.sparkContext
+    except Exception:  # sessions without a local SparkContext (Spark Connect) use the conf
+        if not spark.conf.get(CHECKPOINT_CONF, None):
+            spark.conf.set(CHECKPOINT_CONF, os.path.join(root or output_root(spark), "checkpoints"))
+        return
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(os.path.join(root or output_root(spark), "checkpoints"))
 

@@ -184,3 +184,20 @@ def test_staff_keys_are_dense(spark, sf001):
     keys = tc.staff_surrogate_keys(read_table(spark, sf001, "timecards")).toPandas().sort_values("staff_key")
     assert list(keys.staff_key) == list(range(1, len(keys) + 1))
     assert list(zip(keys.staff_last_name, keys.staff_first_name)) == sorted(zip(keys.staff_last_name, keys.staff_first_name))
+
+
+def test_neighbors_equal_lag_and_lead(spark):
+    from pyspark.sql import Window
+
+    from carebook.functions.ordering import neighbors
+
+    rng = np.random.default_rng(3)
+    n = 3000
+    groups = rng.choice(["hot", "a", "b", None], n, p=[0.7, 0.1, 0.1, 0.1])
+    rows = [(None if g is None else str(g), int(k), int(v)) for g, k, v in zip(groups, rng.permutation(n), rng.integers(0, 9, n))]
+    df = spark.createDataFrame(rows, "g string, k long, v long")
+    got = neighbors(df, ["g"], ["k"], prev_cols=["v"], next_cols=["v", "k"])
+    w = Window.partitionBy("g").orderBy("k")
+    want = df.select("g", "k", "v", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"),
+                     F.lead("k").over(w).alias("next_k"))
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
