@@ -321,3 +321,25 @@ def dead_letter_reasons(validation: DataFrame) -> Column:
 
 
 ship_by_value(__name__)
+
+
+def remit_payment_lag(typed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Days from a claim's service date to the paid date of each remittance for it,
+    summarised per payer: count, mean, exact median and range."""
+    from carebook.functions.ordering import exact_quantiles
+
+    unique = distinct_messages(messages)
+    parsed = remit_parse(unique).filter("parsed")
+    paid = parsed.join(unique.select("msg_id", F.col("payer").alias("_payer")), "msg_id")
+    lag = paid.join(typed.select("claim_id", "date_of_service"), "claim_id").select(
+        F.col("_payer").alias("payer"), F.datediff("paid_date", "date_of_service").alias("days")
+    ).filter(F.col("days").isNotNull())
+    basic = lag.groupBy("payer").agg(
+        F.count(F.lit(1)).alias("remittances"), F.avg("days").alias("avg_days"),
+        F.min("days").alias("min_days"), F.max("days").alias("max_days"),
+    )
+    med = exact_quantiles(lag.withColumn("days", F.col("days").cast("double")), ["payer"], "days", [0.5], ["median_days"])
+    b, m = basic.alias("b"), med.alias("m")
+    return b.join(m, F.col("b.payer").eqNullSafe(F.col("m.payer")), "left").select(
+        "b.payer", "b.remittances", "b.avg_days", "m.median_days", "b.min_days", "b.max_days"
+    )

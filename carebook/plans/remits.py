@@ -104,3 +104,28 @@ ORACLE_SQL = {
     "claim_payment_reconciliation": CLAIM_PAYMENT_RECONCILIATION_SQL,
     "adjustment_reason_summary": ADJUSTMENT_REASON_SUMMARY_SQL,
 }
+
+
+def remit_payment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from service to remitted payment per payer."""
+    return remit.remit_payment_lag(claims_typed(read_table(spark, data_dir, "claims")), _msgs(spark, data_dir))
+
+
+def _remit_payment_lag_sql() -> str:
+    from carebook.plans.claims import CLAIMS_TYPED_SQL
+
+    return f"""
+WITH typed AS ({CLAIMS_TYPED_SQL}), m AS (
+  SELECT msg_id, payer, TRY_CAST(json_extract_string(body, '$.claim_id') AS BIGINT) AS claim_id,
+         CASE WHEN regexp_full_match(json_extract_string(body, '$.paid_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(json_extract_string(body, '$.paid_date'), '%Y-%m-%d') AS DATE) END AS paid_date
+  FROM {_PARSED}
+), d AS (SELECT m.payer, m.paid_date - t.date_of_service AS days FROM m JOIN typed t USING (claim_id)
+         WHERE m.paid_date IS NOT NULL AND t.date_of_service IS NOT NULL)
+SELECT payer, count(*) AS remittances, avg(days) AS avg_days, quantile_cont(days, 0.5) AS median_days,
+       min(days) AS min_days, max(days) AS max_days
+FROM d GROUP BY payer
+"""
+
+
+ORACLE_SQL["remit_payment_lag"] = _remit_payment_lag_sql()

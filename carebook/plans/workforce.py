@@ -398,3 +398,19 @@ ORACLE_SQL.update({
     "first_last_shift": FIRST_LAST_SHIFT_SQL,
     "timecard_shift_hours_compare": TIMECARD_SHIFT_HOURS_COMPARE_SQL,
 })
+
+
+def facility_callback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Callback and overtime case counts and hours per facility and month of service.
+
+    Built on the per-case labels, so each case and provider counts once.
+    """
+    per_case = wf.shift_classification_per_case(_t(spark, data_dir, "case_log"), _t(spark, data_dir, "shifts"))
+    cb = F.col("work_type") == "Callback"
+    ot = F.col("work_type") == "Overtime"
+    return per_case.groupBy("facility", month_key("service_date").alias("month")).agg(
+        F.count_if(cb).alias("callback_cases"),
+        F.coalesce(F.sum(F.when(cb, F.col("worked_hours"))), F.lit(0.0)).alias("callback_hours"),
+        F.count_if(ot).alias("overtime_cases"),
+        F.coalesce(F.sum(F.when(ot, F.col("worked_hours"))), F.lit(0.0)).alias("overtime_hours"),
+    )

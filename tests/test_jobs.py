@@ -119,3 +119,13 @@ def test_medallion_gold_matches_silver(spark, sf001):
     silver = checked.filter("is_valid")
     assert gold.agg(F.sum("entries")).first()[0] == silver.count()
     assert gold.agg(F.sum("hours")).first()[0] == pytest.approx(silver.agg(F.sum("hours_rounded")).first()[0])
+
+
+def test_facility_callback_summary_totals(spark, sf001):
+    from carebook.operators import workforce as wf
+
+    per_case = wf.shift_classification_per_case(read_table(spark, sf001, "case_log"),
+                                                read_table(spark, sf001, "shifts")).toPandas()
+    got = workforce.facility_callback_summary(spark, sf001).toPandas()
+    assert got.callback_cases.sum() == (per_case.work_type == "Callback").sum()
+    assert got.overtime_hours.sum() == pytest.approx(per_case.loc[per_case.work_type == "Overtime", "worked_hours"].sum())
