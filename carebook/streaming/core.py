@@ -149,8 +149,9 @@ def dedupe_first_received(events: DataFrame, retention: str = "30 days", buckets
     """Each ``event_id`` once, as its earliest-received copy.
 
     State is kept per hash bucket of event ids: the ids already emitted with
-    their event time.  Every call handles one bucket's rows of a micro-batch
-    with vectorised pandas, and forgets ids once the watermark (``retention``
+    their event time.  Every call reduces one bucket's rows of a micro-batch
+    batch by batch with vectorised pandas (memory grows with distinct ids, not
+    with copies), and forgets ids once the watermark (``retention``
     behind the newest ``changed_at``) passes their event time, so state stays
     bounded by the retention.  An event-time timeout revisits idle buckets to
     prune them.
@@ -166,11 +167,14 @@ def dedupe_first_received(events: DataFrame, retention: str = "30 days", buckets
         if state.exists:
             ids, times = state.get
             seen = {i: t for i, t in zip(ids, times) if t >= wm}
-        frames = [p for p in pdfs if not p.empty]
-        if frames:
-            pdf = pd.concat(frames, ignore_index=True)
-            pdf = pdf.sort_values(["event_id", "received_at"], kind="stable").drop_duplicates("event_id", keep="first")
-            fresh = pdf[~pdf["event_id"].isin(list(seen))]
+        best = None
+        for chunk in pdfs:  # Arrow batches of the group, reduced one at a time
+            if chunk.empty:
+                continue
+            both = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
+            best = both.sort_values(["event_id", "received_at"], kind="stable").drop_duplicates("event_id", keep="first")
+        if best is not None:
+            fresh = best[~best["event_id"].isin(list(seen))]
             if not fresh.empty:
                 event_ms = (pd.to_datetime(fresh["_t"]).astype("int64") // 10**6).tolist()
                 seen.update(zip(fresh["event_id"].tolist(), event_ms))
