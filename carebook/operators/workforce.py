@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from carebook.functions.dates import at_time, month_key
 from carebook.functions.numbers import round_half_even, safe_div, sum_or_zero
 from carebook.functions.text import exclude_codes, full_name, strip_ws, two_word_name
+from carebook.operators.joins import salted_join
 
 # Pay codes that are not worked time and are left out of the proportional split.
 EXCLUDED_PAY_CODES = ("bonus", "call back", "expenses")
@@ -260,11 +261,13 @@ def shift_classification_per_case(cases: DataFrame, shifts: DataFrame) -> DataFr
     ).filter(F.col("work_type").isNotNull())
 
 
-def timecard_case_match(timecards: DataFrame, cases: DataFrame) -> DataFrame:
+def timecard_case_match(timecards: DataFrame, cases: DataFrame, salts: int | None = None) -> DataFrame:
     """Time entries paired with the same person's cases at that location and day.
 
     The join key holds name, location and date, so a hot location is split by
     person and day; adaptive execution splits any remaining skewed partition.
+    With ``salts`` the join is salted as well, for inputs where one
+    name-location-day key itself carries a large share of the rows.
     """
     t = timecards.select(
         "entry_id", full_name("staff_first_name", "staff_last_name").alias("full_name"),
@@ -274,7 +277,8 @@ def timecard_case_match(timecards: DataFrame, cases: DataFrame) -> DataFrame:
         "case_id", "provider_role", "full_name", F.col("facility").alias("location_id"),
         F.col("dos").alias("work_date"), "calculated_time",
     )
-    j = t.join(p, ["full_name", "location_id", "work_date"])
+    keys = ["full_name", "location_id", "work_date"]
+    j = salted_join(t, p, keys, salts) if salts else t.join(p, keys)
     return j.select(
         "entry_id", "case_id", "provider_role", "full_name", "location_id", "work_date",
         "hours_rounded", "calculated_time",

@@ -201,3 +201,18 @@ def test_neighbors_equal_lag_and_lead(spark):
     want = df.select("g", "k", "v", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"),
                      F.lead("k").over(w).alias("next_k"))
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_salted_join_equals_plain_join(spark, sf001):
+    from carebook.operators.joins import salted_join
+
+    t, c = read_table(spark, sf001, "timecards"), read_table(spark, sf001, "case_log")
+    plain = sorted(map(tuple, wf.timecard_case_match(t, c).collect()), key=repr)
+    salted = sorted(map(tuple, wf.timecard_case_match(t, c, salts=7).collect()), key=repr)
+    assert plain == salted
+    left = spark.createDataFrame([(1, "hot", 1), (2, "hot", 1), (3, "cold", 2), (4, None, 3)], "id long, k string, v long")
+    right = spark.createDataFrame([("hot", 10), ("hot", 11), ("none", 12)], "k string, w long")
+    for how in ("inner", "left"):
+        want = sorted(map(tuple, left.join(right, ["k"], how).collect()), key=repr)
+        got = sorted(map(tuple, salted_join(left, right, ["k"], 5, how).select(*left.join(right, ["k"], how).columns).collect()), key=repr)
+        assert got == want
