@@ -18,6 +18,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
 from carebook.functions.dates import parse_iso_date
 from carebook.shipping import ship_by_value
@@ -343,3 +344,107 @@ def remit_payment_lag(typed: DataFrame, messages: DataFrame) -> DataFrame:
     return b.join(m, F.col("b.payer").eqNullSafe(F.col("m.payer")), "left").select(
         "b.payer", "b.remittances", "b.avg_days", "m.median_days", "b.min_days", "b.max_days"
     )
+
+
+# Claim adjustment reason codes that deny payment for a line: claim lacks information (16),
+# included in the payment for another service (97), precertification absent (197),
+# service not covered by the plan (204).  Matched on the reason after the group prefix.
+DENIAL_REASON_CODES = ("16", "97", "197", "204")
+
+
+def earliest_copy(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per ``msg_id``: the given columns of the earliest received copy.
+
+    Meant for rows already reduced to a few small columns per message, so a
+    redelivered message is counted once without shuffling its body text.
+    """
+    best = rows.groupBy("msg_id").agg(F.min(F.struct("received_at", *cols)).alias("_m"))
+    return best.select("msg_id", "_m.*")
+
+
+def payer_denial_rate_trend(messages: DataFrame, reasons: Sequence[str] = DENIAL_REASON_CODES) -> DataFrame:
+    """Monthly share of remitted payment lines carrying a denial reason, per payer and month
+    of arrival, with the mean of the monthly shares over the trailing three calendar months
+    (``denial_rate_ma3``) and the pooled share over the same months (``denial_rate_3m``).
+
+    Each body is reduced in place to its line and denied-line counts; copies of a message
+    are then resolved on those counts, and lines are summed per payer and month with
+    map-side partial aggregation.  The moving window therefore runs over one row per payer
+    and month, never over a payer's raw lines.  It is a range over a month number, so a
+    month without remittances is not skipped over.
+    """
+    reason_set = F.array(*[F.lit(r) for r in reasons])
+
+    def denied(line: Column) -> Column:
+        return F.exists(
+            F.coalesce(line["adjustments"], F.array()),
+            lambda a: F.coalesce(F.array_contains(reason_set, F.substring_index(F.trim(a["code"]), "-", -1)),
+                                 F.lit(False)),
+        )
+
+    lines = F.coalesce(F.from_json("body", REMIT_TEXT_SCHEMA)["lines"], F.array())
+    per_msg = messages.filter(F.json_object_keys("body").isNotNull()).select(
+        "msg_id", "received_at", "payer", F.size(lines).alias("lines"),
+        F.size(F.filter(lines, denied)).alias("denied_lines"),
+    )
+    unique = earliest_copy(per_msg, ["payer", "lines", "denied_lines"])
+    monthly = unique.groupBy("payer", F.trunc(F.col("received_at").cast("date"), "month").alias("month")).agg(
+        F.sum("lines").alias("lines"), F.sum("denied_lines").alias("denied_lines"),
+    ).filter(F.col("lines") > 0).withColumn("denial_rate", F.col("denied_lines") / F.col("lines"))
+    month_no = F.year("month") * 12 + F.month("month")
+    w = Window.partitionBy("payer").orderBy(month_no).rangeBetween(-2, 0)
+    return monthly.select(
+        "payer", "month", "lines", "denied_lines", "denial_rate",
+        F.avg("denial_rate").over(w).alias("denial_rate_ma3"),
+        (F.sum("denied_lines").over(w) / F.sum("lines").over(w)).alias("denial_rate_3m"),
+    )
+
+
+def claim_payment_lag_cohorts(typed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Days from a claim's first filing to its first remitted payment and to payment in full,
+    per service-month cohort and primary carrier: counts, means and exact medians.
+
+    The first payment is the earliest ``paid_date`` of a readable remittance for the claim
+    that pays more than zero.  Bodies are parsed before copies of a message are resolved, so
+    no body text is shuffled; remittances are reduced to one row per claim before the join,
+    and both lags are stacked into one column so one distributed exact-quantile pass serves
+    both medians.
+    """
+    from carebook.functions.dates import whole_days
+    from carebook.functions.ordering import exact_quantiles
+    from carebook.operators.claims import carrier_key
+
+    parsed = earliest_copy(remit_parse(messages), ["parsed", "claim_id", "paid_date", "paid_total"]).filter(
+        F.col("parsed") & F.col("claim_id").isNotNull() & (F.col("paid_total") > 0)
+    )
+    first_paid = parsed.groupBy("claim_id").agg(F.min("paid_date").alias("first_paid_date"))
+    claims = typed.select(
+        "claim_id", F.trunc("date_of_service", "month").alias("service_month"), carrier_key().alias("carrier"),
+        "primary_first_filed_date", "date_paid_in_full",
+    ).join(first_paid, "claim_id", "left").select(
+        "service_month", "carrier", F.col("primary_first_filed_date").isNotNull().alias("_filed"),
+        whole_days("first_paid_date", "primary_first_filed_date").alias("_to_first"),
+        whole_days("date_paid_in_full", "primary_first_filed_date").alias("_to_full"),
+    )
+    keys = ["service_month", "carrier"]
+    basic = claims.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("claims"), F.count_if("_filed").alias("filed_claims"),
+        F.count("_to_first").alias("first_paid_claims"), F.avg("_to_first").alias("avg_days_to_first_payment"),
+        F.count("_to_full").alias("paid_in_full_claims"), F.avg("_to_full").alias("avg_days_to_full_payment"),
+    )
+    stacked = claims.select(*keys, F.explode(F.array(
+        F.struct(F.lit("first").alias("lag"), F.col("_to_first").cast("double").alias("days")),
+        F.struct(F.lit("full").alias("lag"), F.col("_to_full").cast("double").alias("days")),
+    )).alias("s")).select(*keys, "s.lag", "s.days")
+    med = exact_quantiles(stacked, [*keys, "lag"], "days", [0.5], ["median"]).groupBy(*keys).agg(
+        F.max(F.when(F.col("lag") == "first", F.col("median"))).alias("median_days_to_first_payment"),
+        F.max(F.when(F.col("lag") == "full", F.col("median"))).alias("median_days_to_full_payment"),
+    )
+    b, m = basic.alias("b"), med.alias("m")
+    on = F.col("b.service_month").eqNullSafe(F.col("m.service_month")) & F.col("b.carrier").eqNullSafe(F.col("m.carrier"))
+    return b.join(m, on, "left").select(
+        "b.service_month", "b.carrier", "b.claims", "b.filed_claims",
+        "b.first_paid_claims", "b.avg_days_to_first_payment", "m.median_days_to_first_payment",
+        "b.paid_in_full_claims", "b.avg_days_to_full_payment", "m.median_days_to_full_payment",
+        (F.col("b.paid_in_full_claims") / F.col("b.claims")).alias("paid_in_full_share"),
+    )

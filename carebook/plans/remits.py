@@ -129,3 +129,63 @@ FROM d GROUP BY payer
 
 
 ORACLE_SQL["remit_payment_lag"] = _remit_payment_lag_sql()
+
+
+def payer_denial_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly denial share of remitted lines per payer, with three-month moving averages."""
+    return remit.payer_denial_rate_trend(_msgs(spark, data_dir))
+
+
+def claim_payment_lag_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Filing-to-first-payment and filing-to-full-payment lags per service month and carrier."""
+    return remit.claim_payment_lag_cohorts(claims_typed(read_table(spark, data_dir, "claims")), _msgs(spark, data_dir))
+
+
+PAYER_DENIAL_RATE_TREND_SQL = f"""
+WITH m AS (
+  SELECT msg_id, payer, CAST(date_trunc('month', received_at) AS DATE) AS month, body FROM remit_messages
+  WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
+), l AS (
+  SELECT m.payer, m.month,
+         len(list_filter(json_extract_string(u.l, '$.adjustments[*].code'),
+                         lambda c: split_part(trim(c), '-', -1) IN {tuple(remit.DENIAL_REASON_CODES)})) > 0 AS denied
+  FROM m, LATERAL (SELECT unnest(json_extract(m.body, '$.lines[*]')) AS l) u
+), d AS (SELECT payer, month, count(*) AS lines, count_if(denied) AS denied_lines FROM l GROUP BY payer, month)
+SELECT payer, month, lines, denied_lines, denied_lines / lines AS denial_rate,
+       avg(denied_lines / lines) OVER w AS denial_rate_ma3,
+       sum(denied_lines) OVER w / sum(lines) OVER w AS denial_rate_3m
+FROM d
+WINDOW w AS (PARTITION BY payer ORDER BY year(month) * 12 + month(month) RANGE BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+
+def _claim_payment_lag_cohorts_sql() -> str:
+    from carebook.plans.claims import CLAIMS_TYPED_SQL
+
+    return f"""
+WITH typed AS ({CLAIMS_TYPED_SQL}), paid AS (SELECT msg_id, sum(paid) AS paid_total FROM {_LINES} GROUP BY msg_id),
+m AS (
+  SELECT TRY_CAST(json_extract_string(p.body, '$.claim_id') AS BIGINT) AS claim_id,
+         CASE WHEN regexp_full_match(json_extract_string(p.body, '$.paid_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+              THEN CAST(try_strptime(json_extract_string(p.body, '$.paid_date'), '%Y-%m-%d') AS DATE) END AS paid_date
+  FROM {_PARSED} p JOIN paid USING (msg_id) WHERE paid.paid_total > 0
+), f AS (SELECT claim_id, min(paid_date) AS first_paid_date FROM m WHERE claim_id IS NOT NULL GROUP BY claim_id),
+c AS (
+  SELECT CAST(date_trunc('month', t.date_of_service) AS DATE) AS service_month,
+         upper(trim(t.primary_insurance_carrier_name)) AS carrier,
+         t.primary_first_filed_date IS NOT NULL AS filed,
+         f.first_paid_date - t.primary_first_filed_date AS to_first,
+         t.date_paid_in_full - t.primary_first_filed_date AS to_full
+  FROM typed t LEFT JOIN f USING (claim_id))
+SELECT service_month, carrier, count(*) AS claims, count_if(filed) AS filed_claims,
+       count(to_first) AS first_paid_claims, avg(to_first) AS avg_days_to_first_payment,
+       quantile_cont(to_first, 0.5) AS median_days_to_first_payment,
+       count(to_full) AS paid_in_full_claims, avg(to_full) AS avg_days_to_full_payment,
+       quantile_cont(to_full, 0.5) AS median_days_to_full_payment,
+       count(to_full) / count(*) AS paid_in_full_share
+FROM c GROUP BY service_month, carrier
+"""
+
+
+ORACLE_SQL["payer_denial_rate_trend"] = PAYER_DENIAL_RATE_TREND_SQL
+ORACLE_SQL["claim_payment_lag_cohorts"] = _claim_payment_lag_cohorts_sql()

@@ -91,3 +91,62 @@ def test_three_valued_all_any(spark, messages):
         (11, 20.0, 2, True, True), (11, 5.0, 2, False, True), (12, 1.0, 1, None, None),
         (13, 1.0, 0, True, False), (99, 1.0, 0, True, False), (11, None, 2, None, None),
     ], key=repr)
+
+
+def _body(claim_id, paid_date, lines):
+    return json.dumps({"claim_id": claim_id, "check_no": "K", "payer": "P", "paid_date": paid_date, "lines": lines})
+
+
+def _line(paid, *codes):
+    return {"line": 1, "cpt": "A", "paid": paid, "adjustments": [{"code": c, "amount": 1.0} for c in codes]}
+
+
+def test_denial_rate_trend_months_and_copies(spark):
+    jan = _body(1, "2024-01-05", [_line(0, "CO-16"), _line(5, "CO-45")])
+    rows = [
+        (1, dt.datetime(2024, 1, 5), "api", "P", jan),
+        (1, dt.datetime(2024, 1, 7), "api", "P", jan),  # redelivered copy
+        (2, dt.datetime(2024, 3, 10), "sftp", "P",
+         _body(2, "2024-03-10", [_line(0, "PI-204"), {"line": 2, "cpt": "B", "paid": 4}])),
+        (3, dt.datetime(2024, 5, 1), "api", "P",
+         _body(3, "2024-05-01", [_line(0, " OA-97 "), _line(1, "CO-1970"), _line(2, "PR-2")])),
+        (4, dt.datetime(2024, 5, 2), "api", "P", '{"claim_id": 4, "lines": ['),
+        (5, dt.datetime(2024, 1, 9), "api", "Q", _body(5, "2024-01-09", [])),
+    ]
+    got = sorted(tuple(r) for r in remit.payer_denial_rate_trend(
+        spark.createDataFrame(rows, SCHEMAS["remit_messages"])).collect())
+    assert [g[:4] for g in got] == [("P", dt.date(2024, 1, 1), 2, 1), ("P", dt.date(2024, 3, 1), 2, 1),
+                                    ("P", dt.date(2024, 5, 1), 3, 1)]
+    assert [g[4:] for g in got[:2]] == [(0.5, 0.5, 0.5), (0.5, 0.5, 0.5)]
+    assert got[2][4:] == pytest.approx((1 / 3, (0.5 + 1 / 3) / 2, 2 / 5))
+
+
+def test_payment_lag_cohorts(spark):
+    d = dt.date
+    claims = spark.createDataFrame([
+        (1, d(2024, 1, 10), " acme ", d(2024, 1, 12), d(2024, 2, 11)),
+        (2, d(2024, 1, 31), "ACME", d(2024, 2, 2), None),
+        (3, d(2024, 1, 15), "ACME", None, d(2024, 3, 1)),
+        (4, d(2024, 2, 3), "BETA", d(2024, 2, 5), d(2024, 2, 15)),
+    ], "claim_id bigint, date_of_service date, primary_insurance_carrier_name string, "
+       "primary_first_filed_date date, date_paid_in_full date")
+    copy = _body(2, "2024-02-22", [_line(7)])
+    msgs = spark.createDataFrame([
+        (10, dt.datetime(2024, 1, 23), "api", "P", _body(1, "2024-01-22", [_line(5, "CO-45")])),
+        (11, dt.datetime(2024, 1, 21), "api", "P", _body(1, "2024-01-20", [_line(0, "CO-16")])),  # pays nothing
+        (12, dt.datetime(2024, 2, 2), "api", "P", _body(1, "2024-02-01", [_line("3")])),
+        (13, dt.datetime(2024, 2, 23), "api", "P", copy),
+        (13, dt.datetime(2024, 2, 25), "api", "P", copy),  # redelivered copy
+        (14, dt.datetime(2024, 2, 1), "api", "P", _body(99, "2024-01-01", [_line(1)])),
+        (15, dt.datetime(2024, 2, 1), "api", "P", "<html>502</html>"),
+    ], SCHEMAS["remit_messages"])
+    got = {(r.service_month, r.carrier): r for r in remit.claim_payment_lag_cohorts(claims, msgs).collect()}
+    assert set(got) == {(d(2024, 1, 1), "ACME"), (d(2024, 2, 1), "BETA")}
+    a = got[(d(2024, 1, 1), "ACME")]
+    assert (a.claims, a.filed_claims, a.first_paid_claims, a.paid_in_full_claims) == (3, 2, 2, 1)
+    assert (a.avg_days_to_first_payment, a.median_days_to_first_payment) == (15.0, 15.0)
+    assert (a.avg_days_to_full_payment, a.median_days_to_full_payment) == (30.0, 30.0)
+    assert a.paid_in_full_share == pytest.approx(1 / 3)
+    b = got[(d(2024, 2, 1), "BETA")]
+    assert (b.claims, b.filed_claims, b.first_paid_claims, b.avg_days_to_first_payment) == (1, 1, 0, None)
+    assert (b.median_days_to_first_payment, b.median_days_to_full_payment, b.paid_in_full_share) == (None, 10.0, 1.0)
