@@ -39,15 +39,16 @@ def _num(c: Column) -> Column:
     return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
-def remit_parse(messages: DataFrame) -> DataFrame:
-    """One typed row per message; unparseable bodies keep only ``parsed = false``."""
+def remit_parse(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One typed row per message; unparseable bodies keep only ``parsed = false``.
+    Columns named in ``keep`` pass through unchanged."""
     parsed = F.json_object_keys("body").isNotNull()
     j = F.from_json("body", REMIT_TEXT_SCHEMA)
     paids = F.transform(F.coalesce(j["lines"], F.array()), lambda l: _num(l["paid"]))
     present = F.filter(paids, lambda x: x.isNotNull())
     total = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x))
     return messages.select(
-        "msg_id", "received_at", parsed.alias("parsed"),
+        "msg_id", "received_at", *keep, parsed.alias("parsed"),
         F.when(parsed, j["claim_id"].try_cast("bigint")).alias("claim_id"),
         F.when(parsed, j["check_no"]).alias("check_no"),
         F.when(parsed, j["payer"]).alias("payer"),
@@ -121,28 +122,47 @@ def remit_adjustment_codes(messages: DataFrame) -> DataFrame:
     )
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per ``msg_id`` (the earliest received copy), so a redelivered
-    message is counted once."""
-    best = messages.groupBy("msg_id").agg(F.min(F.struct("received_at", "payer", "body")).alias("_m"))
-    return best.select("msg_id", "_m.received_at", "_m.payer", "_m.body")
+def earliest_copy(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """One row per ``msg_id``: the given columns of the earliest received copy.
+
+    Meant for rows already reduced to a few small columns per message, so a
+    redelivered message is counted once without shuffling its body text.
+    """
+    best = rows.groupBy("msg_id").agg(F.min(F.struct("received_at", *cols)).alias("_m"))
+    return best.select("msg_id", "_m.*")
 
 
 def remit_per_claim(messages: DataFrame) -> DataFrame:
-    """Per claim id: distinct parsed messages, line count, paid sum, min, max and null presence."""
-    messages = distinct_messages(messages)
-    lines = remit_lines(messages)
-    per_line = lines.groupBy("claim_id").agg(
-        F.count(F.lit(1)).alias("remit_lines"),
-        F.sum("paid").alias("remitted"),
-        F.min("paid").alias("min_paid"),
-        F.max("paid").alias("max_paid"),
-        F.count_if(F.col("paid").isNull()).alias("null_paid"),
+    """Per claim id: distinct parsed messages, line count, paid sum, min, max and null presence.
+
+    Each body is summarised where it is read (its lines reduced with array functions),
+    copies of a message are resolved on that summary, and one aggregation per claim
+    follows: no body text is shuffled and no line is exploded.  The line columns are null
+    for a claim whose messages carry no lines.
+    """
+    readable = F.json_object_keys("body").isNotNull()
+    j = F.from_json("body", REMIT_TEXT_SCHEMA)
+    paids = F.transform(F.coalesce(j["lines"], F.array()), lambda l: _num(l["paid"]))
+    present = F.filter(paids, lambda x: x.isNotNull())
+    per_msg = messages.select(
+        "msg_id", "received_at", "payer", readable.alias("parsed"),
+        F.when(readable, j["claim_id"].try_cast("bigint")).alias("claim_id"),
+        F.size(paids).alias("lines"),
+        F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x)).alias("paid"),
+        F.array_min(present).alias("lo"), F.array_max(present).alias("hi"),
+        (F.size(paids) - F.size(present)).alias("nulls"),
+    )
+    unique = earliest_copy(per_msg, ["payer", "parsed", "claim_id", "lines", "paid", "lo", "hi", "nulls"])
+    per = unique.filter(F.col("parsed") & F.col("claim_id").isNotNull()).groupBy("claim_id").agg(
+        F.count(F.lit(1)).alias("remit_messages"), F.sum("lines").alias("_lines"), F.sum("paid").alias("_paid"),
+        F.min("lo").alias("_lo"), F.max("hi").alias("_hi"), F.sum("nulls").alias("_nulls"),
     )
-    msgs = remit_parse(messages).filter("parsed").groupBy("claim_id").agg(
-        F.count_distinct("msg_id").alias("remit_messages")
+    has = F.col("_lines") > 0
+    return per.select(
+        "claim_id", "remit_messages", F.when(has, F.col("_lines")).alias("remit_lines"),
+        F.when(has, F.col("_paid")).alias("remitted"), F.when(has, F.col("_lo")).alias("min_paid"),
+        F.when(has, F.col("_hi")).alias("max_paid"), F.when(has, F.col("_nulls")).alias("null_paid"),
     )
-    return msgs.join(per_line, "claim_id", "left")
 
 
 def charge_vs_remit_lines(typed: DataFrame, messages: DataFrame) -> DataFrame:
@@ -329,11 +349,10 @@ def remit_payment_lag(typed: DataFrame, messages: DataFrame) -> DataFrame:
     summarised per payer: count, mean, exact median and range."""
     from carebook.functions.ordering import exact_quantiles
 
-    unique = distinct_messages(messages)
-    parsed = remit_parse(unique).filter("parsed")
-    paid = parsed.join(unique.select("msg_id", F.col("payer").alias("_payer")), "msg_id")
+    parsed = remit_parse(messages.withColumnRenamed("payer", "msg_payer"), keep=["msg_payer"])
+    paid = earliest_copy(parsed, ["msg_payer", "parsed", "claim_id", "paid_date"]).filter("parsed")
     lag = paid.join(typed.select("claim_id", "date_of_service"), "claim_id").select(
-        F.col("_payer").alias("payer"), F.datediff("paid_date", "date_of_service").alias("days")
+        F.col("msg_payer").alias("payer"), F.datediff("paid_date", "date_of_service").alias("days")
     ).filter(F.col("days").isNotNull())
     basic = lag.groupBy("payer").agg(
         F.count(F.lit(1)).alias("remittances"), F.avg("days").alias("avg_days"),
@@ -352,16 +371,6 @@ def remit_payment_lag(typed: DataFrame, messages: DataFrame) -> DataFrame:
 DENIAL_REASON_CODES = ("16", "97", "197", "204")
 
 
-def earliest_copy(rows: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """One row per ``msg_id``: the given columns of the earliest received copy.
-
-    Meant for rows already reduced to a few small columns per message, so a
-    redelivered message is counted once without shuffling its body text.
-    """
-    best = rows.groupBy("msg_id").agg(F.min(F.struct("received_at", *cols)).alias("_m"))
-    return best.select("msg_id", "_m.*")
-
-
 def payer_denial_rate_trend(messages: DataFrame, reasons: Sequence[str] = DENIAL_REASON_CODES) -> DataFrame:
     """Monthly share of remitted payment lines carrying a denial reason, per payer and month
     of arrival, with the mean of the monthly shares over the trailing three calendar months
@@ -382,12 +391,13 @@ def payer_denial_rate_trend(messages: DataFrame, reasons: Sequence[str] = DENIAL
                                  F.lit(False)),
         )
 
+    readable = F.json_object_keys("body").isNotNull()
     lines = F.coalesce(F.from_json("body", REMIT_TEXT_SCHEMA)["lines"], F.array())
-    per_msg = messages.filter(F.json_object_keys("body").isNotNull()).select(
-        "msg_id", "received_at", "payer", F.size(lines).alias("lines"),
-        F.size(F.filter(lines, denied)).alias("denied_lines"),
+    per_msg = messages.select(
+        "msg_id", "received_at", "payer", readable.alias("parsed"),
+        F.size(lines).alias("lines"), F.size(F.filter(lines, denied)).alias("denied_lines"),
     )
-    unique = earliest_copy(per_msg, ["payer", "lines", "denied_lines"])
+    unique = earliest_copy(per_msg, ["payer", "parsed", "lines", "denied_lines"]).filter("parsed")
     monthly = unique.groupBy("payer", F.trunc(F.col("received_at").cast("date"), "month").alias("month")).agg(
         F.sum("lines").alias("lines"), F.sum("denied_lines").alias("denied_lines"),
     ).filter(F.col("lines") > 0).withColumn("denial_rate", F.col("denied_lines") / F.col("lines"))
@@ -414,7 +424,8 @@ def claim_payment_lag_cohorts(typed: DataFrame, messages: DataFrame) -> DataFram
     from carebook.functions.ordering import exact_quantiles
     from carebook.operators.claims import carrier_key
 
-    parsed = earliest_copy(remit_parse(messages), ["parsed", "claim_id", "paid_date", "paid_total"]).filter(
+    parsed = earliest_copy(remit_parse(messages.withColumnRenamed("payer", "msg_payer"), keep=["msg_payer"]),
+                           ["msg_payer", "parsed", "claim_id", "paid_date", "paid_total"]).filter(
         F.col("parsed") & F.col("claim_id").isNotNull() & (F.col("paid_total") > 0)
     )
     first_paid = parsed.groupBy("claim_id").agg(F.min("paid_date").alias("first_paid_date"))

@@ -150,3 +150,17 @@ def test_payment_lag_cohorts(spark):
     b = got[(d(2024, 2, 1), "BETA")]
     assert (b.claims, b.filed_claims, b.first_paid_claims, b.avg_days_to_first_payment) == (1, 1, 0, None)
     assert (b.median_days_to_first_payment, b.median_days_to_full_payment, b.paid_in_full_share) == (None, 10.0, 1.0)
+
+
+def test_per_claim_uses_earliest_copy(spark):
+    good = _body(7, "2024-01-02", [_line(4), _line(None)])
+    rows = [
+        (1, dt.datetime(2024, 1, 1), "api", "P", '{"claim_id": 8, "lines": ['),  # earliest copy unreadable
+        (1, dt.datetime(2024, 1, 3), "api", "P", _body(8, "2024-01-02", [_line(9)])),
+        (2, dt.datetime(2024, 1, 2), "api", "P", good),
+        (2, dt.datetime(2024, 1, 5), "api", "P", good),  # redelivered copy
+        (3, dt.datetime(2024, 1, 2), "api", "P", _body(9, "2024-01-02", [])),
+    ]
+    got = {r.claim_id: tuple(r)[1:] for r in remit.remit_per_claim(
+        spark.createDataFrame(rows, SCHEMAS["remit_messages"])).collect()}
+    assert got == {7: (1, 2, 4.0, 4.0, 4.0, 1), 9: (1, None, None, None, None, None)}
