@@ -77,7 +77,7 @@ def timecards_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame
     cols = ["entry_id", "month", "staff_first_name", "staff_last_name", "pay_period_start", "location_id",
             "pay_code", "hours_rounded", "loaded_at"]
     current = tc.timecard_current(read_table(spark, data_dir, "timecards"))
-    rows = current.withColumn("month", month_key("pay_period_start")).select(*cols)
+    rows = files.with_generated(current, {"month": month_key("pay_period_start")}).select(*cols)
     files.partitioned_write(rows, out, ["month"], spread=["entry_id"])
     schema = T.StructType([f for f in rows.schema.fields if f.name != "month"] + [T.StructField("month", T.StringType())])
     return files.register_partitioned_table(spark, _name("timecards_by_month"), out, schema, ["month"]).select(*cols)

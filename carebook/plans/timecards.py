@@ -16,6 +16,7 @@ from carebook.operators.facilities import facility_hierarchy as _hierarchy
 from carebook.plans.workforce import TIMESHEET_HOURS_CTE
 from carebook.operators.facilities import facility_key_check as _key_check
 from carebook.session import fresh_path
+from carebook.sources import files
 from carebook.sources.tables import SCHEMAS, read_table
 
 
@@ -201,11 +202,14 @@ DEFAULT_MARK = dt.datetime(2024, 6, 30)
 
 
 def incremental_load(spark: SparkSession, source: DataFrame, target: str, marks: str,
-                     default_mark: dt.datetime = DEFAULT_MARK, column: str = "loaded_at") -> tuple[DataFrame, dt.datetime]:
+                     default_mark: dt.datetime = DEFAULT_MARK, column: str = "loaded_at",
+                     evolution: str = "merge") -> tuple[DataFrame, dt.datetime]:
     """Append rows past the stored high-water mark to ``target`` and advance it.
 
     The mark is a one-row table at ``marks``; reading and writing it are the
-    only driver-side steps.  Returns the new rows (as appended) and the new mark.
+    only driver-side steps.  An export that gains a column is appended under the
+    ``evolution`` policy (see :func:`files.append_evolving`).  Returns the new rows
+    (as appended) and the new mark.
     """
     try:
         stored = spark.read.parquet(marks).agg(F.max("mark")).first()[0]
@@ -214,8 +218,8 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: str, marks:
     mark = stored or default_mark
     batch_id = uuid.uuid4().hex[:12]
     new_rows = source.filter(F.col(column) > ntz_lit(mark)).withColumn("_batch", F.lit(batch_id))
-    new_rows.write.mode("append").parquet(target)
-    appended = spark.read.parquet(target).filter(F.col("_batch") == batch_id).drop("_batch")
+    files.append_evolving(new_rows, target, evolution)
+    appended = files.read_evolving(spark, target).filter(F.col("_batch") == batch_id).drop("_batch")
     new_mark = appended.agg(F.max(column)).first()[0] or mark
     spark.createDataFrame([(new_mark,)], "mark timestamp_ntz").write.mode("append").parquet(marks)
     return appended, new_mark

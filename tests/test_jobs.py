@@ -13,6 +13,7 @@ from carebook.operators import facilities as fac
 from carebook.operators import timecards as tc
 from carebook.plans import claims, timecards, workforce
 from carebook.session import fresh_path
+from carebook.sources import files
 from carebook.sources.claims import claims_typed
 from carebook.sources.tables import SCHEMAS, read_table
 
@@ -67,6 +68,20 @@ def test_incremental_loads_compose(spark, sf001):
     assert sorted(map(repr, first.unionByName(second).collect())) == sorted(map(repr, whole.collect()))
 
 
+def test_incremental_load_takes_a_new_column(spark, sf001):
+    t = read_table(spark, sf001, "timecards")
+    cut = F.lit("2024-09-01").cast("timestamp_ntz")
+    root = fresh_path(spark, "inc_evolve")
+    timecards.incremental_load(spark, t.filter(F.col("loaded_at") <= cut), f"{root}/target", f"{root}/marks")
+    later = t.withColumn("export_version", F.lit(2))
+    second, _ = timecards.incremental_load(spark, later, f"{root}/target", f"{root}/marks")
+    target = files.read_evolving(spark, f"{root}/target")
+    assert "export_version" in target.columns and second.filter("export_version = 2").count() == second.count()
+    after = t.filter(F.col("loaded_at") > F.lit(timecards.DEFAULT_MARK).cast("timestamp_ntz"))
+    assert target.filter("export_version IS NULL").count() == after.filter(F.col("loaded_at") <= cut).count()
+    assert target.count() == after.count()
+
+
 def test_json_export_parses_back(spark, sf001):
     typed = claims_typed(read_table(spark, sf001, "claims"))
     docs = {r.claim_id: json.loads(r.doc) for r in claims.claim_json_export(spark, sf001).collect()}

@@ -126,3 +126,47 @@ def test_hours_export_folders(spark, sf0001):
 
     got = storage.hours_report_export(spark, sf0001)
     assert same_rows(got, location_contribution(read_table(spark, sf0001, "timecards")))
+
+
+def test_schema_changes_ignore_case():
+    from pyspark.sql import types as T
+
+    old = T.StructType([T.StructField("A", T.IntegerType()), T.StructField("b", T.StringType())])
+    new = T.StructType([T.StructField("a", T.LongType()), T.StructField("c", T.StringType())])
+    assert files.schema_changes(old, new) == {"added": ["c"], "dropped": ["b"], "retyped": ["a"]}
+
+
+def test_append_evolving_merges_and_refuses(spark):
+    path = tempfile.mkdtemp(prefix="evolve-") + "/t"
+    files.append_evolving(spark.createDataFrame([(1, "x")], "id int, b string"), path)
+    files.append_evolving(spark.createDataFrame([(2, "y", 2.5)], "id int, b string, c double"), path)
+    files.append_evolving(spark.createDataFrame([(3, 3.5)], "id int, c double"), path)
+    back = files.read_evolving(spark, path)
+    assert back.columns == ["id", "b", "c"]
+    assert sorted(tuple(r) for r in back.collect()) == [(1, "x", None), (2, "y", 2.5), (3, None, 3.5)]
+    with pytest.raises(ValueError, match="retyped"):
+        files.append_evolving(spark.createDataFrame([(4, 1)], "id int, b int"), path)
+    with pytest.raises(ValueError, match="strict"):
+        files.append_evolving(spark.createDataFrame([(5, "z", 1.0, "new")], "id int, b string, c double, d string"),
+                              path, evolution="strict")
+    files.append_evolving(spark.createDataFrame([(6, "w", 0.5)], "id int, b string, c double"), path, evolution="strict")
+    assert files.read_evolving(spark, path).count() == 4
+
+
+def test_rewrite_with_schema_drops_and_retypes(spark):
+    from pyspark.sql import types as T
+
+    root = tempfile.mkdtemp(prefix="rewrite-")
+    spark.createDataFrame([(1, "x", 2.0), (2, None, None)], "id int, b string, c double").write.parquet(f"{root}/v1")
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("c", T.DoubleType()),
+                           T.StructField("d", T.StringType())])
+    out = files.rewrite_with_schema(spark, f"{root}/v1", f"{root}/v2", schema)
+    assert out.schema == schema
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2.0, None), (2, None, None)]
+    assert spark.read.parquet(f"{root}/v1").columns == ["id", "b", "c"]
+
+
+def test_generated_partition_key_replaces_input(spark):
+    df = spark.createDataFrame([("2024-03-05", "stale")], "d string, month string")
+    got = files.with_generated(df, {"month": F.substring("d", 1, 7)}).collect()
+    assert [tuple(r) for r in got] == [("2024-03-05", "2024-03")]
