@@ -138,6 +138,45 @@ def staff_pay_code_list(timecards: DataFrame) -> DataFrame:
     )
 
 
+def canonical_code(c: str = "pay_code") -> Column:
+    """Known pay codes in their canonical spelling; other codes upper-cased and trimmed."""
+    return F.coalesce(_lookup(CANONICAL_PAY_CODES, _norm_code(c)), _norm_code(c))
+
+
+def staff_pay_code_changes(timecards: DataFrame, watch_code: str = "Callback") -> DataFrame:
+    """Per person and month worked: the canonical pay codes used, those new since the
+    person's previous month worked, those dropped since then and those kept, with hours
+    per code as a map and the hours of ``watch_code`` looked up in it.
+
+    Current entry versions are summed per person, month and code first (map-side partial
+    aggregation), so each person-month collects at most one element per distinct code:
+    the lists and maps are bounded by the code vocabulary, not by how many entries a
+    person has.  The previous month comes from the range-partitioned neighbour join,
+    so a person with a very large share of the rows is still spread over many tasks.
+    """
+    from carebook.functions.ordering import neighbors
+
+    rows = timecard_current(timecards).select(
+        *STAFF, month_key("pay_period_start").alias("month"), canonical_code().alias("code"), "hours_rounded",
+    ).filter(F.col("staff_first_name").isNotNull() & F.col("staff_last_name").isNotNull() & F.col("month").isNotNull())
+    keys = [*STAFF, "month"]
+    per_code = rows.groupBy(*keys, "code").agg(F.coalesce(F.sum("hours_rounded"), F.lit(0.0)).alias("hours"))
+    coded = F.col("code").isNotNull()
+    months = per_code.groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.when(coded, F.col("code")))).alias("codes"),
+        F.map_from_entries(F.collect_list(F.when(coded, F.struct("code", "hours")))).alias("hours_by_code"),
+    )
+    prev = F.coalesce(F.col("prev_codes"), F.array().cast("array<string>"))
+    return neighbors(months, list(STAFF), ["month"], prev_cols=["month", "codes"]).select(
+        *keys, "codes", F.col("prev_month"),
+        F.array_except("codes", prev).alias("new_codes"),
+        F.array_except(prev, "codes").alias("dropped_codes"),
+        F.array_intersect("codes", prev).alias("kept_codes"),
+        "hours_by_code",
+        F.try_element_at("hours_by_code", F.lit(watch_code)).alias("watch_code_hours"),
+    )
+
+
 def duplicate_entry_ids(timecards: DataFrame) -> DataFrame:
     """Entry ids loaded more than once, with copies and distinct versions."""
     whole_row = F.struct(*[F.col(c) for c in timecards.columns])

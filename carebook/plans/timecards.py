@@ -49,6 +49,11 @@ def staff_pay_code_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return tc.staff_pay_code_list(_t(spark, data_dir, "timecards"))
 
 
+def staff_pay_code_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pay codes new, dropped and kept since each person's previous month, with hours per code."""
+    return tc.staff_pay_code_changes(_t(spark, data_dir, "timecards"))
+
+
 def duplicate_entry_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry ids that were loaded more than once."""
     return tc.duplicate_entry_ids(_t(spark, data_dir, "timecards"))
@@ -420,3 +425,35 @@ ORACLE_SQL.update({
     "timecard_code_cleanup": TIMECARD_CODE_CLEANUP_SQL,
     "staff_pay_code_list": STAFF_PAY_CODE_LIST_SQL,
 })
+
+
+def _staff_pay_code_changes_sql() -> str:
+    whens = " ".join(f"WHEN '{k}' THEN '{v}'" for k, v in tc.CANONICAL_PAY_CODES.items())
+    return f"""
+WITH cur AS ({TIMECARD_CURRENT_SQL}), r AS (
+  SELECT staff_first_name, staff_last_name, strftime(pay_period_start, '%Y-%m') AS month,
+         CASE upper(trim(pay_code)) {whens} ELSE upper(trim(pay_code)) END AS code, hours_rounded
+  FROM cur WHERE staff_first_name IS NOT NULL AND staff_last_name IS NOT NULL AND pay_period_start IS NOT NULL
+), c AS (
+  SELECT staff_first_name, staff_last_name, month, code, coalesce(sum(hours_rounded), 0.0) AS hours
+  FROM r GROUP BY staff_first_name, staff_last_name, month, code
+), m AS (
+  SELECT staff_first_name, staff_last_name, month,
+         coalesce(list_sort(list(code) FILTER (code IS NOT NULL)), []::VARCHAR[]) AS codes,
+         coalesce(map_from_entries(list({{'k': code, 'v': hours}}) FILTER (code IS NOT NULL)),
+                  MAP {{}}::MAP(VARCHAR, DOUBLE)) AS hours_by_code
+  FROM c GROUP BY staff_first_name, staff_last_name, month
+), p AS (
+  SELECT *, lag(month) OVER w AS prev_month, coalesce(lag(codes) OVER w, []::VARCHAR[]) AS prev FROM m
+  WINDOW w AS (PARTITION BY staff_first_name, staff_last_name ORDER BY month)
+)
+SELECT staff_first_name, staff_last_name, month, codes, prev_month,
+       list_filter(codes, lambda x: NOT list_contains(prev, x)) AS new_codes,
+       list_filter(prev, lambda x: NOT list_contains(codes, x)) AS dropped_codes,
+       list_filter(codes, lambda x: list_contains(prev, x)) AS kept_codes,
+       hours_by_code, hours_by_code['Callback'] AS watch_code_hours
+FROM p
+"""
+
+
+ORACLE_SQL["staff_pay_code_changes"] = _staff_pay_code_changes_sql()

@@ -144,3 +144,29 @@ def test_facility_callback_summary_totals(spark, sf001):
     got = workforce.facility_callback_summary(spark, sf001).toPandas()
     assert got.callback_cases.sum() == (per_case.work_type == "Callback").sum()
     assert got.overtime_hours.sum() == pytest.approx(per_case.loc[per_case.work_type == "Overtime", "worked_hours"].sum())
+
+
+def test_pay_code_changes_by_month(spark):
+    d, ts = dt.date, dt.datetime
+    rows = [
+        (1, "Ann", "Lee", d(2024, 1, 7), d(2024, 1, 8), "L1", "call back", 8.0, 2.0, ts(2024, 1, 20), None),
+        (2, "Ann", "Lee", d(2024, 1, 7), d(2024, 1, 9), "L1", "Regular", 8.0, 8.0, ts(2024, 1, 20), None),
+        (3, "Ann", "Lee", d(2024, 1, 21), d(2024, 1, 22), "L1", None, 8.0, 1.0, ts(2024, 1, 30), None),
+        (4, "Ann", "Lee", d(2024, 2, 4), d(2024, 2, 5), "L1", "CALLBACK ", 8.0, 3.0, ts(2024, 2, 10), None),
+        (4, "Ann", "Lee", d(2024, 2, 4), d(2024, 2, 5), "L1", "CALLBACK ", 8.0, 4.0, ts(2024, 2, 12), None),  # corrected
+        (5, "Ann", "Lee", d(2024, 2, 4), d(2024, 2, 6), "L1", "pto", 8.0, None, ts(2024, 2, 10), None),
+        (6, "Ann", "Lee", d(2024, 4, 14), d(2024, 4, 15), "L1", None, 8.0, 5.0, ts(2024, 4, 20), None),
+        (7, None, "Lee", d(2024, 4, 14), d(2024, 4, 15), "L1", "PTO", 8.0, 5.0, ts(2024, 4, 20), None),
+    ]
+    got = {r.month: r for r in tc.staff_pay_code_changes(spark.createDataFrame(rows, SCHEMAS["timecards"])).collect()}
+    assert sorted(got) == ["2024-01", "2024-02", "2024-04"]
+    jan, feb, apr = got["2024-01"], got["2024-02"], got["2024-04"]
+    assert (jan.codes, jan.prev_month, jan.new_codes, jan.dropped_codes) == (["Callback", "Regular"], None,
+                                                                            ["Callback", "Regular"], [])
+    assert jan.hours_by_code == {"Callback": 2.0, "Regular": 8.0} and jan.watch_code_hours == 2.0
+    assert (feb.codes, feb.prev_month, feb.new_codes, feb.dropped_codes, feb.kept_codes) == (
+        ["Callback", "PTO"], "2024-01", ["PTO"], ["Regular"], ["Callback"])
+    assert feb.hours_by_code == {"Callback": 4.0, "PTO": 0.0} and feb.watch_code_hours == 4.0
+    assert (apr.codes, apr.prev_month, apr.new_codes, apr.dropped_codes, apr.kept_codes) == (
+        [], "2024-02", [], ["Callback", "PTO"], [])
+    assert apr.hours_by_code == {} and apr.watch_code_hours is None
