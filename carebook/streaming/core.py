@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -229,44 +229,89 @@ def merge_changes(state: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
-class VersionedState:
-    """Claim state kept as one folder per applied batch plus a commit log.
+# Hash buckets of claim_id in which the claim state is kept.
+STATE_BUCKETS = 64
 
-    Replaying a committed batch is a no-op; replaying an uncommitted one
-    recomputes it from the previous committed version, so results never
-    depend on how often a batch ran.
-    """
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None) -> None:
-        self.spark, self.root = spark, root
-        if initial is not None:
-            initial_state(initial).write.mode("overwrite").parquet(f"{root}/v=-1")
-            self._commit(-1)
+def state_bucket(buckets: int = STATE_BUCKETS, c: str = "claim_id") -> Column:
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
 
-    def _commit(self, batch_id: int) -> None:
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/_commits")
 
-    def committed(self) -> list[int]:
+class VersionedState:
+    """Claim state kept in hash buckets of ``claim_id``, each bucket with its own chain
+    of versions (``v=<batch>/b=<bucket>`` folders), plus a commit log of the buckets
+    every batch wrote.
+
+    A batch reads and rewrites only the buckets its claims fall in; the others stay
+    where they are, so the work per batch follows the batch, not the whole state.
+    Replaying a committed batch is a no-op; replaying an uncommitted one recomputes its
+    buckets from their previous committed versions, so results never depend on how
+    often a batch ran.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None,
+                 buckets: int = STATE_BUCKETS) -> None:
+        self.spark, self.root, self.buckets = spark, root, buckets
+        if initial is not None:
+            rows = initial_state(initial).withColumn("b", state_bucket(buckets)).persist()
+            present = sorted(r[0] for r in rows.select("b").distinct().collect())
+            rows.write.mode("overwrite").partitionBy("b").parquet(f"{root}/v=-1")
+            rows.unpersist()
+            self._commit(-1, present)
+
+    def _commit(self, batch_id: int, buckets: list[int]) -> None:
+        rows = [(batch_id, k) for k in buckets] or [(batch_id, None)]
+        self.spark.createDataFrame(rows, "batch_id long, bucket int").write.mode("append").parquet(
+            f"{self.root}/_commits")
+
+    def _log(self) -> DataFrame | None:
         try:
-            return sorted(r[0] for r in self.spark.read.parquet(f"{self.root}/_commits").distinct().collect())
+            return self.spark.read.schema("batch_id long, bucket int").parquet(f"{self.root}/_commits")
         except Exception:
+            return None
+
+    def committed(self) -> list[int]:
+        log = self._log()
+        return [] if log is None else sorted(r[0] for r in log.select("batch_id").distinct().collect())
+
+    def versions(self, before: int | None = None) -> dict[int, int]:
+        """Latest committed version of every bucket (only batches below ``before``)."""
+        log = self._log()
+        if log is None:
+            return {}
+        log = log.filter(F.col("bucket").isNotNull())
+        if before is not None:
+            log = log.filter(F.col("batch_id") < before)
+        return {r[0]: r[1] for r in log.groupBy("bucket").agg(F.max("batch_id")).collect()}
+
+    def written(self, batch_id: int) -> list[int]:
+        """Buckets the committed batch ``batch_id`` wrote."""
+        log = self._log()
+        if log is None:
             return []
+        return sorted(r[0] for r in log.filter((F.col("batch_id") == batch_id) & F.col("bucket").isNotNull())
+                      .select("bucket").distinct().collect())
 
-    def current(self) -> DataFrame:
-        done = self.committed()
-        if not done:
+    def _read(self, versions: dict[int, int], buckets: list[int] | None = None) -> DataFrame:
+        keys = sorted(versions) if buckets is None else [k for k in buckets if k in versions]
+        if not keys:
             return self.spark.createDataFrame([], initial_state_schema())
-        return self.spark.read.parquet(f"{self.root}/v={done[-1]}")
+        paths = [f"{self.root}/v={versions[k]}/b={k}" for k in keys]
+        return self.spark.read.schema(initial_state_schema()).parquet(*paths)
+
+    def current(self) -> DataFrame:
+        return self._read(self.versions())
 
     def apply(self, batch: DataFrame, batch_id: int) -> bool:
-        done = self.committed()
-        if batch_id in done:
+        if batch_id in self.committed():
             return False
-        prev = max([b for b in done if b < batch_id], default=None)
-        state = (self.spark.read.parquet(f"{self.root}/v={prev}") if prev is not None
-                 else self.spark.createDataFrame([], initial_state_schema()))
-        merge_changes(state, batch).write.mode("overwrite").parquet(f"{self.root}/v={batch_id}")
-        self._commit(batch_id)
+        batch = batch.persist()
+        touched = sorted(r[0] for r in batch.select(state_bucket(self.buckets)).distinct().collect())
+        state = self._read(self.versions(before=batch_id), touched)
+        merged = merge_changes(state, batch).withColumn("b", state_bucket(self.buckets))
+        merged.write.mode("overwrite").partitionBy("b").parquet(f"{self.root}/v={batch_id}")
+        batch.unpersist()
+        self._commit(batch_id, touched)
         return True
 
     def visible(self) -> DataFrame:
@@ -296,6 +341,42 @@ def stream_upsert(events: DataFrame, state: VersionedState, checkpoint: str, tri
     run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), trigger)
 
 
+def bucket_balances(state: VersionedState, batch_id: int, out: str) -> None:
+    """Write ``balance_by_status`` of each bucket the committed batch ``batch_id`` wrote to
+    ``out/v=<batch>/b=<bucket>``, so these partial results share the state's versions."""
+    buckets = state.written(batch_id)
+    if not buckets:
+        return
+    rows = state.spark.read.schema(initial_state_schema()).parquet(
+        *[f"{state.root}/v={batch_id}/b={k}" for k in buckets]
+    ).filter(~F.col("deleted")).withColumn("b", state_bucket(state.buckets))
+    parts = rows.groupBy("b", F.upper(F.trim("status")).alias("status")).agg(
+        F.count(F.lit(1)).alias("claims"),
+        F.coalesce(F.sum("due_from_patient"), F.lit(0.0)).alias("due_patient"),
+        F.coalesce(F.sum("due_from_insurance"), F.lit(0.0)).alias("due_insurance"),
+    )
+    # One zero row per bucket, so that every bucket written has a folder even when
+    # none of its claims is visible; totals drop groups without claims.
+    zeros = state.spark.createDataFrame([(k, None, 0, 0.0, 0.0) for k in buckets],
+                                        "b int, status string, claims long, due_patient double, due_insurance double")
+    parts.unionByName(zeros).write.mode("overwrite").partitionBy("b").parquet(f"{out}/v={batch_id}")
+
+
+BALANCE_PARTS = "status string, claims long, due_patient double, due_insurance double"
+
+
+def total_balances(state: VersionedState, out: str) -> DataFrame:
+    """``balance_by_status`` of the whole visible state, summed from the partial result of
+    every bucket's current version (at most one small partial per bucket is read)."""
+    paths = [f"{out}/v={v}/b={k}" for k, v in sorted(state.versions().items())]
+    parts = (state.spark.read.schema(BALANCE_PARTS).parquet(*paths) if paths
+             else state.spark.createDataFrame([], BALANCE_PARTS))
+    return parts.groupBy("status").agg(
+        F.sum("claims").alias("claims"), F.sum("due_patient").alias("due_patient"),
+        F.sum("due_insurance").alias("due_insurance"),
+    ).filter(F.col("claims") > 0)
+
+
 def balance_by_status(state: DataFrame) -> DataFrame:
     """Claim counts and balances per normalised current status."""
     return state.groupBy(F.upper(F.trim("status")).alias("status")).agg(

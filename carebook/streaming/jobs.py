@@ -81,18 +81,21 @@ def claim_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def open_balance_live(spark: SparkSession, data_dir: str, lag: str | None = None) -> DataFrame:
     """Claim counts and balances per current status, refreshed after every batch.
 
-    With ``lag`` (such as ``'5 minutes'``) the stream keeps running on a
+    Each batch re-aggregates only the state buckets it rewrote; the derived table is
+    the sum of one small partial per bucket.  With ``lag`` (such as ``'5 minutes'``) the stream keeps running on a
     processing-time trigger; by default it processes what is available.
     """
     root = fresh_path(spark, "open_balance_live")
     state = core.VersionedState(spark, f"{root}/state", None)
+    parts = f"{root}/bucket_balances"
 
     def refresh(st: core.VersionedState, batch_id: int) -> None:
-        core.balance_by_status(st.visible()).write.mode("overwrite").parquet(f"{root}/derived/batch={batch_id}")
+        core.bucket_balances(st, batch_id, parts)
+        core.total_balances(st, parts).write.mode("overwrite").parquet(f"{root}/derived/batch={batch_id}")
 
     trigger = {"processingTime": lag} if lag else None
     core.stream_upsert(table_stream(spark, data_dir, "claim_events"), state, f"{root}/checkpoint", trigger, refresh)
-    return core.balance_by_status(state.visible())
+    return core.total_balances(state, parts)
 
 
 def remit_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,3 +136,33 @@ def test_dead_letter_equals_batch_validation(spark, sf0001):
     expected = v.withColumn("reasons", dead_letter_reasons(v)).filter(F.size("reasons") > 0)
     assert sorted((r.msg_id, tuple(r.reasons)) for r in out.collect()) == sorted(
         (r.msg_id, tuple(r.reasons)) for r in expected.collect())
+
+
+def test_live_balances_equal_batch_totals(spark, sf0001):
+    from carebook.plans.changes import _base, _events
+
+    def rows(df):
+        return sorted(((r.status, r.claims, round(r.due_patient, 6), round(r.due_insurance, 6)) for r in df.collect()),
+                      key=repr)
+
+    expected = core.balance_by_status(cdc.cdc_apply(spark.createDataFrame([], core.initial_state_schema()).select(
+        "claim_id", *cdc.TRACKED), _events(spark, sf0001)))
+    assert rows(jobs.open_balance_live(spark, sf0001)) == rows(expected)
+
+
+def test_bucket_partials_follow_deletes_across_batches(spark):
+    tmp = tempfile.mkdtemp(prefix="live-")
+    batches = [[event(1, 20, 1, "I", T0, T0, "BILLED", 2.0), event(2, 21, 1, "I", T0, T0, "paid ", 3.0)],
+               [event(3, 20, 2, "D", T0, T0, None, None)],
+               [event(4, 21, 2, "D", T0, T0, None, None)]]
+    src = stage(spark, batches, SCHEMAS["claim_events"], f"{tmp}/src")
+    state = core.VersionedState(spark, f"{tmp}/state", None, buckets=4)
+    seen = []
+
+    def after(st, batch_id):
+        core.bucket_balances(st, batch_id, f"{tmp}/parts")
+        seen.append(sorted((r.status, r.claims) for r in core.total_balances(st, f"{tmp}/parts").collect()))
+
+    core.stream_upsert(nested_source(spark, src), state, f"{tmp}/ckpt", after_batch=after)
+    assert seen == [[("BILLED", 1), ("PAID", 1)], [("PAID", 1)], []]
+    assert state.visible().count() == 0
