@@ -189,3 +189,26 @@ FROM c GROUP BY service_month, carrier
 
 ORACLE_SQL["payer_denial_rate_trend"] = PAYER_DENIAL_RATE_TREND_SQL
 ORACLE_SQL["claim_payment_lag_cohorts"] = _claim_payment_lag_cohorts_sql()
+
+
+REMIT_FLATTEN_SQL = f"""
+WITH l AS (
+  SELECT m.msg_id, TRY_CAST(json_extract_string(m.body, '$.claim_id') AS BIGINT) AS claim_id,
+         json_extract_string(m.body, '$.payer') AS payer, u.pos - 1 AS line_pos,
+         TRY_CAST(json_extract_string(u.l, '$.line') AS INTEGER) AS line, json_extract_string(u.l, '$.cpt') AS cpt,
+         TRY_CAST(json_extract_string(u.l, '$.paid') AS DOUBLE) AS paid, json_extract(u.l, '$.adjustments[*]') AS adjs
+  FROM {_PARSED} m,
+       LATERAL (SELECT unnest(json_extract(m.body, '$.lines[*]')) AS l,
+                       generate_subscripts(json_extract(m.body, '$.lines[*]'), 1) AS pos) u
+)
+SELECT msg_id, claim_id, payer, line_pos, line, cpt, paid,
+       CASE WHEN len(adjs) > 0 THEN a.pos - 1 END AS adj_pos,
+       json_extract_string(a.adj, '$.code') AS adj_code,
+       TRY_CAST(json_extract_string(a.adj, '$.amount') AS DOUBLE) AS adj_amount
+FROM l LEFT JOIN LATERAL (
+  SELECT unnest(CASE WHEN len(l.adjs) > 0 THEN l.adjs ELSE [NULL::JSON] END) AS adj,
+         generate_subscripts(CASE WHEN len(l.adjs) > 0 THEN l.adjs ELSE [NULL::JSON] END, 1) AS pos
+) a ON true
+"""
+
+ORACLE_SQL["remit_flatten"] = REMIT_FLATTEN_SQL
