@@ -212,3 +212,27 @@ FROM l LEFT JOIN LATERAL (
 """
 
 ORACLE_SQL["remit_flatten"] = REMIT_FLATTEN_SQL
+
+
+REMIT_ADJUSTMENT_CODES_SQL = f"""
+WITH m AS (
+  SELECT msg_id, coalesce(json_extract(body, '$.lines[*].adjustments[*]'), []::JSON[]) AS adjs FROM {_PARSED}
+), c AS (
+  SELECT msg_id, adjs, list_transform(adjs, lambda a: json_extract_string(a, '$.code')) AS all_codes FROM m
+), d AS (
+  SELECT *, CASE WHEN list_count(all_codes) < len(all_codes)
+                 THEN list_append(list_sort(list_distinct(all_codes)), NULL)
+                 ELSE list_sort(list_distinct(all_codes)) END AS distinct_codes
+  FROM c
+)
+SELECT msg_id, all_codes, distinct_codes, len(all_codes) AS adjustments,
+       list_filter(distinct_codes, lambda x: coalesce(starts_with(x, 'CO-'), false)) AS co_codes,
+       coalesce(list_sum(list_transform(
+         list_filter(adjs, lambda a: coalesce(starts_with(json_extract_string(a, '$.code'), 'CO-'), false)),
+         lambda a: coalesce(TRY_CAST(json_extract_string(a, '$.amount') AS DOUBLE), 0.0))), 0.0) AS co_amount,
+       coalesce(list_bool_or(list_transform(all_codes, lambda x: coalesce(starts_with(x, 'PR-'), false))), false)
+         AS has_pr
+FROM d
+"""
+
+ORACLE_SQL["remit_adjustment_codes"] = REMIT_ADJUSTMENT_CODES_SQL
