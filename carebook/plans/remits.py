@@ -236,3 +236,27 @@ FROM d
 """
 
 ORACLE_SQL["remit_adjustment_codes"] = REMIT_ADJUSTMENT_CODES_SQL
+
+
+REMIT_PARSE_SQL = f"""
+WITH p AS (SELECT msg_id, sum(paid) AS paid_total FROM {_LINES} GROUP BY msg_id),
+m AS (
+  SELECT msg_id, received_at, body,
+         CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS parsed
+  FROM remit_messages
+)
+SELECT m.msg_id, m.received_at, m.parsed,
+       CASE WHEN parsed THEN TRY_CAST(json_extract_string(body, '$.claim_id') AS BIGINT) END AS claim_id,
+       CASE WHEN parsed THEN json_extract_string(body, '$.check_no') END AS check_no,
+       CASE WHEN parsed THEN json_extract_string(body, '$.payer') END AS payer,
+       CASE WHEN parsed AND regexp_full_match(json_extract_string(body, '$.paid_date'), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+            THEN CAST(try_strptime(json_extract_string(body, '$.paid_date'), '%Y-%m-%d') AS DATE) END AS paid_date,
+       CASE WHEN parsed AND json_type(body, '$.remark_codes') = 'ARRAY'
+            THEN json_extract_string(body, '$.remark_codes[*]') END AS remark_codes,
+       CASE WHEN parsed AND json_type(body, '$.lines') = 'ARRAY' THEN json_array_length(body, '$.lines') END
+         AS line_count,
+       CASE WHEN parsed THEN p.paid_total END AS paid_total
+FROM m LEFT JOIN p USING (msg_id)
+"""
+
+ORACLE_SQL["remit_parse"] = REMIT_PARSE_SQL
