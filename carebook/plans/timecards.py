@@ -457,3 +457,25 @@ FROM p
 
 
 ORACLE_SQL["staff_pay_code_changes"] = _staff_pay_code_changes_sql()
+
+
+FACILITY_HIERARCHY_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT location_id, level, [location_id] AS path, parent_location_id AS nxt, false AS broken, false AS done
+  FROM facilities
+  UNION ALL
+  SELECT w.location_id, w.level,
+         CASE WHEN w.nxt IS NOT NULL AND p.location_id IS NOT NULL AND NOT list_contains(w.path, w.nxt)
+              THEN list_prepend(w.nxt, w.path) ELSE w.path END,
+         CASE WHEN w.nxt IS NOT NULL AND p.location_id IS NOT NULL AND NOT list_contains(w.path, w.nxt)
+              THEN p.parent_location_id ELSE w.nxt END,
+         w.broken OR (w.nxt IS NOT NULL AND (p.location_id IS NULL OR list_contains(w.path, w.nxt))),
+         NOT (w.nxt IS NOT NULL AND p.location_id IS NOT NULL AND NOT list_contains(w.path, w.nxt))
+  FROM walk w LEFT JOIN facilities p ON w.nxt = p.location_id
+  WHERE NOT w.done
+)
+SELECT location_id, level, CAST(len(path) - 1 AS INTEGER) AS depth, path[1] AS root_id, path, broken
+FROM walk WHERE done
+"""
+
+ORACLE_SQL["facility_hierarchy"] = FACILITY_HIERARCHY_SQL
