@@ -99,18 +99,18 @@ def key_skew_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     })
 
 
+# Columns that must name a facility: check label, table and column.
+_FK_REFERENCES = (("timecards.location_id", "timecards", "location_id"), ("shifts.location_id", "shifts", "location_id"),
+                  ("case_log.facility", "case_log", "facility"), ("facility_bonuses.facility", "facility_bonuses", "facility"),
+                  ("claims.location_of_service_name", "claims", "location_of_service_name"),
+                  ("facilities.parent_location_id", "facilities", "parent_location_id"))
+
+
 def facility_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Primary- and foreign-key checks of location codes."""
     return _key_check(
         _t(spark, data_dir, "facilities"),
-        {
-            "timecards.location_id": _t(spark, data_dir, "timecards").select("location_id"),
-            "shifts.location_id": _t(spark, data_dir, "shifts").select("location_id"),
-            "case_log.facility": _t(spark, data_dir, "case_log").select("facility"),
-            "facility_bonuses.facility": _t(spark, data_dir, "facility_bonuses").select("facility"),
-            "claims.location_of_service_name": _t(spark, data_dir, "claims").select("location_of_service_name"),
-            "facilities.parent_location_id": _t(spark, data_dir, "facilities").select("parent_location_id"),
-        },
+        {label: _t(spark, data_dir, table).select(col) for label, table, col in _FK_REFERENCES},
     )
 
 
@@ -479,3 +479,22 @@ FROM walk WHERE done
 """
 
 ORACLE_SQL["facility_hierarchy"] = FACILITY_HIERARCHY_SQL
+
+
+FACILITY_KEY_CHECK_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{label}' AS "check",
+       count(*) FILTER (r.v IS NOT NULL AND k.location_id IS NULL) AS violations,
+       count(DISTINCT r.v) FILTER (r.v IS NOT NULL AND k.location_id IS NULL) AS distinct_values,
+       count(*) FILTER (r.v IS NULL) AS null_rows
+FROM (SELECT {col} AS v FROM {table}) r LEFT JOIN (SELECT DISTINCT location_id FROM facilities) k ON r.v = k.location_id"""
+    for label, table, col in _FK_REFERENCES
+) + """
+UNION ALL
+SELECT 'facilities.location_id' AS "check",
+       coalesce(sum(n) FILTER (location_id IS NULL OR n > 1), 0) AS violations,
+       count(*) FILTER (location_id IS NOT NULL AND n > 1) AS distinct_values,
+       coalesce(sum(n) FILTER (location_id IS NULL), 0) AS null_rows
+FROM (SELECT location_id, count(*) AS n FROM facilities GROUP BY location_id)
+"""
+
+ORACLE_SQL["facility_key_check"] = FACILITY_KEY_CHECK_SQL
