@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from carebook.llm.byte_bpe import ByteBPE
 from carebook.llm.contamination import contained_items
 from carebook.llm.near_duplicates import near_duplicates
+from carebook.llm.token_files import read_token_files, write_token_files
 from carebook.llm.quality import QualityModel, fit_quality
 
+from carebook.session import fresh_path
+
 GOOD_QUALITY = 0.3
 
 
@@ -54,3 +57,10 @@ def byte_bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     digits = F.array_join(F.col("ids").cast("array<string>"), ",")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(digits, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Position, size and checksum of every document's ids, read back from compressed token files."""
+    path = fresh_path(spark, "token-files")
+    write_token_files(_table(spark, data_dir, "documents"), path)
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
