@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carebook.llm import secrets
 from carebook.llm.byte_bpe import ByteBPE
 from carebook.llm.contamination import contained_items
 from carebook.llm.near_duplicates import near_duplicates
-from carebook.llm.token_files import read_token_files, write_token_files
 from carebook.llm.quality import QualityModel, fit_quality
-
+from carebook.llm.secrets import scan_secrets
+from carebook.llm.spans import count_kind, spans_text
+from carebook.llm.token_files import read_token_files, write_token_files
+from carebook.llm.topk import top_k
 from carebook.session import fresh_path
 
 GOOD_QUALITY = 0.3
@@ -64,3 +67,15 @@ def token_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_path(spark, "token-files")
     write_token_files(_table(spark, data_dir, "documents"), path)
     return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors with the highest inner product for every twentieth vector."""
+    return top_k(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in every document, scanned once per distinct text through a fresh ledger."""
+    found = scan_secrets(_table(spark, data_dir, "documents"), fresh_path(spark, "secret-ledger"))
+    return found.select("doc_id", *[count_kind("spans", kind).alias(f"n_{kind}") for kind in secrets.KINDS],
+                        F.sha2(spans_text("spans"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
