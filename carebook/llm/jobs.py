@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carebook.llm import secrets
+from carebook.llm import personal, secrets
 from carebook.llm.byte_bpe import ByteBPE
+from carebook.llm.chat import format_conversations, read_conversations
 from carebook.llm.contamination import contained_items
+from carebook.llm.licenses import find_licenses
 from carebook.llm.near_duplicates import near_duplicates
+from carebook.llm.personal import personal_data
 from carebook.llm.quality import QualityModel, fit_quality
 from carebook.llm.secrets import scan_secrets
 from carebook.llm.spans import count_kind, spans_text
@@ -79,3 +82,24 @@ def secrets_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     found = scan_secrets(_table(spark, data_dir, "documents"), fresh_path(spark, "secret-ledger"))
     return found.select("doc_id", *[count_kind("spans", kind).alias(f"n_{kind}") for kind in secrets.KINDS],
                         F.sha2(spans_text("spans"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
+
+
+def personal_data_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """E-mail addresses, IP addresses, card and phone numbers of every document."""
+    found = personal_data(_table(spark, data_dir, "documents"))
+    return found.select("doc_id", *[count_kind("base", kind).alias(f"n_{kind}") for kind in personal.KINDS],
+                        F.sha2(spans_text("base"), 256).alias("base_sha256"), spans_text("spans").alias("spans"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format conversations, read them back, and return sizes and digests of turns and learnt text."""
+    read = read_conversations(format_conversations(turns))
+    lines = F.array_join(F.transform("turns", lambda x: F.concat(x["role"], F.lit("\n"), x["text"], F.lit("\n"))), "")
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(lines, 256).alias("turns_sha256"),
+                       F.length("learnt").cast("long").alias("loss_chars"), F.sha2("learnt", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices that each document contains."""
+    return find_licenses(_table(spark, data_dir, "documents"))
