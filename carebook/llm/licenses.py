@@ -47,19 +47,23 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingle(words: str, at: Column) -> Column:
-    """The words of the shingle at a position, or null past the last one."""
-    return F.when(at + WIDTH <= F.size(words), F.concat_ws(" ", *[F.get(words, at + k) for k in range(WIDTH)]))
+def _shingle(at: Column) -> Column:
+    """The words of the shingle at a position of ``words``, or null past the last one."""
+    return F.when(at + WIDTH <= F.size("words"), F.concat_ws(" ", *[F.get("words", at + k) for k in range(WIDTH)]))
 
 
-def _hash(words: str, at: Column) -> Column:
-    return F.when(at + WIDTH <= F.size(words), F.xxhash64(*[F.get(words, at + k) for k in range(WIDTH)]))
+def _windows(frame: DataFrame) -> DataFrame:
+    """One row for each window of ``words``: its position ``at`` and the hashes of its two shingles.
 
-
-def _positions(frame: DataFrame) -> DataFrame:
-    """One row for each shingle position of texts with at least one shingle."""
-    return frame.where(F.size("words") >= WIDTH).withColumn(
-        "at", F.explode(F.sequence(F.lit(0), F.size("words") - WIDTH)))
+    The last window has one shingle.  The hashes are computed once per text, before the explode:
+    as columns of the exploded rows they would be computed again in every band.
+    """
+    hashes = F.when(F.size("words") >= WIDTH, F.transform(
+        F.sequence(F.lit(0), F.size("words") - WIDTH),
+        lambda at: F.xxhash64(*[F.get("words", at + k) for k in range(WIDTH)])))
+    both = frame.withColumn("one", hashes).withColumn("two", F.slice("one", 2, F.size("words")))
+    pairs = F.posexplode_outer(F.arrays_zip("one", "two")).alias("at", "window")
+    return both.select(*frame.columns, pairs).select(*frame.columns, "at", "window.one", "window.two")
 
 
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_col: str = "doc_id",
@@ -73,26 +77,22 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, license string, text string")
-    pieces = _positions(listed.withColumn("words", _words(F.col("text")))).select(
-        "notice", "license", _shingle("words", F.col("at")).alias("shingle"), _hash("words", F.col("at")).alias("hash")).distinct()
+    pieces = _windows(listed.withColumn("words", _words(F.col("text")))).where("one is not null").select(
+        "notice", "license", _shingle(F.col("at")).alias("shingle"), F.col("one").alias("hash")).distinct()
     wanted = pieces.join(pieces.groupBy("notice").agg(F.count("*").alias("notice_shingles")), "notice")
-    values = [row.hash for row in pieces.select("hash").distinct().collect()]
-    if not values:
-        return spark.createDataFrame([], "doc_id long, license string, notice int, shared long, notice_shingles long, containment double")
-    bands = pieces.sparkSession.createDataFrame([(x,) for x in values], "hash long").select(
-        *[F.xxhash64("hash", F.lit(k)).alias(f"b{k}") for k in range(FUNCTIONS)]).collect()
+    bands = [F.xxhash64("hash", F.lit(k)).alias(f"b{k}") for k in range(FUNCTIONS)]
+    known = pieces.select("hash").distinct().select(*bands).collect()
 
     plain = pick(docs, id_col, text_col).toDF("doc_id", "text").select(
         "doc_id", F.xxhash64("text").alias("text_id"), _words(F.col("text")).alias("words"))
-    windows = _positions(plain).withColumns({"one": _hash("words", F.col("at")), "two": _hash("words", F.col("at") + 1)})
 
     def agrees(k: int) -> Column:
         other = F.when(F.col("two").isNotNull(), F.xxhash64("two", F.lit(k)))
-        return F.least(F.xxhash64("one", F.lit(k)), other).isin([row[k] for row in bands])
+        return F.least(F.xxhash64("one", F.lit(k)), other).isin([row[k] for row in known])
 
-    retrieved = windows.where(reduce(Column.__or__, map(agrees, range(FUNCTIONS))))
+    retrieved = _windows(plain).where(F.col("one").isNotNull() & reduce(Column.__or__, map(agrees, range(FUNCTIONS))))
     shingles = retrieved.select("doc_id", "text_id", F.explode(F.array(
-        _shingle("words", F.col("at")), _shingle("words", F.col("at") + 1))).alias("shingle"))
+        _shingle(F.col("at")), _shingle(F.col("at") + 1))).alias("shingle"))
     found = shingles.join(wanted, "shingle").groupBy("doc_id", "text_id", "notice", "license", "notice_shingles").agg(
         F.countDistinct("shingle").alias("shared"))
     return found.withColumn("containment", F.col("shared") / F.col("notice_shingles")).where(
