@@ -92,14 +92,15 @@ def _written(frame: DataFrame, name: str) -> DataFrame:
 
 
 def _memberships(classes: DataFrame) -> DataFrame:
-    """Bucket key, member and the bucket's leader, for each bucket of two members or more.
+    """Bucket key, table, member and the bucket's leader, for each bucket of two members or more.
 
     The leader is the member whose id comes first after an exclusive or with a mask, which
     differs between the bands of the first collection and needs no sort.
     """
     keys = (classes.select("set_id", "second", F.posexplode("first").alias("i", "a"))
             .select("set_id", "i", "a", F.posexplode("second").alias("j", "b"))
-            .select("set_id", F.xxhash64("i").alias("mask"), F.xxhash64("i", "a", "j", "b").alias("bucket")))
+            .select("set_id", (F.col("i") * BANDS + F.col("j")).alias("table"), F.xxhash64("i").alias("mask"),
+                    F.xxhash64("i", "a", "j", "b").alias("bucket")))
     leaders = (keys.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("mask").alias("mask"),
         F.min(F.col("set_id").bitwiseXOR(F.col("mask"))).alias("least"))
@@ -149,12 +150,19 @@ def _least_share(percent: int, size: int) -> float:
 
 
 def _unlike(block: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs from different components with similar sketches, for one pair of blocks."""
+    """Pairs from different components with similar sketches, for one pair of blocks.
+
+    Two members that share several tables are a pair only in the first one.
+    """
     ids, roots, own = (block[c].to_numpy() for c in ("set_id", "root", "block"))
+    first, second = (np.stack(block[c]) for c in ("first", "second"))
     sketches = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(block), -1)
+    band = divmod(int(block["table"].iloc[0]), BANDS)
     high = np.flatnonzero(own == block["high"].iloc[0])
     for i in np.flatnonzero(own == block["low"].iloc[0]):
         near = high[roots[high] != roots[i]]
+        for bands, table in zip((first, second), band):
+            near = near[np.argmax(bands[near] == bands[i], axis=1) == table]
         for size in (SKETCH_START, SKETCH):
             equal = np.count_nonzero(sketches[near, :size] == sketches[i, :size], axis=1)
             near = near[equal >= _least_share(percent, size) * size]
@@ -170,17 +178,17 @@ def _across(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"a": np.minimum(one, two), "b": np.maximum(one, two)}).drop_duplicates()
 
 
-def _leftover(memberships: DataFrame, roots: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _leftover(memberships: DataFrame, roots: DataFrame, classes: DataFrame, texts: DataFrame,
+              percent: int) -> DataFrame:
     """Unchecked pairs from different components that share a bucket and have similar sketches."""
     labelled = memberships.join(roots.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
         "root", F.coalesce("root", "set_id"))
     mixed = labelled.groupBy("bucket").agg(
-        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"),
-        F.bit_xor(F.xxhash64("set_id")).alias("members_id"))
-    # the same members often meet in many tables: one of those buckets is enough
-    mixed = mixed.where("low <> high and n > 2").groupBy("n", "members_id").agg(F.min("bucket").alias("bucket"))
+        F.min("root").alias("low"), F.max("root").alias("high"), F.count("*").alias("n"))
+    mixed = mixed.where("low <> high and n > 2").select("bucket", "n")
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     rows = (labelled.join(mixed.select("bucket"), "bucket").join(texts.select("set_id", "sketch"), "set_id")
+            .join(classes.select("set_id", "first", "second"), "set_id")
             .withColumn("block", F.pmod(F.xxhash64("set_id"), blocks).cast("int"))
             .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
             .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other")))
@@ -219,7 +227,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         F.least("set_id", "leader").alias("a"), F.greatest("set_id", "leader").alias("b")).distinct()
     links = _written(_confirmed(pairs, texts, percent), "near-duplicate-links")
     roots = components(links, "a", "b")
-    rest = _leftover(memberships, roots, texts, percent).join(pairs, ["a", "b"], "left_anti")
+    rest = _leftover(memberships, roots, classes, texts, percent).join(pairs, ["a", "b"], "left_anti")
     more = _written(_confirmed(rest, texts, percent), "near-duplicate-links")
     roots = components(roots.toDF("a", "b").unionByName(more), "a", "b")
 
