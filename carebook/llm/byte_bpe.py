@@ -78,6 +78,7 @@ class _Encoder:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         #: Pre-tokens that are tokens themselves, with the model's id (the rank and one) as bytes.
         self.whole = {token: array("i", [rank + 1]).tobytes() for rank, token in enumerate(tokens)}
+        self.known = dict(self.whole)
         self.pattern = regex.compile(pattern)
         self.characters = [chr(_FIRST_CHARACTER + byte) for byte in range(256)]
         self.memo: dict[str, bytes] = {}
@@ -97,13 +98,13 @@ class _Encoder:
     def _learn(self, stretches: set[str]) -> None:
         if len(self.memo) + len(stretches) > _MEMO:
             self.memo.clear()
+            self.known = dict(self.whole)
         split = {x: [p.encode("utf-8", "surrogatepass") for p in self.pattern.findall(x)] for x in stretches}
-        new = [p for p in {*chain.from_iterable(split.values())} if p not in self.whole]
+        new = list({*chain.from_iterable(split.values())} - self.known.keys())
         encoded = self.processor.encode(["".join(map(self.characters.__getitem__, p)) for p in new], num_threads=1)
-        ids = {p: array("i", x).tobytes() for p, x in zip(new, encoded)}
-        known = self.whole
+        self.known.update((p, array("i", x).tobytes()) for p, x in zip(new, encoded))
         for stretch, pieces in split.items():
-            self.memo[stretch] = b"".join([ids.get(p) or known[p] for p in pieces])
+            self.memo[stretch] = b"".join(map(self.known.__getitem__, pieces))
 
     def __call__(self, texts: list[bytes]) -> pa.Array:
         stretches = [self._stretches(x.decode("utf-8", "surrogatepass")) if x else [] for x in texts]
