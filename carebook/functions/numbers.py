@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from carebook.functions.text import col_
 
 # A plain decimal: optional sign, digits, optional fraction, optional exponent.
-PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?$"
+PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?\z"
 
 
 def parse_plain_decimal(c: str | Column) -> Column:

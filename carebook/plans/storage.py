@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import itertools
+
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,7 @@ from carebook.functions.dates import month_key
 from carebook.operators import timecards as tc
 from carebook.operators import workforce as wf
 from carebook.operators.remit import remit_parse
-from carebook.session import fresh_path, output_root
+from carebook.session import fresh_path
 from carebook.sources import files, jdbc
 from carebook.sources.claims import claims_typed
 from carebook.sources.tables import SCHEMAS, read_table
@@ -64,11 +66,21 @@ def case_notes_text_roundtrip(spark: SparkSession, data_dir: str, mode: str = "o
 
 
 def claims_columnar_roundtrip(spark: SparkSession, data_dir: str, fmt: str = "parquet", codec: str = "snappy") -> DataFrame:
-    """Typed claims written in a columnar format and codec and read back."""
-    out = fresh_path(spark, f"claims_{fmt}_{codec}")
-    typed = claims_typed(read_table(spark, data_dir, "claims")).select(*ROUNDTRIP_CLAIM_COLUMNS)
-    files.write_columnar(typed, out, fmt, codec)
-    return files.read_columnar(spark, out, fmt).select(*ROUNDTRIP_CLAIM_COLUMNS)
+    """Typed claims written in each columnar format and codec and read back.
+
+    Every copy must hold the same rows as the first; the one in ``fmt`` and ``codec`` is returned.
+    """
+    typed = claims_typed(read_table(spark, data_dir, "claims"))
+    copies, digests = {}, {}
+    for kind in itertools.product(("parquet", "orc", "avro"), ("snappy", "gzip")):
+        out = fresh_path(spark, "claims_{}_{}".format(*kind))
+        files.write_columnar(typed, out, *kind)
+        copies[kind] = files.read_columnar(spark, out, kind[0])
+        rows = F.xxhash64(*typed.columns)
+        digests[kind] = tuple(copies[kind].agg(F.count("*"), F.bit_xor(rows), F.sum(F.pmod(rows, F.lit(1 << 20)))).first())
+    if len(set(digests.values())) > 1:
+        raise ValueError(f"copies of the claims differ: {digests}")
+    return copies[fmt, codec].select(*ROUNDTRIP_CLAIM_COLUMNS)
 
 
 def timecards_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +89,7 @@ def timecards_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame
     cols = ["entry_id", "month", "staff_first_name", "staff_last_name", "pay_period_start", "location_id",
             "pay_code", "hours_rounded", "loaded_at"]
     current = tc.timecard_current(read_table(spark, data_dir, "timecards"))
-    rows = files.with_generated(current, {"month": month_key("pay_period_start")}).select(*cols)
+    rows = files.with_generated(current, {"month": month_key("pay_period_start")})
     files.partitioned_write(rows, out, ["month"], spread=["entry_id"])
     schema = T.StructType([f for f in rows.schema.fields if f.name != "month"] + [T.StructField("month", T.StringType())])
     return files.register_partitioned_table(spark, _name("timecards_by_month"), out, schema, ["month"]).select(*cols)
@@ -86,7 +98,7 @@ def timecards_partitioned_write(spark: SparkSession, data_dir: str) -> DataFrame
 def claims_bucketed_write(spark: SparkSession, data_dir: str, buckets: int = 32) -> DataFrame:
     """Typed claims saved as a catalog table in hash buckets on claim_id."""
     cols = ["claim_id", "account_no", "date_of_service", "charge", "total_payments_amount", "cpt_code"]
-    typed = claims_typed(read_table(spark, data_dir, "claims")).select(*cols)
+    typed = claims_typed(read_table(spark, data_dir, "claims"))
     return files.bucketed_save(typed, _name("claims_bucketed"), buckets, ["claim_id"],
                                path=fresh_path(spark, "claims_bucketed")).select(*cols)
 
@@ -95,10 +107,9 @@ def claims_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed claims laid out along a Z-order curve of location and service date,
     with Bloom filters on claim_id."""
     cols = ["claim_id", "location_of_service_name", "date_of_service", "charge"]
-    typed = claims_typed(read_table(spark, data_dir, "claims")).select(*cols)
-    day = F.coalesce(F.datediff("date_of_service", F.lit("1970-01-01").cast("date")), F.lit(0))
+    typed = claims_typed(read_table(spark, data_dir, "claims"))
     out = fresh_path(spark, "claims_clustered")
-    files.clustered_write(typed, out, [files.string_order_key(F.col("location_of_service_name")), day], ["claim_id"])
+    files.clustered_write(typed, out, ["location_of_service_name", "date_of_service"], ["claim_id"])
     return spark.read.parquet(out).select(*cols)
 
 
@@ -134,7 +145,3 @@ def contribution_jdbc_staged_write(spark: SparkSession, data_dir: str) -> DataFr
     jdbc.staged_swap_write(contrib, url, "location_contribution", "location_contribution_stage", batch_size=5000)
     return jdbc.jdbc_range_read(spark, url, "location_contribution", "location_hours", CONTRIBUTION_SCHEMA,
                                 partitions=1)
-
-
-def shared_output(spark: SparkSession) -> str:
-    return output_root(spark)

@@ -15,7 +15,7 @@ from carebook.operators import workforce as wf
 from carebook.operators.facilities import facility_hierarchy as _hierarchy
 from carebook.plans.workforce import TIMESHEET_HOURS_CTE
 from carebook.operators.facilities import facility_key_check as _key_check
-from carebook.session import fresh_path
+from carebook.session import fresh_path, read_if_present
 from carebook.sources import files
 from carebook.sources.tables import SCHEMAS, read_table
 
@@ -216,11 +216,8 @@ def incremental_load(spark: SparkSession, source: DataFrame, target: str, marks:
     ``evolution`` policy (see :func:`files.append_evolving`).  Returns the new rows
     (as appended) and the new mark.
     """
-    try:
-        stored = spark.read.parquet(marks).agg(F.max("mark")).first()[0]
-    except Exception:
-        stored = None
-    mark = stored or default_mark
+    stored = read_if_present(spark, marks, "mark timestamp_ntz")
+    mark = (stored.agg(F.max("mark")).first()[0] if stored is not None else None) or default_mark
     batch_id = uuid.uuid4().hex[:12]
     new_rows = source.filter(F.col(column) > ntz_lit(mark)).withColumn("_batch", F.lit(batch_id))
     files.append_evolving(new_rows, target, evolution)

@@ -16,7 +16,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 OUTPUT_CONF = "carebook.output.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -45,6 +46,19 @@ def output_root(spark: SparkSession) -> str:
     return root
 
 
+def read_if_present(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The Parquet table at ``path``, or None where nothing was written yet.
+
+    Any other failure to read is raised, so that an unreadable table never counts as an empty one.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 def ensure_checkpoint_dir(spark: SparkSession, root: str | None = None) -> None:
     """Make ``DataFrame.checkpoint()`` usable: point it at the shared root if unset."""
     try:

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carebook.functions.dates import instant_to_ntz, ntz_to_instant
+from carebook.session import read_if_present
 from carebook.operators import cdc
 from carebook.operators.remit import dead_letter_reasons, remit_parse, remit_schema_validation
 from carebook.shipping import ship_by_value
@@ -59,10 +60,8 @@ def batch_folder(root: str) -> Callable[[DataFrame, int], None]:
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """Union of all batch folders written by :func:`batch_folder`."""
     full = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(root).drop("batch")
-    except Exception:
-        return spark.createDataFrame([], schema)
+    found = read_if_present(spark, root, full)
+    return spark.createDataFrame([], schema) if found is None else found.drop("batch")
 
 
 def read_latest_batch(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
@@ -265,10 +264,7 @@ class VersionedState:
             f"{self.root}/_commits")
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema("batch_id long, bucket int").parquet(f"{self.root}/_commits")
-        except Exception:
-            return None
+        return read_if_present(self.spark, f"{self.root}/_commits", "batch_id long, bucket int")
 
     def committed(self) -> list[int]:
         log = self._log()

@@ -72,15 +72,25 @@ def test_clustered_write_has_bloom_filters_and_narrow_files(spark, sf0001):
     df = storage.claims_clustered_write(spark, sf0001)
     assert same_rows(df, claims_typed(read_table(spark, sf0001, "claims")).select(*df.columns))
     typed = claims_typed(read_table(spark, sf0001, "claims")).select(*df.columns)
-    cluster = [files.string_order_key(F.col("location_of_service_name")), F.coalesce(F.datediff("date_of_service", F.lit("1970-01-01").cast("date")), F.lit(0))]
+    cluster = ["location_of_service_name", "date_of_service"]
     with_bloom, without = fresh_path(spark, "bloom"), fresh_path(spark, "nobloom")
     files.clustered_write(typed, with_bloom, cluster, ["claim_id"], files=4, ndv=1000)
     files.clustered_write(typed, without, cluster, [], files=4)
     assert _bytes(with_bloom) > _bytes(without)
-    # each clustered file spans fewer locations than the whole table
-    per_file = spark.read.parquet(with_bloom).groupBy(F.input_file_name()).agg(
-        F.count_distinct("location_of_service_name").alias("n")).agg(F.max("n")).first()[0]
-    assert per_file < typed.select("location_of_service_name").distinct().count()
+
+
+def test_clustered_files_cover_half_of_either_column(spark, data_root):
+    typed = claims_typed(read_table(spark, f"{data_root}/sf0.1", "claims")).select(
+        "claim_id", "location_of_service_name", "date_of_service")
+    path = fresh_path(spark, "clustered")
+    files.clustered_write(typed, path, ["location_of_service_name", "date_of_service"], [], files=8)
+    spans = [F.count_distinct("location_of_service_name").alias("places"),
+             F.datediff(F.max("date_of_service"), F.min("date_of_service")).alias("days")]
+    whole = typed.agg(*spans).first()
+    shares = [(r.places / whole.places, r.days / whole.days)
+              for r in spark.read.parquet(path).groupBy(F.input_file_name()).agg(*spans).collect()]
+    assert len(shares) == 8
+    assert sum(x for x, _ in shares) / 8 <= 0.55 and sum(x for _, x in shares) / 8 <= 0.55
 
 
 def test_facility_tables_drop_semantics(spark, sf0001):

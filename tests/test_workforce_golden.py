@@ -23,27 +23,18 @@ def timecards(spark, rows):
 
 
 PROPORTIONAL_ROWS = [
-    ("A", D(2024, 6, 1), "LOC1", "Regular", 0, 4), ("A", D(2024, 6, 1), "LOC2", "CALL", 3, 0),
-    ("A", D(2024, 6, 1), "LOC3", "Regular", 0, 3),
-    ("B", D(2024, 5, 1), "LOC1", "CALL", 7, 0), ("B", D(2024, 5, 1), "LOC2", "Regular", 0, 8),
-    ("C", D(2024, 5, 1), "LOC1", "Regular", 4, 4),
-    ("D", D(2024, 7, 1), "LOC1", "Regular", 5, 5), ("D", D(2024, 7, 1), "LOC2", "CALL", 6, 0),
-    ("D", D(2024, 7, 1), "LOC3", "Bonus", 0, 0),
-    ("E", D(2024, 5, 1), "LOC1", "Regular", 6, 6), ("E", D(2024, 5, 1), "LOC2", "CALL", 5, 0),
-    ("F", D(2024, 7, 1), "LOC1", "Regular", 6, 6),
-    ("G", D(2024, 6, 1), "LOC2", "CALL", 4, 0), ("G", D(2024, 6, 1), "LOC3", "Regular", 0, 7),
-    ("H", D(2024, 7, 1), "LOC1", "CALL", 7, 7),
+    ("Ivers", D(2023, 9, 3), "N1", "Regular", 0, 6), ("Ivers", D(2023, 9, 3), "N2", "CALL", 2, 0),
+    ("Juno", D(2023, 10, 1), "N1", "Regular", 0, 5), ("Juno", D(2023, 10, 1), "N3", "CALL", 6, 0),
+    ("Kost", D(2023, 10, 15), "N4", "Regular", 0, 9),
+    ("Lund", D(2023, 11, 12), "N2", "CALL", 1, 0), ("Lund", D(2023, 11, 12), "N3", "Regular", 0, 1),
+    ("Lund", D(2023, 11, 12), "N4", "Regular", 0, 1),
 ]
-BONUSES = {"A": 150, "B": 200, "C": 100, "D": 250, "E": 180, "F": 120, "G": 160, "H": 140}
+BONUSES = {"Ivers": 320, "Juno": 250, "Kost": 90, "Lund": 75}
 EXPECTED = {  # (last, location) -> (location_hours, total_hours, percentage, distributed)
-    ("A", "LOC1"): (4, 10, 40.00, 60.00), ("A", "LOC2"): (3, 10, 30.00, 45.00), ("A", "LOC3"): (3, 10, 30.00, 45.00),
-    ("B", "LOC1"): (7, 15, 46.67, 93.34), ("B", "LOC2"): (8, 15, 53.33, 106.66),
-    ("C", "LOC1"): (4, 4, 100.00, 100.00),
-    ("D", "LOC1"): (5, 11, 45.45, 113.62), ("D", "LOC2"): (6, 11, 54.55, 136.38),
-    ("E", "LOC1"): (6, 11, 54.55, 98.19), ("E", "LOC2"): (5, 11, 45.45, 81.81),
-    ("F", "LOC1"): (6, 6, 100.00, 120.00),
-    ("G", "LOC2"): (4, 11, 36.36, 58.18), ("G", "LOC3"): (7, 11, 63.64, 101.82),
-    ("H", "LOC1"): (7, 7, 100.00, 140.00),
+    ("Ivers", "N1"): (6, 8, 75.00, 240.00), ("Ivers", "N2"): (2, 8, 25.00, 80.00),
+    ("Juno", "N1"): (5, 11, 45.45, 113.62), ("Juno", "N3"): (6, 11, 54.55, 136.38),
+    ("Kost", "N4"): (9, 9, 100.00, 90.00),
+    ("Lund", "N2"): (1, 3, 33.33, 25.00), ("Lund", "N3"): (1, 3, 33.33, 25.00), ("Lund", "N4"): (1, 3, 33.33, 25.00),
 }
 
 
@@ -56,15 +47,15 @@ def test_proportional_split_matches_hand_results(spark):
     out = wf.bonus_proportional(timecards(spark, PROPORTIONAL_ROWS), awards(spark, BONUSES)).collect()
     got = {(r.staff_last_name, r.location_id): (r.location_hours, r.total_hours, r.location_percentage,
                                                 r.bonus_distributed) for r in out}
-    assert len(out) == 14
+    assert len(out) == 8
     assert got.keys() == EXPECTED.keys()
     for k, v in EXPECTED.items():
         assert got[k] == pytest.approx(v), k
 
 
 def test_tie_rounds_half_to_even(spark):
-    out = wf.bonus_proportional(timecards(spark, PROPORTIONAL_ROWS), awards(spark, {"D": 250})).filter(
-        "staff_last_name = 'D' AND location_id = 'LOC1'").collect()
+    out = wf.bonus_proportional(timecards(spark, PROPORTIONAL_ROWS), awards(spark, {"Juno": 250})).filter(
+        "staff_last_name = 'Juno' AND location_id = 'N1'").collect()
     assert out[0].bonus_distributed == 113.62
 
 
@@ -151,42 +142,29 @@ def cases(spark, rows):
 
 
 SHIFT_ROWS = [
-    ("A", "LOC1", D(2024, 6, 3), "08:00", D(2024, 6, 3), "16:00", 8, "Bonus"),
-    ("B", "LOC1", D(2024, 6, 3), "09:00", D(2024, 6, 3), "13:00", 4, "Bonus"),
-    ("C", "LOC2", D(2024, 6, 4), "10:00", D(2024, 6, 4), "18:00", 8, "Bonus"),
-    ("D", "LOC4", D(2025, 5, 17), "07:00", D(2025, 5, 18), "07:00", 24, "Callback"),
-    ("D", "LOC4", D(2025, 5, 19), "07:00", D(2025, 5, 20), "07:00", 24, "Callback"),
-    ("D", "LOC4", D(2025, 5, 21), "07:00", D(2025, 5, 22), "07:00", 24, "Callback"),
-    ("D", "LOC4", D(2025, 5, 23), "07:00", D(2025, 5, 24), "07:00", 24, "Callback"),
+    ("P", "U1", D(2024, 9, 10), "06:00", D(2024, 9, 10), "14:00", 8, "Bonus"),
+    ("R", "U2", D(2024, 9, 11), "19:00", D(2024, 9, 12), "07:00", 12, "Callback"),
+    ("R", "U2", D(2024, 9, 13), "19:00", D(2024, 9, 14), "07:00", 12, "Callback"),
 ]
 CASE_ROWS = [
-    ("PT1", D(2024, 6, 3), "LOC1", "Staff A", None, "08:00", "09:00", 1.0),
-    ("PT2", D(2024, 6, 3), "LOC1", "Staff A", "Staff B", "10:00", "11:00", 1.0),
-    ("PT3", D(2024, 6, 3), "LOC1", "Staff B", None, "09:00", "10:00", 1.0),
-    ("PT4", D(2024, 6, 3), "LOC1", "Staff A", None, "14:00", "16:00", 2.0),
-    ("PT5", D(2024, 6, 4), "LOC2", "Staff C", None, "10:30", "12:30", 2.0),
-    ("PT6", D(2025, 5, 20), "LOC4", "Staff D", None, "00:55", "06:27", 5.3),
-    ("PT7", D(2025, 5, 20), "LOC4", "Staff D", None, "01:00", "03:00", 2.0),
-    ("PT8", D(2025, 5, 20), "LOC4", "Staff D", None, "00:55", "06:27", 5.3),
-    ("PT9", D(2025, 5, 20), "LOC4", "Staff D", None, "00:55", "06:27", 5.3),
+    ("K1", D(2024, 9, 10), "U1", "Staff P", None, "07:00", "08:30", 1.5),
+    ("K2", D(2024, 9, 12), "U2", "Staff R", None, "01:00", "02:30", 1.5),
+    ("K3", D(2024, 9, 12), "U2", "Staff R", "Staff P", "04:00", "06:00", 2.0),
 ]
 
 
 def test_shift_classification_matches_hand_results(spark):
     out = wf.shift_classification(cases(spark, CASE_ROWS), shifts(spark, SHIFT_ROWS)).collect()
-    assert len(out) == 16
-    assert {r.full_name for r in out} == {"Staff D"}
-    callback = [r for r in out if r.work_type == "Callback"]
-    overtime = [r for r in out if r.work_type == "Overtime"]
-    assert len(callback) == 4 and sum(r.worked_hours for r in callback) == pytest.approx(17.9)
-    assert len(overtime) == 12 and sum(r.worked_hours for r in overtime) == pytest.approx(53.7)
-    assert {r.start_date for r in callback} == {D(2025, 5, 19)}
+    # each case lies inside one of the two shifts and outside the other
+    assert sorted((r.patient, r.work_type, r.start_date, r.worked_hours) for r in out) == [
+        ("K2", "Callback", D(2024, 9, 11), 1.5), ("K2", "Overtime", D(2024, 9, 13), 1.5),
+        ("K3", "Callback", D(2024, 9, 11), 2.0), ("K3", "Overtime", D(2024, 9, 13), 2.0)]
 
 
 def test_per_case_keeps_only_callbacks_here(spark):
     out = wf.shift_classification_per_case(cases(spark, CASE_ROWS), shifts(spark, SHIFT_ROWS)).collect()
-    assert sorted(r.patient for r in out) == ["PT6", "PT7", "PT8", "PT9"]
-    assert all(r.work_type == "Callback" and r.containing_shifts == 1 and r.matched_shifts == 4 for r in out)
+    assert sorted(r.patient for r in out) == ["K2", "K3"]
+    assert all(r.work_type == "Callback" and r.containing_shifts == 1 and r.matched_shifts == 2 for r in out)
 
 
 def test_shift_classification_edge_cases(spark):
