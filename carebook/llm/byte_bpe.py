@@ -95,11 +95,20 @@ class _Encoder:
             return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
         return self.pattern.findall(text)
 
+    def _pre_tokens(self, stretch: str) -> list[str]:
+        """The pre-tokens of a stretch; plain words, also before a comma or full stop, need no pattern."""
+        word = stretch[1:] if stretch[0] == " " else stretch
+        if word.isalpha():
+            return [stretch]
+        if word[-1:] in (",", ".") and word[:-1].isalpha():
+            return [stretch[:-1], stretch[-1]]
+        return self.pattern.findall(stretch)
+
     def _learn(self, stretches: set[str]) -> None:
         if len(self.memo) + len(stretches) > _MEMO:
             self.memo.clear()
             self.known = dict(self.whole)
-        split = {x: [p.encode("utf-8", "surrogatepass") for p in self.pattern.findall(x)] for x in stretches}
+        split = {x: [p.encode("utf-8", "surrogatepass") for p in self._pre_tokens(x)] for x in stretches}
         new = list({*chain.from_iterable(split.values())} - self.known.keys())
         encoded = self.processor.encode(["".join(map(self.characters.__getitem__, p)) for p in new], num_threads=1)
         self.known.update((p, array("i", x).tobytes()) for p, x in zip(new, encoded))

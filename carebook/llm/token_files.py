@@ -106,8 +106,48 @@ class _Words:
     def __init__(self, definition: str) -> None:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        self.ends = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), bool)
+        self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
         self.memo: dict[bytes, bytes] = {}
 
+    def _encode(self, words: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def _encode_plain(self, words: list[str]) -> list[bytes] | None:
+        """Ids of words of letters only, encoded as one text.
+
+        Each word gives at least one piece that ends a word.  If there are as many of them as words,
+        they part the ids.  Else a letter turned into a letter and a mark, and there is no result.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
+        cuts = np.flatnonzero(self.ends[ids]) + 1
+        if len(cuts) != len(words):
+            return None
+        joined, cuts = ids.tobytes(), [0, *(cuts * 4).tolist()]
+        return [joined[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
+
+    def _learn(self, unseen: set[bytes]) -> None:
+        """Remember the ids of words; those before a comma or full stop share the plain word's ids."""
+        plain, stopped, other = set(), [], []
+        for word in unseen:
+            text = word.decode("utf-8", "surrogatepass")
+            if text.isalpha():
+                plain.add(text)
+            elif text[-1] in ",." and text[:-1].isalpha():
+                stopped.append((word, text))
+            else:
+                other.append((word, text))
+        plain.update(text[:-1] for _, text in stopped)
+        found = self._encode_plain(words := list(plain))
+        if found is None:
+            other = [(word, word.decode("utf-8", "surrogatepass")) for word in unseen]
+        else:
+            known, marks = dict(zip(words, found)), dict(zip(",.", self._encode([",", "."])))
+            self.memo.update((text.encode("utf-8", "surrogatepass"), ids) for text, ids in known.items())
+            self.memo.update((word, known[text[:-1]] + marks[text[-1]]) for word, text in stopped)
+        self.memo.update(zip([word for word, _ in other], self._encode([text for _, text in other])))
+
     def __call__(self, texts: list[bytes]) -> list[bytes]:
         words = [x.lower().split() for x in texts]
         distinct = {*chain.from_iterable(words)}
@@ -115,10 +155,8 @@ class _Words:
         if len(self.memo) + len(unseen) > _MEMO:
             self.memo.clear()
             unseen = distinct
-        new = list(unseen)
-        decoded = [x.decode("utf-8", "surrogatepass") for x in new]
-        for word, found in zip(new, self.tokenizer.encode_batch_fast(decoded, add_special_tokens=False)):
-            self.memo[word] = array("I", found.ids).tobytes()
+        if unseen:
+            self._learn(unseen)
         return [b"".join(map(self.memo.__getitem__, x)) for x in words]
 
 
