@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -28,6 +29,7 @@ SHARD = 1 << 20
 #: A pair becomes a rule if it occurs this often in its shard.
 FREQUENT = 24
 _MEMO = 600_000
+_MIX, _BUCKET_SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(44)
 
 _SHARDS = ("part int, shard int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<int>, "
            "base int, left array<int>, right array<int>, expansion array<int>, symbols array<int>")
@@ -44,18 +46,24 @@ def compress(ids: np.ndarray, base: int, frequent: int = FREQUENT) -> tuple[np.n
     length = np.ones(base, np.int64)
     while len(symbols) > 1:
         pairs = symbols[:-1] << 32 | symbols[1:]
+        # pairs in rare hash buckets are rare themselves and need no sorting
+        buckets = (pairs.view(np.uint64) * _MIX >> _BUCKET_SHIFT).view(np.int64)
+        places = np.flatnonzero((np.bincount(buckets) >= frequent)[buckets])
+        pairs = pairs[places]
         ordered = np.sort(pairs)
         heads = np.flatnonzero(np.r_[True, ordered[1:] != ordered[:-1]])
-        chosen = ordered[heads[np.diff(np.r_[heads, len(ordered)]) >= frequent]]
+        chosen = ordered[heads[np.diff(np.r_[heads, len(ordered)]) >= frequent]] if len(ordered) else ordered
         if not len(chosen):
             break
         rule = np.searchsorted(chosen, pairs)
-        hits = np.flatnonzero(chosen[np.minimum(rule, len(chosen) - 1)] == pairs)
+        hits = chosen[np.minimum(rule, len(chosen) - 1)] == pairs
+        rule, hits = rule[hits], places[hits]
         # of pairs that overlap in a run, every other one is replaced
         firsts = np.r_[True, np.diff(hits) > 1]
         begins = np.flatnonzero(firsts)
-        hits = hits[(np.arange(len(hits)) - begins[np.cumsum(firsts) - 1]) % 2 == 0]
-        used, number = np.unique(rule[hits], return_inverse=True)
+        other = (np.arange(len(hits)) - begins[np.cumsum(firsts) - 1]) % 2 == 0
+        hits = hits[other]
+        used, number = np.unique(rule[other], return_inverse=True)
         symbols[hits] = base + len(left) + number
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
@@ -160,9 +168,15 @@ class _Words:
         return [b"".join(map(self.memo.__getitem__, x)) for x in words]
 
 
+@lru_cache(1)
+def _words(definition: str) -> _Words:
+    """The encoder of a Python worker, which keeps what it remembers from task to task."""
+    return _Words(definition)
+
+
 def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode = _Words(definition)
+    encode = _words(definition)
     base = max(encode.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
     end = array("I", [end_id]).tobytes()
     docs: list[int | None] = []
