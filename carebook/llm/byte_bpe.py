@@ -12,6 +12,8 @@ import base64
 import os
 import struct
 from array import array
+from collections.abc import Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -60,7 +62,7 @@ def _characters(token: bytes) -> str:
     return "".join(chr(_FIRST_CHARACTER + byte) for byte in token)
 
 
-def model_bytes(tokens: list[bytes]) -> bytes:
+def model_bytes(tokens: Sequence[bytes]) -> bytes:
     """A serialised sentencepiece BPE model in which the piece of rank r has the id r + 1."""
     unknown, bpe = 2, 2
     pieces = [_field(1, _field(1, b"<unk>") + _field(2, 0.0) + _field(3, unknown))]
@@ -72,10 +74,10 @@ def model_bytes(tokens: list[bytes]) -> bytes:
 
 
 class _Encoder:
-    """Encodes texts in one task; remembers the ids of what it has seen."""
+    """Encodes texts; remembers the ids of what it has seen."""
 
-    def __init__(self, tokens: list[bytes], model: bytes, pattern: str) -> None:
-        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+    def __init__(self, tokens: tuple[bytes, ...], pattern: str) -> None:
+        self.processor = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
         #: Pre-tokens that are tokens themselves, with the model's id (the rank and one) as bytes.
         self.whole = {token: array("i", [rank + 1]).tobytes() for rank, token in enumerate(tokens)}
         self.known = dict(self.whole)
@@ -127,6 +129,12 @@ class _Encoder:
         return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(joined), np.int32) - 1))
 
 
+@lru_cache(1)
+def _encoder(tokens: tuple[bytes, ...], pattern: str) -> _Encoder:
+    """The encoder of a Python worker, which keeps what it remembers from task to task."""
+    return _Encoder(tokens, pattern)
+
+
 class ByteBPE:
     """Byte-level BPE over Spark columns, for the rank table at ``path``."""
 
@@ -136,13 +144,11 @@ class ByteBPE:
 
     def encode(self, text: Column | str) -> Column:
         """Token ids of a text, as an array of integers; a null text counts as empty."""
-        tokens, model, pattern = self.tokens, model_bytes(self.tokens), self.pattern
-        encoders: list[_Encoder] = []
+        tokens, pattern = tuple(self.tokens), self.pattern
 
         def ids(texts: pa.Array) -> pa.Array:
-            if not encoders:
-                encoders.append(_Encoder(tokens, model, pattern))
-            parts = [encoders[0](x) for _, x in text_slices(texts)]
+            encode = _encoder(tokens, pattern)
+            parts = [encode(x) for _, x in text_slices(texts)]
             return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
         return F.arrow_udf(ids, "array<int>")(text)
