@@ -1,8 +1,8 @@
 """Payer remittances: parse, flatten, validate and reconcile.
 
-Parsing stays in the JVM: ``json_object_keys`` decides whether a body is a
-syntactically valid JSON object, and ``from_json`` reads every leaf as text so
-that a quoted amount still yields its value while anything else becomes null.
+Parsing stays in the JVM: one strict ``from_json`` call decides whether a body is a
+syntactically valid JSON object and reads every leaf as text, so that a quoted amount
+still yields its value while anything else becomes null.
 Only the field-type validation, which needs the JSON type of each value,
 runs in an Arrow-batched pandas UDF.
 """
@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from carebook.functions.dates import parse_iso_date
+from carebook.functions.numbers import parse_plain_decimal
 from carebook.shipping import ship_by_value
 
 # Every field any message carries, leaves read as text (the merged schema).
@@ -34,16 +35,31 @@ REMIT_TEXT_SCHEMA = (
 EXPECTED_FIELDS = ("check_no", "claim_id", "lines", "paid_date", "payer")
 
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def read_body(fields: str = REMIT_TEXT_SCHEMA) -> tuple[Column, Column]:
+    """Whether ``body`` is exactly one valid JSON object, and its fields.
+
+    The parser stops after the first value, so the body is read as the one item of a list inside a
+    larger object: anything beside it then spoils the list or the member that follows.  Of repeated
+    keys the last one counts.
+    """
+    wrapped = F.concat(F.lit('{"list":['), F.col("body"), F.lit('],"end":1}'))
+    whole = F.from_json(wrapped, f"list array<struct<{fields}>>, end int", _STRICT)
+    body = F.get(whole["list"], F.lit(0))
+    valid = body.isNotNull() & (F.size(whole["list"]) == 1) & (whole["end"] == 1)
+    return F.coalesce(valid, F.lit(False)), body
+
+
 def _num(c: Column) -> Column:
-    v = c.try_cast("double")
-    return F.when(~F.isnan(v) & (F.abs(v) < F.lit(float("inf"))), v)
+    return parse_plain_decimal(F.trim(c))
 
 
 def remit_parse(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed row per message; unparseable bodies keep only ``parsed = false``.
     Columns named in ``keep`` pass through unchanged."""
-    parsed = F.json_object_keys("body").isNotNull()
-    j = F.from_json("body", REMIT_TEXT_SCHEMA)
+    parsed, j = read_body()
     paids = F.transform(F.coalesce(j["lines"], F.array()), lambda l: _num(l["paid"]))
     present = F.filter(paids, lambda x: x.isNotNull())
     total = F.when(F.size(present) > 0, F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x))
@@ -60,9 +76,8 @@ def remit_parse(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
 
 def _parsed_bodies(messages: DataFrame) -> DataFrame:
-    return messages.filter(F.json_object_keys("body").isNotNull()).select(
-        "msg_id", "payer", F.from_json("body", REMIT_TEXT_SCHEMA).alias("j")
-    )
+    parsed, j = read_body()
+    return messages.filter(parsed).select("msg_id", "payer", j.alias("j"))
 
 
 def remit_flatten(messages: DataFrame) -> DataFrame:
@@ -140,8 +155,7 @@ def remit_per_claim(messages: DataFrame) -> DataFrame:
     follows: no body text is shuffled and no line is exploded.  The line columns are null
     for a claim whose messages carry no lines.
     """
-    readable = F.json_object_keys("body").isNotNull()
-    j = F.from_json("body", REMIT_TEXT_SCHEMA)
+    readable, j = read_body()
     paids = F.transform(F.coalesce(j["lines"], F.array()), lambda l: _num(l["paid"]))
     present = F.filter(paids, lambda x: x.isNotNull())
     per_msg = messages.select(
@@ -220,8 +234,7 @@ def remit_bad_records(messages: DataFrame, mode: str = "permissive") -> DataFram
     ``corrupt_record``; ``drop`` keeps only well-formed ones; ``fail`` raises
     naming the first malformed message found (one tiny lookup job).
     """
-    parsed = F.json_object_keys("body").isNotNull()
-    j = F.from_json("body", "claim_id string, check_no string, payer string, paid_date string")
+    parsed, j = read_body("claim_id string, check_no string, payer string, paid_date string")
     out = messages.select(
         "msg_id",
         F.when(parsed, j["claim_id"].try_cast("bigint")).alias("claim_id"),
@@ -391,8 +404,8 @@ def payer_denial_rate_trend(messages: DataFrame, reasons: Sequence[str] = DENIAL
                                  F.lit(False)),
         )
 
-    readable = F.json_object_keys("body").isNotNull()
-    lines = F.coalesce(F.from_json("body", REMIT_TEXT_SCHEMA)["lines"], F.array())
+    readable, j = read_body()
+    lines = F.coalesce(j["lines"], F.array())
     per_msg = messages.select(
         "msg_id", "received_at", "payer", readable.alias("parsed"),
         F.size(lines).alias("lines"), F.size(F.filter(lines, denied)).alias("denied_lines"),

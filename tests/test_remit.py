@@ -41,6 +41,31 @@ def test_parse(messages):
         assert not rows[k].parsed and rows[k].claim_id is None and rows[k].line_count is None
 
 
+@pytest.mark.parametrize("body, claim_id", [
+    ('{"claim_id": 7}', 7), (' {"claim_id": "7"}\n', 7), ('{"claim_id": 6, "claim_id": 7}', 7),
+    ('{"claim_id": 7, "lines": 5}', 7), ("{}", None),
+])
+def test_valid_objects_are_parsed(spark, body, claim_id):
+    row = remit.remit_parse(spark.createDataFrame([(1, None, "api", "P", body)], SCHEMAS["remit_messages"])).first()
+    assert row.parsed and row.claim_id == claim_id
+
+
+def test_anything_but_one_valid_object_is_malformed(spark):
+    bad = ['{"claim_id": 1} junk', '{"claim_id": 1}{"b": 2}', '{"claim_id": 1}, {"b": 2}', "{'claim_id': 1}",
+           '{"payer": "a\tb"}', '{"claim_id": NaN}', '{"claim_id": 1,}', '[{"claim_id": 1}]', "null", "1", '"x"', "", None]
+    frame = spark.createDataFrame([(i, None, "api", "P", b) for i, b in enumerate(bad)], SCHEMAS["remit_messages"])
+    assert not [bad[r.msg_id] for r in remit.remit_parse(frame).collect() if r.parsed or r.claim_id is not None]
+    kept = {r.msg_id: r.corrupt_record for r in remit.remit_bad_records(frame).collect()}
+    assert kept == dict(enumerate(bad))
+    assert remit.remit_flatten(frame).isEmpty()
+
+
+def test_amounts_are_plain_decimals(spark):
+    body = json.dumps({"lines": [{"paid": "12d"}, {"paid": " 3.5 "}, {"paid": 1e-2}]})
+    frame = spark.createDataFrame([(1, None, "api", "P", body)], SCHEMAS["remit_messages"])
+    assert remit.remit_parse(frame).first().paid_total == pytest.approx(3.51)
+
+
 def test_flatten(messages):
     rows = sorted((r.msg_id, r.line_pos, r.adj_pos, r.paid, r.adj_code) for r in remit.remit_flatten(messages).collect())
     assert rows == [(1, 0, 0, 10.5, "CO-45"), (1, 0, 1, 10.5, "PR-1"), (1, 1, None, 4.5, None), (2, 0, None, None, None)]
