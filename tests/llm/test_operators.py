@@ -27,6 +27,9 @@ from carebook.session import fresh_path
 SCHEMA = "doc_id long, text string, spans string, set_id long, ids int, score int"
 ODD = ["", None, "a  b", " \n x ", "tab\tx", "\x1c a", "don't we'll", "12 345 a1b2", "é \U0001F600x", "x" * 3000, "a\0b c"]
 
+# words before stops and commas, and letters that turn into a letter and a mark
+WRITTEN = [*ODD, "Plain words, with stops. And, marks.. a.b ,c", "\u0130stanbul \u0130, \ufb1d. e\u0301, \u00df. \u01c5, a."]
+
 
 def table(spark, texts):
     return spark.createDataFrame([(i, t, "x", 7, 8, 9) for i, t in enumerate(texts)], SCHEMA)
@@ -42,9 +45,9 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     known = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(ranks)},
                               special_tokens={})
     bpe = ByteBPE()
-    got = table(spark, ODD).select("doc_id", bpe.encode("text").alias("x")).withColumn("y", bpe.decode("x"))
+    got = table(spark, WRITTEN).select("doc_id", bpe.encode("text").alias("x")).withColumn("y", bpe.decode("x"))
     for row in got.collect():
-        text = ODD[row.doc_id] or ""
+        text = WRITTEN[row.doc_id] or ""
         assert row.x == known.encode_ordinary(text) and bytes(row.y).decode() == text
     assert table(spark, []).select(bpe.encode("text")).count() == 0
 
@@ -60,10 +63,10 @@ def test_grammar_round_trip_and_random_access(size, symbols):
 
 def test_token_files_round_trip(spark):
     path = fresh_path(spark, "token-files-test")
-    write_token_files(table(spark, ODD).repartition(3), path)
+    write_token_files(table(spark, WRITTEN).repartition(3), path)
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     start = 0
-    for row, text in zip(read_token_files(spark, path).orderBy("doc_id").collect(), ODD):
+    for row, text in zip(read_token_files(spark, path).orderBy("doc_id").collect(), WRITTEN):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row.start, row.n_tokens, np.frombuffer(row.ids, "<u4").tolist()) == (start, len(ids), ids)
         start += len(ids)
