@@ -8,6 +8,7 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from carebook.plans import storage
 from carebook.session import fresh_path
@@ -180,3 +181,11 @@ def test_generated_partition_key_replaces_input(spark):
     df = spark.createDataFrame([("2024-03-05", "stale")], "d string, month string")
     got = files.with_generated(df, {"month": F.substring("d", 1, 7)}).collect()
     assert [tuple(r) for r in got] == [("2024-03-05", "2024-03")]
+
+
+@pytest.mark.parametrize("url, kind", [
+    ("jdbc:postgresql://db/x", "TEXT"), ("jdbc:sqlserver://db;databaseName=x", "NVARCHAR(MAX)"),
+    ("jdbc:derby:memory:x", "CLOB"), ("jdbc:oracle:thin:@db", "CLOB"),
+])
+def test_database_text_columns_have_no_length_limit(url, kind):
+    assert jdbc.jdbc_type(T.StringType(), url) == kind
