@@ -140,17 +140,12 @@ def max_charge_per_cpt(typed: DataFrame) -> DataFrame:
 
 
 def second_highest_charge(typed: DataFrame) -> DataFrame:
-    """Second-highest distinct charge per code, by two partial aggregations."""
-    rows = typed.filter(F.col("cpt_code").isNotNull() & F.col("charge").isNotNull()).select("cpt_code", "charge")
-    top = rows.groupBy("cpt_code").agg(F.max("charge").alias("_max"))
-    below = rows.join(top, "cpt_code").filter(F.col("charge") < F.col("_max"))
-    second = below.groupBy("cpt_code").agg(
-        F.max("charge").alias("second_charge"),
-    )
-    counts = below.join(second, "cpt_code").filter(F.col("charge") == F.col("second_charge")).groupBy(
-        "cpt_code", "second_charge"
-    ).agg(F.count(F.lit(1)).alias("claims_at_value"))
-    return counts
+    """Second-highest distinct charge per code: lines are counted per charge, then charges ranked."""
+    rows = typed.filter(F.col("cpt_code").isNotNull() & F.col("charge").isNotNull())
+    counts = rows.groupBy("cpt_code", "charge").agg(F.count(F.lit(1)).alias("claims_at_value"))
+    highest_first = Window.partitionBy("cpt_code").orderBy(F.col("charge").desc())
+    return counts.withColumn("_rank", F.row_number().over(highest_first)).filter("_rank = 2").select(
+        "cpt_code", F.col("charge").alias("second_charge"), "claims_at_value")
 
 
 def claim_charge_quartiles(typed: DataFrame) -> DataFrame:
