@@ -1,9 +1,9 @@
 """Near-duplicate groups by MinHash with tensored banding.
 
 Plain banding needs its own MinHash functions for every table.  Here two small collections of
-``BANDS`` bands are computed, and each pair of a band from the first and a band from the second
-is the key of one table: ``BANDS`` squared tables for twice ``BANDS`` bands.  At a similarity of
-0.85, a pair of documents shares no table with a probability below 0.0002.
+bands are computed, and each pair of a band from the first and a band from the second is the key
+of one table: n squared tables for twice n bands.  There are as many bands as the threshold needs:
+a pair of documents at the threshold shares no table with a probability below ``MISSED``.
 
 Documents with equal shingle sets form a class, and only one document of each class goes on.
 Inside the tables' buckets, pairs are found in two steps that never list all pairs of a bucket:
@@ -18,6 +18,7 @@ Every link is confirmed on the full shingle sets of the two texts.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -32,7 +33,7 @@ from carebook.llm.components import components
 from carebook.llm.shingles import TokenHasher, hash_functions, mix, permuted, shared_count, shingle_sets
 from carebook.session import fresh_path
 
-BANDS = 10
+MISSED = 0.0002
 ROWS = 3
 BLOCK = 1000
 #: Bytes of a sketch, one for each MinHash function, and of its start, which is compared first.
@@ -43,6 +44,14 @@ SKETCH_SLACK = 4.5
 _SIGNATURE = "doc_id long, n_shingles long, set_id long, first array<long>, second array<long>"
 
 
+def band_count(percent: int) -> int:
+    """Bands of a collection: 10 for 85 percent, 13 for 80, and many more for low thresholds."""
+    if not 0 < percent <= 100:
+        raise ValueError(f"percent must be above 0 and at most 100, not {percent}")
+    other = 1 - (percent / 100) ** ROWS
+    return math.ceil(math.log(MISSED / 2) / math.log(other)) if other else 1
+
+
 def _set_ids(sets: list[np.ndarray]) -> np.ndarray:
     return np.array([xxhash.xxh3_64_intdigest(x.tobytes()) for x in sets], np.uint64).view(np.int64)
 
@@ -59,14 +68,14 @@ def _minima(sets: list[np.ndarray], functions: np.ndarray) -> np.ndarray:
     return minima
 
 
-def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hasher, functions = TokenHasher(), hash_functions(2 * BANDS * ROWS)
+def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.RecordBatch]:
+    hasher, functions = TokenHasher(), hash_functions(2 * n_bands * ROWS)
     for batch in batches:
         ids = batch.column(0)
         for start, texts in text_slices(batch.column(1)):
             sets = shingle_sets(texts, hasher)
             minima = _minima(sets, functions)
-            bands = np.zeros((len(sets), 2 * BANDS), np.uint64)
+            bands = np.zeros((len(sets), 2 * n_bands), np.uint64)
             for row in range(ROWS):
                 bands = mix(bands + minima[:, row::ROWS])
             signed = bands.view(np.int64)
@@ -74,15 +83,17 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 ids.slice(start, len(texts)),
                 pa.array([len(x) for x in sets], pa.int64()),
                 pa.array(_set_ids(sets)),
-                pa.array(list(signed[:, :BANDS]), pa.list_(pa.int64())),
-                pa.array(list(signed[:, BANDS:]), pa.list_(pa.int64())),
+                pa.array(list(signed[:, :n_bands]), pa.list_(pa.int64())),
+                pa.array(list(signed[:, n_bands:]), pa.list_(pa.int64())),
             ], ["doc_id", "n_shingles", "set_id", "first", "second"])
 
 
-def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
     """Shingle count, id of the shingle set and both collections of bands of each document."""
     plain = pick(docs, id_col, text_col).toDF("doc_id", "text")
-    return plain.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(_signatures, _SIGNATURE)
+    n_bands = band_count(percent)
+    return plain.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
+        lambda batches: _signatures(batches, n_bands), _SIGNATURE)
 
 
 def _written(frame: DataFrame, name: str) -> DataFrame:
@@ -91,7 +102,7 @@ def _written(frame: DataFrame, name: str) -> DataFrame:
     return frame.sparkSession.read.parquet(path)
 
 
-def _memberships(classes: DataFrame) -> DataFrame:
+def _memberships(classes: DataFrame, n_bands: int) -> DataFrame:
     """Bucket key, table, member and the bucket's leader, for each bucket of two members or more.
 
     The leader is the member whose id comes first after an exclusive or with a mask, which
@@ -99,7 +110,7 @@ def _memberships(classes: DataFrame) -> DataFrame:
     """
     keys = (classes.select("set_id", "second", F.posexplode("first").alias("i", "a"))
             .select("set_id", "i", "a", F.posexplode("second").alias("j", "b"))
-            .select("set_id", (F.col("i") * BANDS + F.col("j")).alias("table"), F.xxhash64("i").alias("mask"),
+            .select("set_id", (F.col("i") * n_bands + F.col("j")).alias("table"), F.xxhash64("i").alias("mask"),
                     F.xxhash64("i", "a", "j", "b").alias("bucket")))
     leaders = (keys.groupBy("bucket").agg(
         F.count("*").alias("members"), F.min("mask").alias("mask"),
@@ -157,7 +168,7 @@ def _unlike(block: pd.DataFrame, percent: int) -> Iterator[tuple[np.ndarray, np.
     ids, roots, own = (block[c].to_numpy() for c in ("set_id", "root", "block"))
     first, second = (np.stack(block[c]) for c in ("first", "second"))
     sketches = np.frombuffer(b"".join(block["sketch"]), np.uint8).reshape(len(block), -1)
-    band = divmod(int(block["table"].iloc[0]), BANDS)
+    band = divmod(int(block["table"].iloc[0]), second.shape[1])
     high = np.flatnonzero(own == block["high"].iloc[0])
     for i in np.flatnonzero(own == block["low"].iloc[0]):
         near = high[roots[high] != roots[i]]
@@ -200,7 +211,7 @@ def _leftover(memberships: DataFrame, roots: DataFrame, classes: DataFrame, text
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    percent: int = 85) -> DataFrame:
+                    percent: int = 80) -> DataFrame:
     """Component of near duplicates of each document.
 
     Two documents are linked if 100 times the shared shingles are at least ``percent`` times the
@@ -211,12 +222,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing, has a null component and is kept.  Rows that repeat an id are judged by their own
     text.  Other columns are left out.
     """
-    signed = _written(signatures(docs, id_col, text_col), "near-duplicate-signatures")
+    signed = _written(signatures(docs, id_col, text_col, percent), "near-duplicate-signatures")
     classes = _written(
         signed.where("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(
             F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("first", "second")]),
         "near-duplicate-classes")
-    memberships = _written(_memberships(classes), "near-duplicate-buckets")
+    memberships = _written(_memberships(classes, band_count(percent)), "near-duplicate-buckets")
     plain = pick(docs, id_col, text_col).toDF("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
     texts = _written(
         memberships.select("set_id").distinct().join(classes.select("set_id", "doc_id"), "set_id")

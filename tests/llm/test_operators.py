@@ -117,11 +117,23 @@ def test_near_duplicates_equal_brute_force(spark):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= 85 * len(sets[a] | sets[b]) and group[a] != group[b]:
             low, high = sorted((group[a], group[b]))
             group = [low if g == high else g for g in group]
-    rows = near_duplicates(table(spark, texts)).collect()
+    rows = near_duplicates(table(spark, texts), percent=85).collect()
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in rows} == {
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_near_copies_between_80_and_85_percent_go(spark):
+    texts = []
+    for s in range(20):  # four changed words: 180 of 220 shingles are shared
+        base = words(s, 204)
+        copy = list(base)
+        for at in (20, 70, 120, 170):
+            copy[at] = "changed"
+        texts += [" ".join(base), " ".join(copy)]
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, table(spark, texts), "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+
+
 def test_licenses_at_text_ends_and_with_other_punctuation(spark):
     texts = ["Released under the MIT License.", "x y z licensed under CC-BY NC 4.0", "licensed under the", None, "",
              "a b c d e f g h", "This work is licensed under the GNU General Public License, version 3. Enjoy"]
