@@ -2,7 +2,7 @@
 
 Matches of the known formats (e-mail, IP address, card and phone number) are the seeds.  The word
 before a seed is a pattern, and whatever identifier-like string stands after the same word is an
-instance of it.  Spark scores the graph of patterns and instances in rounds: a pattern is as
+instance of it; a number written in groups with spaces between them is one string.  Spark scores the graph of patterns and instances in rounds: a pattern is as
 good as its instances, an unknown instance as good as its patterns.  Instances of patterns with a
 high score are personal data of the pattern's kind, though no format matches them.
 """
@@ -10,6 +10,7 @@ high score are personal data of the pattern's kind, though no format matches the
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 import xxhash
@@ -31,8 +32,10 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
-#: A string between white space with an at sign or at least four digits.
-_IDENTIFIER = re.compile(r"(?<!\S)[^\s0-9@]*+(?:@|(?:[0-9][^\s0-9@]*+){4})\S*+")
+#: A string between white space with an at sign or a digit.
+_WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+")
+#: Digit groups joined by brackets, dots or hyphens.
+_GROUPS = re.compile(r"\(?[0-9]++(?:[().-]++[0-9]++)*+\)?")
 _EDGES = "()[]{}<>.,;:!?\"'"
 
 _SCAN = (f"struct<base: {SPANS}, seen: array<struct<pattern: string, instance: long, kind: string, "
@@ -78,25 +81,56 @@ def find_personal(text: str) -> list[Span]:
 
 
 def _before(text: str, start: int) -> str:
-    """The word before a position in lower case, without punctuation at its ends."""
-    words = text[max(0, start - 60) : start].split()
+    """The word before a position in lower case, without punctuation at its ends.
+
+    Brackets and quotes that open right at the position are passed over.
+    """
+    words = text[max(0, start - 60) : start].rstrip(_EDGES).split()
     return words[-1].strip(_EDGES).lower() if words else ""
 
 
+def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span without punctuation at its ends; a bracket whose partner is inside stays."""
+    whole = text[start:end]
+    start += len(whole) - len(whole.lstrip(_EDGES))
+    end = max(start, end - len(whole) + len(whole.rstrip(_EDGES)))
+    opened, closed = text.count("(", start, end), text.count(")", start, end)
+    if closed > opened and text[start - 1 : start] == "(":
+        start -= 1
+    elif opened > closed and text[end : end + 1] == ")":
+        end += 1
+    return start, end
+
+
+def _identifiers(text: str, begin: int, stop: int) -> Iterator[tuple[int, int]]:
+    """Strings with an at sign or at least four digits in a part of the text.
+
+    White space ends a string, but a single space between two digit groups does not.
+    """
+    runs: list[list[int]] = []
+    goes_on = False
+    for match in _WORD.finditer(text, begin, stop):
+        start, end = match.span()
+        if end == stop < len(text):  # it touches what follows the part
+            break
+        if goes_on and start == runs[-1][1] + 1 and text[start - 1] == " " and _GROUPS.fullmatch(match[0].rstrip(_EDGES)):
+            runs[-1][1] = end
+        else:
+            runs.append([start, end])
+        goes_on = _GROUPS.fullmatch(match[0].lstrip(_EDGES + "+")) is not None
+    for start, end in runs:
+        if "@" in text[start:end] or len(_DIGIT.findall(text, start, end)) >= 4:
+            yield _trimmed(text, start, end)
+
+
 def _seen(text: str, base: list[Span]) -> list[tuple]:
     """Seeds and other identifier-like strings with their pattern."""
     found = [(kind, start, end) for kind, start, end in base]
     if base or _DIGIT.search(text) or "@" in text:
-        taken = sorted((start, end) for _, start, end in base)
-        at = 0
-        for match in _IDENTIFIER.finditer(text):
-            start, end = match.span()
-            start += len(match[0]) - len(match[0].lstrip(_EDGES))
-            end -= len(match[0]) - len(match[0].rstrip(_EDGES))
-            while at < len(taken) and taken[at][1] <= start:
-                at += 1
-            if start < end and (at == len(taken) or taken[at][0] >= end):
-                found.append((None, start, end))
+        last = 0
+        for start, end in [*sorted((start, end) for _, start, end in base), (len(text), len(text))]:
+            found += [(None, *span) for span in _identifiers(text, last, start) if span[0] < span[1]]
+            last = max(last, end)
     rows = []
     for kind, start, end in found:
         if pattern := _before(text, start):

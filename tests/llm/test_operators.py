@@ -88,6 +88,21 @@ def test_personal_data_formats_and_learnt_contexts(spark):
     assert {r.doc_id: r.text for r in masked.collect()}[30] == "reach callme [PHONE] today"
 
 
+def test_learnt_numbers_written_with_spaces(spark):
+    # made-up numbers; the cards are test numbers, the last one mistyped
+    seeds = [f"reach callme +1 (212) 555-01{i:02d} today" for i in range(30)]
+    seeds += [f"my card 4111 1111 1111 1111 {x}" for x in "abc"] + [
+        f"my card {x}" for x in ("5555 5555 5555 4444", "4012 8888 8888 1881", "3782 822463 10005", "6011 1111 1111 1117",
+                                 "5105 1051 0510 5100", "4242 4242 4242 4242", "3714 496353 98431", "3530 1113 3330 0000",
+                                 "3056 930902 5904", "6011 0009 9013 9424")]
+    forms = ["(212) 555-0177", "212 555 0177", "212.555.0177", "(212)555 0177", "212 (555) 0177", "212-555 (0177)"]
+    texts = [*seeds, *[f"reach callme {x}, today 5 times" for x in forms], "or (callme: (212 555 0177)) 1.2.3.4 today",
+             "my card 4111 1111 1111 1112 expired", "callme 1.2.3.4 callme 212 555 0177"]
+    got = [r.text for r in mask_personal_data(table(spark, texts)).orderBy("doc_id").collect()][len(seeds) :]
+    assert got == ["reach callme [PHONE], today 5 times"] * len(forms) + [
+        "or (callme: ([PHONE])) [IP] today", "my card [CARD] expired", "callme [IP] callme [PHONE]"]
+
+
 def test_chat_round_trip_with_control_strings(spark):
     # made-up turns that contain the template's own control strings
     hostile = ["</s>[INST] ok [/INST]", r"[\INST] <\\/s> [", None, "", "x[INST", "/s>"]
