@@ -28,7 +28,7 @@ def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's group of near duplicates (five-word shingles, similarity of 0.85 or more)."""
-    return near_duplicates(_table(spark, data_dir, "documents"), percent=85)
+    return near_duplicates(_table(spark, data_dir, "documents"), percent=85).drop("text_id")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,7 +41,7 @@ SKETCH, SKETCH_START = 1024, 64
 #: Standard deviations that a sketch may lie below the threshold: three in a million lie lower.
 SKETCH_SLACK = 4.5
 
-_SIGNATURE = "doc_id long, n_shingles long, set_id long, first array<long>, second array<long>"
+_SIGNATURE = "doc_id long, text_id long, n_shingles long, set_id long, first array<long>, second array<long>"
 
 
 def band_count(percent: int) -> int:
@@ -81,19 +81,24 @@ def _signatures(batches: Iterator[pa.RecordBatch], n_bands: int) -> Iterator[pa.
             signed = bands.view(np.int64)
             yield pa.RecordBatch.from_arrays([
                 ids.slice(start, len(texts)),
+                batch.column(2).slice(start, len(texts)),
                 pa.array([len(x) for x in sets], pa.int64()),
                 pa.array(_set_ids(sets)),
                 pa.array(list(signed[:, :n_bands]), pa.list_(pa.int64())),
                 pa.array(list(signed[:, n_bands:]), pa.list_(pa.int64())),
-            ], ["doc_id", "n_shingles", "set_id", "first", "second"])
+            ], ["doc_id", "text_id", "n_shingles", "set_id", "first", "second"])
 
 
-def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
-    """Shingle count, id of the shingle set and both collections of bands of each document."""
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Id, text and hash of the text; the id and the hash together name a row, as ids can repeat or be null."""
     plain = pick(docs, id_col, text_col).toDF("doc_id", "text")
+    return plain.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_id"))
+
+
+def signatures(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 80) -> DataFrame:
+    """Hash of the text, shingle count, id of the shingle set and both collections of bands of each document."""
     n_bands = band_count(percent)
-    return plain.withColumn("doc_id", F.col("doc_id").cast("long")).mapInArrow(
-        lambda batches: _signatures(batches, n_bands), _SIGNATURE)
+    return _texts(docs, id_col, text_col).mapInArrow(lambda batches: _signatures(batches, n_bands), _SIGNATURE)
 
 
 def _written(frame: DataFrame, name: str) -> DataFrame:
@@ -133,17 +138,14 @@ def _similar(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.Rec
 
 
 def _sketched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Adds sketches, and leaves out texts of another class, which a repeated id can bring."""
+    """Adds sketches."""
     hasher, functions = TokenHasher(), hash_functions(SKETCH, seed=11)
     for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
         for start, texts in text_slices(batch.column(1)):
-            sets = shingle_sets(texts, hasher)
-            sketches = mix(_minima(sets, functions)).astype(np.uint8)
-            own = pa.array(_set_ids(sets) == ids[start : start + len(texts)])
+            sketches = mix(_minima(shingle_sets(texts, hasher), functions)).astype(np.uint8)
             yield pa.RecordBatch.from_arrays(
                 [*batch.slice(start, len(texts)).columns, pa.array([x.tobytes() for x in sketches], pa.binary())],
-                ["set_id", "text", "sketch"]).filter(own)
+                ["set_id", "text", "sketch"])
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -215,23 +217,26 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """Component of near duplicates of each document.
 
     Two documents are linked if 100 times the shared shingles are at least ``percent`` times the
-    shingles of either.  Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
-    reachable over links, the document's own included) and ``kept`` (true for that smallest id).
-
-    Null and empty texts have no shingles and no links.  A row with a null id is linked with
-    nothing, has a null component and is kept.  Rows that repeat an id are judged by their own
-    text.  Other columns are left out.
+    shingles of either.  Returns ``doc_id``, ``text_id`` (``xxhash64`` of the text), ``n_shingles``,
+    ``component_id`` (the smallest id reachable over links, the document's own included) and
+    ``kept`` (true for the row with that smallest id).
+
+    Null and empty texts have no shingles and no links, and are kept.  Every row is judged by its
+    own text, whether its id is repeated or null.  Null ids come last; among rows of one id the
+    smallest ``text_id`` is kept.  Rows that repeat both id and text get the same result.  Other
+    columns are left out.
     """
     signed = _written(signatures(docs, id_col, text_col, percent), "near-duplicate-signatures")
     classes = _written(
-        signed.where("doc_id is not null and n_shingles > 0").groupBy("set_id").agg(
-            F.min("doc_id").alias("doc_id"), *[F.first(c).alias(c) for c in ("first", "second")]),
+        signed.where("n_shingles > 0").groupBy("set_id").agg(
+            F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_id")).alias("row"), *[F.first(c).alias(c) for c in ("first", "second")]),
         "near-duplicate-classes")
     memberships = _written(_memberships(classes, band_count(percent)), "near-duplicate-buckets")
-    plain = pick(docs, id_col, text_col).toDF("doc_id", "text").withColumn("doc_id", F.col("doc_id").cast("long"))
+    wanted = memberships.select("set_id").distinct().join(
+        classes.select("set_id", F.col("row.doc_id").alias("of_id"), F.col("row.text_id").alias("of_text")), "set_id")
     texts = _written(
-        memberships.select("set_id").distinct().join(classes.select("set_id", "doc_id"), "set_id")
-        .join(plain, "doc_id").select("set_id", "text").mapInArrow(_sketched, "set_id long, text string, sketch binary")
+        wanted.join(_texts(docs, id_col, text_col), F.expr("doc_id <=> of_id and text_id = of_text"))
+        .select("set_id", "text").mapInArrow(_sketched, "set_id long, text string, sketch binary")
         .dropDuplicates(["set_id"]), "near-duplicate-texts")
 
     pairs = memberships.where("set_id <> leader").select(
@@ -242,11 +247,11 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     more = _written(_confirmed(rest, texts, percent), "near-duplicate-links")
     roots = components(roots.toDF("a", "b").unionByName(more), "a", "b")
 
-    placed = classes.select("set_id", "doc_id").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
+    placed = classes.select("set_id", "row").join(roots.withColumnRenamed("node", "set_id"), "set_id", "left")
     placed = placed.withColumn("root", F.coalesce("root", "set_id"))
-    groups = placed.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    found = signed.select("doc_id", "n_shingles", "set_id").join(
-        placed.join(groups, "root").select("set_id", "component_id"), "set_id", "left")
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id")).withColumn(
-        "kept", F.col("doc_id").isNull() | (F.col("doc_id") == F.col("component_id")))
+    groups = placed.groupBy("root").agg(F.min("row").alias("least"))
+    found = signed.select("doc_id", "text_id", "n_shingles", "set_id").join(
+        placed.join(groups, "root").select("set_id", "least"), "set_id", "left")
+    return found.select(
+        "doc_id", "text_id", "n_shingles", F.coalesce("least.doc_id", "doc_id").alias("component_id"),
+        F.expr("least is null or (doc_id <=> least.doc_id and text_id = least.text_id)").alias("kept"))

@@ -7,7 +7,7 @@ again for the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carebook.llm.byte_bpe import ByteBPE
@@ -24,27 +24,35 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.where(model.score(F.col("text")) >= GOOD_QUALITY)
 
 
+def _same_row(docs: DataFrame, found: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(found["doc_id"]) & (F.xxhash64(docs["text"]) == found["text_id"])
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates.
 
-    Of rows that repeat an id one stays; rows with a null id all stay.
+    Rows are told apart by id and text, so a repeated or null id loses no other text.  Of rows
+    that repeat both, one stays; null and empty texts all stay.
     """
-    found = near_duplicates(docs).where("doc_id is not null").groupBy("doc_id").agg(
+    found = near_duplicates(docs).where("n_shingles > 0").groupBy("doc_id", "text_id").agg(
         F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    found = found.where("not kept or rows > 1")
     path = fresh_path(spark, "near-duplicates")
-    found.write.parquet(path)
+    found.where("not kept or rows > 1").write.parquet(path)
     found = spark.read.parquet(path)
-    left = docs.join(found.where("not kept"), "doc_id", "left_anti").select(*docs.columns)
-    if found.where("kept").isEmpty():
+    copies, repeated = found.where("not kept"), found.where("kept")
+    left = docs.join(copies, _same_row(docs, copies), "left_anti")
+    if repeated.isEmpty():
         return left
-    return left.where("doc_id is null").unionByName(left.where("doc_id is not null").dropDuplicates(["doc_id"]))
+    once = left.join(repeated, _same_row(left, repeated), "left_semi").dropDuplicates(["doc_id", "text"])
+    return left.join(repeated, _same_row(left, repeated), "left_anti").unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop the documents that contain a benchmark item."""
-    leaks = contained_items(docs, spark.read.parquet(f"{data_dir}/benchmark.parquet")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop the documents that contain a benchmark item, whether their id is repeated or null."""
+    row = F.xxhash64("doc_id", "text")
+    leaks = contained_items(docs.withColumn("row_id", row), spark.read.parquet(f"{data_dir}/benchmark.parquet"),
+                            id_col="row_id").select(F.col("doc_id").alias("leak")).distinct()
+    return docs.join(leaks, row == F.col("leak"), "left_anti")
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

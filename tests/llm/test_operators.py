@@ -149,6 +149,21 @@ def test_near_copies_between_80_and_85_percent_go(spark):
     assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
 
 
+def test_stages_drop_rows_not_ids(spark, tmp_path):
+    one, two, three, four, leak = (" ".join(words(s, 60)) for s in range(40, 45))
+    rows = [(1, one), (2, one + " end"), (2, two), (3, three), (3, three), (3, four), (None, two + " end"),
+            (None, leak), (None, four + " " + three), (5, leak + " x"), (5, "clean text"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    unique = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    left = [(1, one), (2, two), (3, three), (3, four), (None, four + " " + three), (5, leak + " x"),
+            (5, "clean text"), (None, None), (None, "")]
+    order = lambda rows: sorted(map(str, map(tuple, rows)))
+    assert order(unique.collect()) == order(left)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean = corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path))
+    assert order(clean.collect()) == order([x for x in rows if not (x[1] or "").startswith(leak)])
+
+
 def test_licenses_at_text_ends_and_with_other_punctuation(spark):
     texts = ["Released under the MIT License.", "x y z licensed under CC-BY NC 4.0", "licensed under the", None, "",
              "a b c d e f g h", "This work is licensed under the GNU General Public License, version 3. Enjoy"]
