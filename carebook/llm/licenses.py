@@ -7,6 +7,10 @@ more, so it is retrieved with a probability of 1 - 0.5 ** FUNCTIONS, and nearly
 two windows.  The shingles of retrieved windows are then compared word by word, and a document
 has a notice if it contains enough of the notice's distinct shingles.
 
+Notices of related licences share most of their shingles, so one passage can hold enough of several.
+Of two such notices, one counts beside the other only if the document also has most of the shingles
+in which it differs; if neither has, the one with the higher containment counts.
+
 Everything is built-in column functions; words are runs of letters and digits in lower case.
 """
 
@@ -18,30 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carebook.llm.columns import pick
+from carebook.llm.license_notices import NOTICES
 
 WIDTH = 5
 FUNCTIONS = 8
 
-#: Public licence notices by licence identifier: short references and standard headers.
-NOTICES = (
-    ("MIT", "Released under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
-            "associated documentation files (the \"Software\"), to deal in the Software without restriction, including "
-            "without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell "
-            "copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the "
-            "following conditions:"),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except "
-                   "in compliance with the License. You may obtain a copy of the License at"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-                "General Public License as published by the Free Software Foundation, either version 3 of the License, "
-                "or (at your option) any later version."),
-    ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided "
-            "that the following conditions are met:"),
-)
-
 
 def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
@@ -66,20 +51,33 @@ def _windows(frame: DataFrame) -> DataFrame:
     return both.select(*frame.columns, pairs).select(*frame.columns, "at", "window.one", "window.two")
 
 
+def _differs(one: Column, other: Column) -> Column:
+    """Whether most of the shingles that ``one`` has and ``other`` lacks are in the document."""
+    return 2 * F.size(F.array_except(one["found"], other["whole"])) > F.size(F.array_except(one["whole"], other["whole"]))
+
+
+def _better(one: Column, other: Column) -> Column:
+    def rank(x: Column) -> Column:
+        return F.struct(x["containment"].alias("containment"), x["shared"].alias("shared"), (-x["notice"]).alias("place"))
+
+    return (one["notice"] != other["notice"]) & ~_differs(other, one) & (_differs(one, other) | (rank(one) > rank(other)))
+
+
 def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_col: str = "doc_id",
                   text_col: str = "text", least: float = 0.8) -> DataFrame:
     """Notices that documents contain: ``doc_id``, ``license``, ``notice`` (its number), ``shared``,
     ``notice_shingles`` and ``containment`` (their ratio, at least ``least``).
 
     Null and empty texts and notices of fewer than five words match nothing.  Rows that repeat both
-    id and text give one result.  ``notices`` is a short list kept in the program; its hash values
-    become part of the plan.
+    id and text give one result.  Of notices that match the same passage, only the best one is
+    returned.  ``notices`` is a table kept in the program, and all of it is searched for; its hash
+    values become part of the plan.
     """
     spark = docs.sparkSession
     listed = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, license string, text string")
     pieces = _windows(listed.withColumn("words", _words(F.col("text")))).where("one is not null").select(
         "notice", "license", _shingle(F.col("at")).alias("shingle"), F.col("one").alias("hash")).distinct()
-    wanted = pieces.join(pieces.groupBy("notice").agg(F.count("*").alias("notice_shingles")), "notice")
+    wholes = pieces.groupBy("notice", "license").agg(F.collect_set("hash").alias("whole"))
     bands = [F.xxhash64("hash", F.lit(k)).alias(f"b{k}") for k in range(FUNCTIONS)]
     known = pieces.select("hash").distinct().select(*bands).collect()
 
@@ -93,7 +91,13 @@ def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICE
     retrieved = _windows(plain).where(F.col("one").isNotNull() & reduce(Column.__or__, map(agrees, range(FUNCTIONS))))
     shingles = retrieved.select("doc_id", "text_id", F.explode(F.array(
         _shingle(F.col("at")), _shingle(F.col("at") + 1))).alias("shingle"))
-    found = shingles.join(wanted, "shingle").groupBy("doc_id", "text_id", "notice", "license", "notice_shingles").agg(
-        F.countDistinct("shingle").alias("shared"))
-    return found.withColumn("containment", F.col("shared") / F.col("notice_shingles")).where(
-        F.col("containment") >= least).select("doc_id", "license", "notice", "shared", "notice_shingles", "containment")
+    found = shingles.join(pieces, "shingle").groupBy("doc_id", "text_id", "notice").agg(
+        F.collect_set("hash").alias("found")).join(wholes, "notice")
+    enough = found.withColumn("shared", F.size("found").cast("long")).withColumn(
+        "notice_shingles", F.size("whole").cast("long")).withColumn(
+        "containment", F.col("shared") / F.col("notice_shingles")).where(F.col("containment") >= least)
+    columns = ["license", "notice", "shared", "notice_shingles", "containment"]
+    together = enough.groupBy("doc_id", "text_id").agg(
+        F.collect_list(F.struct(*columns, "found", "whole")).alias("all"))
+    best = F.filter("all", lambda one: ~F.exists("all", lambda other: _better(other, one)))
+    return together.select("doc_id", F.explode(best).alias("best")).select("doc_id", *[f"best.{c}" for c in columns])

@@ -171,6 +171,27 @@ def test_licenses_at_text_ends_and_with_other_punctuation(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "CC-BY-NC-4.0"), (6, "GPL-3.0")]
 
 
+def test_related_licenses_are_told_apart(spark):
+    gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
+           "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
+           "any later version.")
+    cases = [
+        ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA-4.0"]), ("Text licensed under CC BY 3.0", ["CC-BY-3.0"]),
+        ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+        ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+         "not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/.", ["MPL-2.0"]),
+        (gnu.format("General", "2"), ["GPL-2.0"]), (gnu.format("General", "3"), ["GPL-3.0"]),
+        (gnu.format("Affero General", "3"), ["AGPL-3.0"]), (gnu.format("Lesser General", "3"), ["LGPL-3.0"]),
+        (gnu.format("General", "3") + " Parts: " + gnu.format("Affero General", "3"), ["AGPL-3.0", "GPL-3.0"]),
+        ("Licensed under the GNU General Public License.", ["GPL"]),
+        ("Released under the GNU General Public License, version 2.", ["GPL-2.0"]),
+        ("Released under the MIT License. Licensed under the Apache License, Version 2.0.", ["Apache-2.0", "MIT"]),
+        ("This work is licensed under the GNU General Public License, version 3.", ["GPL-3.0"]),
+    ]
+    found = find_licenses(table(spark, [text for text, _ in cases])).collect()
+    assert [sorted(r.license for r in found if r.doc_id == i) for i in range(len(cases))] == [x for _, x in cases]
+
+
 def test_secret_ledger_scans_only_what_is_new(spark):
     # made-up credentials
     texts = ['Token = "abcdef123"', 'Token = "abcdef123"', "AKIA" + "Q" * 16, "0" * 24 + " secret: ab", None]
