@@ -41,8 +41,8 @@ def _tile(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFra
     """The best ``k`` candidates of one block for each query of another; ties go to smaller ids."""
     found = []
     if len(queries) and len(candidates):
-        candidates = candidates.sort_values("vec_id", kind="stable")
-        ids, columns = candidates["vec_id"].to_numpy(), _matrix(candidates["vector"])
+        candidates = candidates.sort_values("candidate_id", kind="stable")
+        ids, columns = candidates["candidate_id"].to_numpy(), _matrix(candidates["candidate"])
         for start in range(0, len(queries), 256):
             part = queries.iloc[start : start + 256]
             for query, scores in zip(part["vec_id"], _scores(_matrix(part["vector"]), columns)):
@@ -85,8 +85,10 @@ def top_k(vectors: DataFrame, queries: Column, k: int = 20, scale: int = 64,
         return frame.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks))).withColumn(
             other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1)).cast("array<long>")))
 
+    # both sides stem from one table: new names keep Spark from taking their columns for the same
+    offered = dealt(usable, "column", columns, "row", rows).toDF("candidate_id", "candidate", "at_column", "at_row")
     tiles = (dealt(asked, "row", rows, "column", columns).groupBy("row", "column")
-             .cogroup(dealt(usable, "column", columns, "row", rows).groupBy("row", "column"))
+             .cogroup(offered.groupBy("at_row", "at_column"))
              .applyInPandas(lambda q, c: _tile(q, c, k), "query_id long, vec_id long, score long"))
 
     def best(keys: list[Column], frame: DataFrame) -> DataFrame:

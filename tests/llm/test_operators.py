@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
+from carebook.llm import topk
 from carebook.llm.byte_bpe import PATTERN, ByteBPE, read_ranks
 from carebook.llm.chat import format_conversations, read_conversations
 from carebook.llm.contamination import contained_items
@@ -215,6 +216,18 @@ def test_top_k_with_ties_and_bad_vectors(spark):
     assert len(got) == 15
 
 
+def test_top_k_over_several_tiles(spark, monkeypatch):
+    monkeypatch.setattr(topk, "QUERY_BLOCK", 16)
+    monkeypatch.setattr(topk, "CANDIDATE_BLOCK", 64)
+    vectors = np.random.default_rng(5).integers(-3, 4, (400, 6))
+    frame = spark.createDataFrame([(i, [float(x) for x in v]) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_k(frame, F.col("vec_id") % 5 == 0, 7).collect()}
+    assert len(got) == 80 * 7
+    for query in range(0, 400, 5):
+        scores = sorted((-4096 * int(v @ vectors[query]), i) for i, v in enumerate(vectors) if i != query)
+        assert [got[query, k + 1] for k in range(7)] == [(i, -s) for s, i in scores[:7]]
+
+
 def test_short_items_inside_long_documents(spark):
     items = [" ".join(words(100 + i, n)) for i, n in enumerate((5, 6, 9, 15, 40, 120))] + ["", None]
     texts = [" ".join([*words(i, 9000), t or "", *words(i + 50, 70)]).upper() for i, t in enumerate(items)] + [None, "", "a"]
