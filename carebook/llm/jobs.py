@@ -9,6 +9,7 @@ from carebook.llm import personal, secrets
 from carebook.llm.byte_bpe import ByteBPE
 from carebook.llm.chat import format_conversations, read_conversations
 from carebook.llm.contamination import contained_items
+from carebook.llm.filter_audit import audit_filters, document_cells
 from carebook.llm.licenses import find_licenses
 from carebook.llm.near_duplicates import near_duplicates
 from carebook.llm.personal import personal_data
@@ -103,3 +104,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
 def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices that each document contains."""
     return find_licenses(_table(spark, data_dir, "documents"))
+
+
+def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each step of every order of five text filters removes, for each language."""
+    return audit_filters(document_cells(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
