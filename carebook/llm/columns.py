@@ -10,6 +10,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carebook.session import fresh_path
+
 SLICE_BYTES = 1 << 20
 
 
@@ -20,6 +22,13 @@ def pick(frame: DataFrame, *names: str) -> DataFrame:
     return plain.select(*[F.col(f"c{i}").alias(name) for i, name in zip(at, names)])
 
 
+def written(frame: DataFrame, name: str) -> DataFrame:
+    """The frame, written to a fresh shared folder and read again, so that lost tasks repeat nothing before it."""
+    path = fresh_path(frame.sparkSession, name)
+    frame.write.parquet(path)
+    return frame.sparkSession.read.parquet(path)
+
+
 def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes]]]:
     """Consecutive texts as UTF-8 bytes, about ``limit`` bytes at a time, with the first one's index.
 

@@ -18,6 +18,7 @@ from carebook.llm.secrets import scan_secrets
 from carebook.llm.spans import count_kind, spans_text
 from carebook.llm.token_files import read_token_files, write_token_files
 from carebook.llm.topk import top_k
+from carebook.llm.vector_duplicates import vector_duplicates
 from carebook.session import fresh_path
 
 GOOD_QUALITY = 0.3
@@ -109,3 +110,8 @@ def licenses_in_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each step of every order of five text filters removes, for each language."""
     return audit_filters(document_cells(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links to vectors of its label with a cosine of 0.98 or more, and its group."""
+    return vector_duplicates(_table(spark, data_dir, "embeddings"))
