@@ -18,7 +18,9 @@ from carebook.llm.secrets import scan_secrets
 from carebook.llm.spans import count_kind, spans_text
 from carebook.llm.token_files import read_token_files, write_token_files
 from carebook.llm.topk import top_k
+from carebook.llm.vector_codes import compress_vectors
 from carebook.llm.vector_duplicates import vector_duplicates
+from carebook.operators.joins import salted_join
 from carebook.session import fresh_path
 
 GOOD_QUALITY = 0.3
@@ -115,3 +117,14 @@ def filter_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every vector's links to vectors of its label with a cosine of 0.98 or more, and its group."""
     return vector_duplicates(_table(spark, data_dir, "embeddings"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's code and error, the error of all vectors of its label, and a digest of the codebooks."""
+    coded, codebooks = compress_vectors(_table(spark, data_dir, "embeddings"))
+    # a null label is a group of its own
+    rows = coded.withColumn("group", F.coalesce(F.concat(F.lit("="), "label"), F.lit("")))
+    totals = rows.groupBy("group").agg(F.sum("error").alias("label_error"))
+    return salted_join(rows, totals, ["group"], 8).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error",
+        F.lit(codebooks.digest() if codebooks else None).cast("string").alias("codebooks_sha256"))
