@@ -86,19 +86,18 @@ def facility_bonuses(spark, rows):
     return spark.createDataFrame(data, SCHEMAS["facility_bonuses"])
 
 
-def test_facility_split_matches_hand_results(spark):
-    t = timecards(spark, [("A", D(2024, 6, 1), "LOC1", "CALL", 2, 0), ("A", D(2024, 6, 1), "LOC2", "Regular", 4, 4),
-                          ("A", D(2024, 6, 1), "LOC3", "Regular", 6, 6)])
-    b = facility_bonuses(spark, [(" Staff A ", "LOC1", "Retention", D(2024, 6, 1), 100),
-                                 ("Staff A", None, "Incentive", D(2024, 6, 1), 300),
-                                 ("Staff A", None, "Relocation", D(2024, 6, 1), 200)])
-    out = {(r.location_id, r.bonus_type): (r.location_hours, r.bonus_distributed, r.allocation_method)
-           for r in wf.bonus_by_facility(t, b).collect()}
-    assert out == {
-        ("LOC2", "Incentive"): (4, 150, wf.METHOD_EQUAL), ("LOC2", "Relocation"): (4, 100, wf.METHOD_EQUAL),
-        ("LOC3", "Incentive"): (6, 150, wf.METHOD_EQUAL), ("LOC3", "Relocation"): (6, 100, wf.METHOD_EQUAL),
-        ("LOC1", "Retention"): (2, 100, wf.METHOD_EXACT),
-    }
+def test_facility_split_pays_one_location_and_shares_the_rest(spark):
+    worked = timecards(spark, [
+        ("Ostrom", D(2023, 3, 5), "W7", "Regular", 0, 11.5), ("Ostrom", D(2023, 3, 5), "W8", "Call", 3, 0),
+        ("Ostrom", D(2023, 3, 19), "W9", "PTO", 0, 7.25), ("Ostrom", D(2023, 3, 19), "W2", None, 0, 4),
+        ("Ostrom", D(2023, 3, 19), "W7", "Regular", 0, 1)])
+    awarded = facility_bonuses(spark, [
+        ("Staff Ostrom\t", "W8", "Referral", D(2023, 3, 30), 455), ("Staff Ostrom", None, "Preceptor", D(2023, 3, 2), 91),
+        ("Staff Ostrom", None, "Preceptor", D(2023, 4, 2), 91)])  # nothing worked in April
+    paid = {(r.location_id, r.bonus_type, r.location_hours, r.bonus_distributed, r.allocation_method)
+            for r in wf.bonus_by_facility(worked, awarded).collect()}
+    assert paid == {("W8", "Referral", 3, 455, wf.METHOD_EXACT)} | {
+        (place, "Preceptor", hours, 30.33, wf.METHOD_EQUAL) for place, hours in (("W7", 12.5), ("W9", 7.25), ("W2", 4))}
 
 
 def test_facility_split_money_losing_cases_and_thirds(spark):
