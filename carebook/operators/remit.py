@@ -41,14 +41,17 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 def read_body(fields: str = REMIT_TEXT_SCHEMA) -> tuple[Column, Column]:
     """Whether ``body`` is exactly one valid JSON object, and its fields.
 
-    The parser stops after the first value, so the body is read as the one item of a list inside a
-    larger object: anything beside it then spoils the list or the member that follows.  Of repeated
-    keys the last one counts.
+    The parser stops after the first value, so the body is read as the middle one of three items of a
+    list inside a larger object: anything beside it then spoils the list.  The outer items hold a digest
+    of the body, which no body can hold itself to pass for the list.  Of repeated keys the last one counts.
     """
-    wrapped = F.concat(F.lit('{"list":['), F.col("body"), F.lit('],"end":1}'))
-    whole = F.from_json(wrapped, f"list array<struct<{fields}>>, end int", _STRICT)
-    body = F.get(whole["list"], F.lit(0))
-    valid = body.isNotNull() & (F.size(whole["list"]) == 1) & (whole["end"] == 1)
+    digest = F.md5("body")
+    mark = F.concat(F.lit('{"digest":"'), digest, F.lit('"}'))
+    wrapped = F.concat(F.lit('{"list":['), mark, F.lit(","), F.col("body"), F.lit(","), mark, F.lit("]}"))
+    items = F.from_json(wrapped, f"list array<struct<{fields}, digest string>>", _STRICT)["list"]
+    body = F.get(items, F.lit(1))
+    valid = (F.size(items) == 3) & body.isNotNull() & (F.get(items, F.lit(0))["digest"] == digest) & (
+        F.get(items, F.lit(2))["digest"] == digest)
     return F.coalesce(valid, F.lit(False)), body
 
 

@@ -52,6 +52,7 @@ def test_valid_objects_are_parsed(spark, body, claim_id):
 
 def test_anything_but_one_valid_object_is_malformed(spark):
     bad = ['{"claim_id": 1} junk', '{"claim_id": 1}{"b": 2}', '{"claim_id": 1}, {"b": 2}', "{'claim_id': 1}",
+           '{"claim_id":2}],"end":1} junk', '{"claim_id":2}]}', '{"claim_id":2}],"more":[{}', '{"claim_id":2}],"list":[{}',
            '{"payer": "a\tb"}', '{"claim_id": NaN}', '{"claim_id": 1,}', '[{"claim_id": 1}]', "null", "1", '"x"', "", None]
     frame = spark.createDataFrame([(i, None, "api", "P", b) for i, b in enumerate(bad)], SCHEMAS["remit_messages"])
     assert not [bad[r.msg_id] for r in remit.remit_parse(frame).collect() if r.parsed or r.claim_id is not None]
