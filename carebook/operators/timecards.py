@@ -58,13 +58,11 @@ def _lookup(mapping: Mapping[str, str], key: Column) -> Column:
 _TIE_BREAK = ("staff_first_name", "staff_last_name", "pay_period_start", "work_date", "memo")
 
 
-def timecard_current(timecards: DataFrame) -> DataFrame:
-    """Latest load of each entry; ties broken by a total order over the values.
+def latest_load() -> Column:
+    """A struct whose minimum over an entry's loads holds the latest load as ``_row``.
 
-    The order is encoded as a struct whose minimum is the wanted row (greater
-    values negated, null placement fixed by a flag per key), so ``min``
-    aggregates map-side and an entry with very many copies never lands whole
-    in one task.
+    Greater values are negated and null placement is fixed by a flag for each key; ties are
+    broken by a total order over the values.
     """
     def greatest_first(c: str) -> list[Column]:
         return [F.col(c).isNull().alias(f"_n_{c}"), (-F.col(c)).alias(f"_k_{c}")]
@@ -79,7 +77,15 @@ def timecard_current(timecards: DataFrame) -> DataFrame:
         *smallest_first("pay_code"), *smallest_first("location_id"),
         *[x for c in _TIE_BREAK for x in smallest_first(c)],
     ]
-    best = timecards.groupBy("entry_id").agg(F.min(F.struct(*key, F.struct(*TIMECARD_COLUMNS).alias("_row"))).alias("_b"))
+    return F.struct(*key, F.struct(*TIMECARD_COLUMNS).alias("_row"))
+
+
+def timecard_current(timecards: DataFrame) -> DataFrame:
+    """Latest load of each entry; ties broken by a total order over the values.
+
+    ``min`` aggregates map-side, so an entry with very many copies never lands whole in one task.
+    """
+    best = timecards.groupBy("entry_id").agg(F.min(latest_load()).alias("_b"))
     return best.select(*[F.col(f"_b._row.{c}").alias(c) for c in TIMECARD_COLUMNS])
 
 

@@ -296,7 +296,7 @@ def case_log_masking(spark: SparkSession, data_dir: str) -> DataFrame:
     return shared
 
 
-def _at_time_sql(d: str, t: str) -> str:
+def at_time_sql(d: str, t: str) -> str:
     """DuckDB: date plus an HH:MM / H:MM time, null when the time is not a clock time."""
     ok = f"regexp_full_match({t}, '[0-9]{{1,2}}:[0-9]{{2}}')"
     h = f"CAST(split_part({t}, ':', 1) AS INTEGER)"
@@ -307,11 +307,17 @@ def _at_time_sql(d: str, t: str) -> str:
 
 _FULL = r"regexp_replace({a}, '^\s+|\s+$', '', 'g') || ' ' || regexp_replace({b}, '^\s+|\s+$', '', 'g')"
 
+
+def full_name_sql(first: str, last: str) -> str:
+    """DuckDB: first and last name without outer white space."""
+    return _FULL.format(a=first, b=last)
+
+
 SHIFT_SPANS_CTE = f"""
   spans AS (
     SELECT shift_id, {_FULL.format(a='staff_first_name', b='staff_last_name')} AS full_name, location_id, task_name,
            start_date, start_time, end_date, end_time, schedule_hours, pay_code,
-           {_at_time_sql('start_date', 'start_time')} AS shift_start, {_at_time_sql('end_date', 'end_time')} AS shift_end
+           {at_time_sql('start_date', 'start_time')} AS shift_start, {at_time_sql('end_date', 'end_time')} AS shift_end
     FROM shifts)"""
 
 PROVIDERS_CTE = r"""
@@ -338,7 +344,7 @@ SHIFT_CLASSIFICATION_SQL = f"""
 WITH {PROVIDERS_CTE}, {SHIFT_SPANS_CTE},
   cp AS (
     SELECT case_id, provider_role, words[1] || ' ' || words[2] AS full_name, facility, dos, patient,
-           {_at_time_sql('dos', 'start_time')} AS actual_start, {_at_time_sql('dos', 'end_time')} AS actual_end,
+           {at_time_sql('dos', 'start_time')} AS actual_start, {at_time_sql('dos', 'end_time')} AS actual_end,
            calculated_time AS worked_hours
     FROM prov WHERE is_valid),
   pairs AS (

@@ -65,6 +65,9 @@ SCHEMAS: dict[str, T.StructType] = {
         ("due_from_patient", _D), ("due_from_insurance", _D), ("last_payment_date", _DT),
         ("date_paid_in_full", _DT),
     ),
+    "pay_rates": _schema(
+        ("rate_id", _L), ("staff_first_name", _S), ("staff_last_name", _S), ("effective_from", _DT), ("hourly_rate", _D),
+    ),
     "remit_messages": _schema(
         ("msg_id", _L), ("received_at", _TS), ("source", _S), ("payer", _S), ("body", _S),
     ),
