@@ -17,6 +17,7 @@ from carebook.plans.workforce import TIMESHEET_HOURS_CTE
 from carebook.operators.facilities import facility_key_check as _key_check
 from carebook.session import fresh_path, read_if_present
 from carebook.sources import files
+from carebook.sources.publish import write_checked
 from carebook.sources.tables import SCHEMAS, read_table
 
 
@@ -127,26 +128,23 @@ def timecard_code_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_split(spark: SparkSession, checked: DataFrame, root: str) -> dict[str, str]:
-    """Write valid rows, invalid rows with reasons and per-reason counts under ``root``."""
-    paths = {k: f"{root}/{k}" for k in ("clean", "quarantine", "reason_counts")}
-    data_cols = [c for c in checked.columns if c not in ("reasons", "is_valid")]
-    checked.filter("is_valid").select(*data_cols).write.mode("overwrite").parquet(paths["clean"])
-    checked.filter(~F.col("is_valid")).write.mode("overwrite").parquet(paths["quarantine"])
-    checked.select(F.explode("reasons").alias("reason")).groupBy("reason").count().write.mode("overwrite").parquet(
-        paths["reason_counts"]
-    )
-    return paths
+    """Write valid rows, invalid rows with reasons and per-reason counts under ``root``.
+
+    One write puts both kinds of rows in folders of their own, so the input is computed once.
+    """
+    found = write_checked(checked, f"{root}/checked")
+    reasons = spark.read.schema(checked.schema).parquet(f"{root}/checked").select(F.explode("reasons").alias("reason"))
+    reasons.groupBy("reason").count().write.mode("overwrite").parquet(f"{root}/reason_counts")
+    return found | {"reason_counts": f"{root}/reason_counts"}
 
 
 def timecard_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every entry, route it to clean or quarantine output with reasons."""
     checked = tc.timecard_quarantine(_t(spark, data_dir, "timecards"), _t(spark, data_dir, "facilities"))
     paths = quarantine_split(spark, checked, fresh_path(spark, "timecard_quarantine"))
-    clean = spark.read.parquet(paths["clean"]).select(
-        "entry_id", "loaded_at", F.lit(True).alias("is_valid"), F.array().cast("array<string>").alias("reasons")
-    )
-    bad = spark.read.parquet(paths["quarantine"]).select("entry_id", "loaded_at", "is_valid", "reasons")
-    return clean.unionByName(bad)
+    kinds = [spark.read.schema(checked.schema).parquet(paths[kind]).select(
+        "entry_id", "loaded_at", F.lit(valid).alias("is_valid"), "reasons") for kind, valid in (("clean", True), ("quarantine", False))]
+    return kinds[0].unionByName(kinds[1])
 
 
 def timecard_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +156,7 @@ def timecard_medallion(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = spark.read.schema(SCHEMAS["timecards"]).parquet(f"{root}/bronze")
     checked = tc.timecard_quarantine(tc.timecard_current(bronze), _t(spark, data_dir, "facilities"))
     paths = quarantine_split(spark, checked, f"{root}/silver_layer")
-    silver = spark.read.parquet(paths["clean"])
+    silver = spark.read.schema(SCHEMAS["timecards"]).parquet(paths["clean"])
     call = F.when(F.upper("pay_code") == "CALL", F.col("schedule_hours"))
     gold = silver.groupBy("location_id", month_key("pay_period_start").alias("month")).agg(
         F.count(F.lit(1)).alias("entries"),
@@ -209,19 +207,17 @@ DEFAULT_MARK = dt.datetime(2024, 6, 30)
 def incremental_load(spark: SparkSession, source: DataFrame, target: str, marks: str,
                      default_mark: dt.datetime = DEFAULT_MARK, column: str = "loaded_at",
                      evolution: str = "merge") -> tuple[DataFrame, dt.datetime]:
-    """Append rows past the stored high-water mark to ``target`` and advance it.
+    """Add rows past the stored high-water mark to ``target`` and advance it.
 
     The mark is a one-row table at ``marks``; reading and writing it are the
-    only driver-side steps.  An export that gains a column is appended under the
-    ``evolution`` policy (see :func:`files.append_evolving`).  Returns the new rows
-    (as appended) and the new mark.
+    only driver-side steps.  The rows are one batch named by the mark they follow, so a load that
+    broke off before the mark advanced replaces its batch when repeated, and loads nothing twice.
+    An export that gains a column is added under the ``evolution`` policy (see
+    :func:`files.append_evolving`).  Returns the new rows (as written) and the new mark.
     """
     stored = read_if_present(spark, marks, "mark timestamp_ntz")
     mark = (stored.agg(F.max("mark")).first()[0] if stored is not None else None) or default_mark
-    batch_id = uuid.uuid4().hex[:12]
-    new_rows = source.filter(F.col(column) > ntz_lit(mark)).withColumn("_batch", F.lit(batch_id))
-    files.append_evolving(new_rows, target, evolution)
-    appended = files.read_evolving(spark, target).filter(F.col("_batch") == batch_id).drop("_batch")
+    appended = files.write_batch(source.filter(F.col(column) > ntz_lit(mark)), target, f"after-{mark:%Y%m%d-%H%M%S.%f}", evolution)
     new_mark = appended.agg(F.max(column)).first()[0] or mark
     spark.createDataFrame([(new_mark,)], "mark timestamp_ntz").write.mode("append").parquet(marks)
     return appended, new_mark
