@@ -17,7 +17,10 @@ from carebook.operators.remit import remit_parse
 from carebook.session import fresh_path
 from carebook.sources import files, jdbc
 from carebook.sources.claims import claims_typed
+from carebook.sources.publish import publish
 from carebook.sources.tables import SCHEMAS, read_table
+from carebook.sources.workbook import read_workbooks
+from carebook.sources.workbook_writer import write_workbooks
 
 CONTRIBUTION_SCHEMA = T.StructType([
     T.StructField("staff_first_name", T.StringType()), T.StructField("staff_last_name", T.StringType()),
@@ -133,6 +136,30 @@ def hours_report_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return back.select(*CONTRIBUTION_SCHEMA.fieldNames())
 
 
+#: Columns of the contribution report and their headers, as payroll receives it.
+REPORT_HEADERS = {
+    "staff_first_name": "Staff First Name", "staff_last_name": "Staff Last Name", "month": "Month", "location_id": "Location ID",
+    "location_hours": "Location_Hours", "total_hours": "Total_Hours", "location_percentage": "Location_Percentage",
+}
+
+
+def write_contribution_workbooks(report: DataFrame, root: str, run: str) -> str:
+    """Write the report's workbooks for ``run`` below ``root``, and return the folder that holds them all.
+
+    Each run has a folder of its own, which replaces the one before once it is complete.
+    """
+    return publish(report.sparkSession, root, run, lambda folder: write_workbooks(report, folder, "location_id", REPORT_HEADERS))
+
+
+def contribution_workbook_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Location contribution as workbooks, one for each location, read back."""
+    path = fresh_path(spark, "contribution_report")
+    wf.location_contribution(read_table(spark, data_dir, "timecards")).write.parquet(f"{path}/rows")
+    folder = write_contribution_workbooks(spark.read.schema(CONTRIBUTION_SCHEMA).parquet(f"{path}/rows"), path, "first")
+    back = read_workbooks(spark, f"{folder}/workbooks", CONTRIBUTION_SCHEMA.fieldNames(), keep_empty=True)
+    return back.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CONTRIBUTION_SCHEMA])
+
+
 def derby_url(name: str) -> str:
     """An in-memory embedded database reachable only from this JVM."""
     return f"jdbc:derby:memory:{name};create=true"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from carebook.functions.dates import month_key
 from carebook.functions.text import full_name
+from carebook.operators import crosswalk
 from carebook.operators import timecards as tc
 from carebook.operators import workforce as wf
 from carebook.session import fresh_path
@@ -420,3 +421,39 @@ def facility_callback_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(ot).alias("overtime_cases"),
         F.coalesce(F.sum(F.when(ot, F.col("worked_hours"))), F.lit(0.0)).alias("overtime_hours"),
     )
+
+
+def staff_name_crosswalk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every spelling of a staff name in six sources with one key per person, written and read back."""
+    both = F.concat("staff_first_name", F.lit(" "), "staff_last_name").alias("stored_name")
+    names = {table: _t(spark, data_dir, table).select(both) for table in ("timecards", "shifts", "bonus_awards", "pay_rates")}
+    names["facility_bonuses"] = _t(spark, data_dir, "facility_bonuses").select(F.col("name").alias("stored_name"))
+    names["case_log"] = _t(spark, data_dir, "case_log").select(F.explode(F.array("provider", "provider_2")).alias("stored_name"))
+    out = fresh_path(spark, "staff_name_crosswalk")
+    crosswalk.staff_name_crosswalk(names).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+STAFF_NAME_CROSSWALK_SQL = r"""
+WITH names AS (
+  SELECT 'timecards' AS source, staff_first_name || ' ' || staff_last_name AS stored_name FROM timecards
+  UNION ALL SELECT 'shifts', staff_first_name || ' ' || staff_last_name FROM shifts
+  UNION ALL SELECT 'bonus_awards', staff_first_name || ' ' || staff_last_name FROM bonus_awards
+  UNION ALL SELECT 'pay_rates', staff_first_name || ' ' || staff_last_name FROM pay_rates
+  UNION ALL SELECT 'facility_bonuses', name FROM facility_bonuses
+  UNION ALL SELECT 'case_log', provider FROM case_log
+  UNION ALL SELECT 'case_log', provider_2 FROM case_log),
+spellings AS (
+  SELECT source, stored_name, count(*) AS uses, string_split_regex(trim(lower(stored_name), E' \t\n\r'), '\s+') AS words
+  FROM names WHERE length(trim(stored_name, E' \t\n\r')) > 0 GROUP BY source, stored_name),
+keyed AS (
+  SELECT *, array_to_string(list_filter(words, lambda w, i: i = 1 OR i = len(words) OR NOT regexp_full_match(w, '\p{L}\.?')), ' ')
+           AS person_key
+  FROM spellings)
+SELECT source, stored_name, person_key, uses,
+       CASE WHEN bool_or(source = 'timecards') OVER (PARTITION BY stored_name) THEN 'exact'
+            WHEN bool_or(source = 'timecards') OVER (PARTITION BY person_key) THEN 'variant' ELSE 'none' END AS timecard_match
+FROM keyed
+"""
+
+ORACLE_SQL["staff_name_crosswalk"] = STAFF_NAME_CROSSWALK_SQL

@@ -1,7 +1,7 @@
 """Spreadsheet workbooks (``.xlsx``) read in parallel on the executors.
 
 A workbook is a zip of XML parts.  ``binaryFile`` lists the folder and hands
-each file's bytes to one task; :func:`read_first_sheet` parses the first sheet
+each file's bytes to one task; :func:`sheet_rows` parses the first sheet
 there with the standard library, so no workbook is ever read on the driver.
 """
 
@@ -11,6 +11,7 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -25,6 +26,9 @@ _NS = {
     "rel": "http://schemas.openxmlformats.org/package/2006/relationships",
 }
 _REF = re.compile(r"([A-Z]+)([0-9]+)")
+# characters that XML cannot hold are written as _x and four hexadecimal digits and _
+_ESCAPED = re.compile("_x([0-9A-Fa-f]{4})_")
+_CHUNK = 10_000
 
 
 def _col_index(letters: str) -> int:
@@ -46,33 +50,39 @@ def _first_sheet_part(z: zipfile.ZipFile) -> str:
     raise ValueError("first sheet not found")
 
 
-def read_first_sheet(content: bytes) -> list[list[str | None]]:
-    """Rows of the first sheet as text; empty cells are ``None``."""
+def sheet_rows(content: bytes, keep_empty: bool = False) -> Iterator[list[str | None]]:
+    """Rows of the first sheet as text, read one by one; cells without text are ``None``.
+
+    With ``keep_empty``, a cell that holds a text of no characters stays a text.
+    """
+    def text_of(node: ET.Element) -> str:
+        text = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t"))
+        return _ESCAPED.sub(lambda found: chr(int(found[1], 16)), text)
+
     with zipfile.ZipFile(io.BytesIO(content)) as z:
         shared: list[str] = []
         if "xl/sharedStrings.xml" in z.namelist():
-            sst = ET.fromstring(z.read("xl/sharedStrings.xml"))
-            for si in sst.findall("m:si", _NS):
-                shared.append("".join(t.text or "" for t in si.iter(f"{{{_NS['m']}}}t")))
-        sheet = ET.fromstring(z.read(_first_sheet_part(z)))
-    rows: list[list[str | None]] = []
-    for row in sheet.iter(f"{{{_NS['m']}}}row"):
-        cells: dict[int, str | None] = {}
-        for c in row.findall("m:c", _NS):
-            idx = _col_index(_REF.match(c.get("r")).group(1))
-            kind = c.get("t")
-            if kind == "inlineStr":
-                node = c.find("m:is", _NS)
-                val = "".join(t.text or "" for t in node.iter(f"{{{_NS['m']}}}t")) if node is not None else None
-            else:
-                v = c.find("m:v", _NS)
-                val = None if v is None else v.text
-                if kind == "s" and val is not None:
-                    val = shared[int(val)]
-            cells[idx] = val if val != "" else None
-        width = max(cells) + 1 if cells else 0
-        rows.append([cells.get(i) for i in range(width)])
-    return rows
+            shared = [text_of(si) for si in ET.fromstring(z.read("xl/sharedStrings.xml")).findall("m:si", _NS)]
+        with z.open(_first_sheet_part(z)) as sheet:
+            parent = None
+            for event, node in ET.iterparse(sheet, events=("start", "end")):
+                if event == "start" and node.tag == f"{{{_NS['m']}}}sheetData":
+                    parent = node
+                if event == "start" or node.tag != f"{{{_NS['m']}}}row":
+                    continue
+                cells: dict[int, str | None] = {}
+                for c in node.findall("m:c", _NS):
+                    kind = c.get("t")
+                    inline, v = c.find("m:is", _NS), c.find("m:v", _NS)
+                    if kind == "inlineStr":
+                        val = None if inline is None else text_of(inline)
+                    else:
+                        val = None if v is None else v.text
+                        if kind == "s" and val is not None:
+                            val = shared[int(val)]
+                    cells[_col_index(_REF.match(c.get("r")).group(1))] = val if val or keep_empty else None
+                parent.remove(node)  # a full sheet has a million rows
+                yield [cells.get(i) for i in range(max(cells) + 1 if cells else 0)]
 
 
 def clean_header(text: str | None, aliases: dict[str, str] | None = None) -> str:
@@ -83,12 +93,12 @@ def clean_header(text: str | None, aliases: dict[str, str] | None = None) -> str
 
 
 def read_workbooks(spark: SparkSession, folder: str, columns: list[str], aliases: dict[str, str] | None = None,
-                   glob: str = "*.xlsx") -> DataFrame:
+                   glob: str = "*.xlsx", keep_empty: bool = False) -> DataFrame:
     """Every workbook's first sheet (header row, then data rows) as one table.
 
     ``columns`` are the cleaned names to return, all as strings; headers are
     cleaned with :func:`clean_header` and matched by name, so column order in
-    a workbook does not matter.
+    a workbook does not matter.  ``keep_empty`` is that of :func:`sheet_rows`.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in [*columns, "source_file"]])
     wanted = list(columns)
@@ -96,14 +106,11 @@ def read_workbooks(spark: SparkSession, folder: str, columns: list[str], aliases
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for path, content in zip(pdf["path"], pdf["content"]):
-                rows = read_first_sheet(bytes(content))
-                if not rows:
-                    continue
-                header = [clean_header(h, aliases) for h in rows[0]]
-                pos = {h: i for i, h in enumerate(header)}
-                out = {c: [r[pos[c]] if c in pos and pos[c] < len(r) else None for r in rows[1:]] for c in wanted}
-                out["source_file"] = [path] * (len(rows) - 1)
-                yield pd.DataFrame(out, columns=[*wanted, "source_file"])
+                rows = sheet_rows(bytes(content), keep_empty)
+                pos = {clean_header(h, aliases): i for i, h in enumerate(next(rows, []))}
+                while part := list(islice(rows, _CHUNK)):
+                    out = {c: [r[pos[c]] if c in pos and pos[c] < len(r) else None for r in part] for c in wanted}
+                    yield pd.DataFrame(out | {"source_file": path}, columns=[*wanted, "source_file"])
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", glob).load(folder).select("path", "content")
     return files.mapInPandas(parse, schema)

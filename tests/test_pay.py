@@ -8,6 +8,7 @@ import random
 import pytest
 
 from carebook.operators.coverage import facility_hourly_coverage
+from carebook.operators.crosswalk import staff_name_crosswalk
 from carebook.operators.joins import latest_before
 from carebook.operators.pay import payroll_register, retro_pay_adjustments
 from carebook.plans.pay import write_payroll
@@ -87,3 +88,18 @@ def test_hourly_coverage_over_midnight_and_double_shifts(spark):
     got = facility_hourly_coverage(spark.createDataFrame(shifts, SCHEMAS["shifts"]), spark.createDataFrame(cases, SCHEMAS["case_log"]))
     assert sorted((r.hour_start.day, r.hour_start.hour, *r[2:]) for r in got.collect()) == [
         (3, 21, 0, 1, 1), (3, 22, 1, 0, 0), (3, 23, 2, 2, 1), (4, 0, 1, 1, 0)]
+
+
+def test_spellings_of_a_person_share_a_key(spark):
+    def names(*values):
+        return spark.createDataFrame([(v,) for v in values], "stored_name string")
+
+    rows = staff_name_crosswalk({
+        "timecards": names("Ana Díaz", "Ana Díaz", "J Roe", None, "  "),
+        "case_log": names("Ana Díaz", " ANA  M.  Díaz ", "ana p q díaz", "Ana Diaz", "Ana Mo Díaz", "J. Roe", "roe", "J  K Roe")})
+    assert sorted((r.source, r.stored_name, r.person_key, r.uses, r.timecard_match) for r in rows.collect()) == sorted([
+        ("timecards", "Ana Díaz", "ana díaz", 2, "exact"), ("timecards", "J Roe", "j roe", 1, "exact"),
+        ("case_log", "Ana Díaz", "ana díaz", 1, "exact"), ("case_log", " ANA  M.  Díaz ", "ana díaz", 1, "variant"),
+        ("case_log", "ana p q díaz", "ana díaz", 1, "variant"), ("case_log", "Ana Diaz", "ana diaz", 1, "none"),
+        ("case_log", "Ana Mo Díaz", "ana mo díaz", 1, "none"), ("case_log", "J. Roe", "j. roe", 1, "none"),
+        ("case_log", "roe", "roe", 1, "none"), ("case_log", "J  K Roe", "j roe", 1, "variant")])
