@@ -102,70 +102,48 @@ def dense_codes(df: DataFrame, group: str, value: str) -> DataFrame:
     return ranked.select(group, value, F.col("_rank0").alias("code"))
 
 
+def running_counts(df: DataFrame, order: Sequence[str], count: str) -> DataFrame:
+    """Add ``_before``: the sum of ``count`` over all rows that come earlier in the total ``order``.
+
+    Like :func:`ordered_index`, for rows that stand for ``count`` equal ones each.
+    """
+    spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
+    n = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
+    sums = ranged.groupBy("_pid").agg(F.sum(count).alias("_n"))
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    within = Window.partitionBy("_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    placed = ranged.withColumn("_in", F.coalesce(F.sum(count).over(within), F.lit(0)))
+    # one row for each partition
+    return placed.join(F.broadcast(offsets), "_pid").withColumn("_before", F.col("_off") + F.col("_in")).drop("_pid", "_off", "_in")
+
+
 def exact_quantiles(
     df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str]
 ) -> DataFrame:
     """Exact quantiles per group with linear interpolation at ``p * (n - 1)``.
 
     Returns one row per group with ``n`` (non-null values) and one column per
-    probability, named by ``names``.  Values are fetched by an equi-join on
-    unique global positions, so no group is ever gathered into one task.
+    probability, named by ``names``.  Equal values are counted before anything is
+    shuffled or ordered, so a value that most rows hold is one row; each quantile is then
+    the value whose counts cover its position.
     """
-    vals = df.select(*groups, F.col(value).alias("_v")).filter(F.col("_v").isNotNull())
-    idx = ordered_index(vals, [*groups, "_v"])
-    stats = idx.groupBy(*groups).agg(F.min(POS).alias("_start"), F.count(F.lit(1)).alias("_n"))
-    wanted_cols = []
-    for k, p in enumerate(probs):
-        at = F.lit(float(p)) * (F.col("_n") - 1)
-        for side, fn in (("lo", F.floor), ("hi", F.ceil)):
-            wanted_cols.append(
-                F.struct(F.lit(k).alias("k"), F.lit(side).alias("side"),
-                         (F.col("_start") + fn(at).cast("long")).alias(POS))
-            )
-    wanted = stats.select(*groups, "_start", "_n", F.explode(F.array(*wanted_cols)).alias("w")).select(
-        *groups, "_start", "_n", "w.k", "w.side", F.col(f"w.{POS}").alias(POS)
-    )
-    picked = wanted.join(idx.select(POS, "_v"), POS)
-    aggs = []
-    for k, (p, name) in enumerate(zip(probs, names)):
-        lo = F.max(F.when((F.col("k") == k) & (F.col("side") == "lo"), F.col("_v")))
-        hi = F.max(F.when((F.col("k") == k) & (F.col("side") == "hi"), F.col("_v")))
-        aggs.append((lo, hi, p, name))
-    out = picked.groupBy(*groups).agg(
-        F.first("_n").alias("n"),
-        *[lo.alias(f"_lo{k}") for k, (lo, _, _, _) in enumerate(aggs)],
-        *[hi.alias(f"_hi{k}") for k, (_, hi, _, _) in enumerate(aggs)],
-    )
-    cols = [F.col(g) for g in groups] + [F.col("n")]
-    for k, (_, _, p, name) in enumerate(aggs):
-        at = F.lit(float(p)) * (F.col("n") - 1)
-        frac = at - F.floor(at)
-        lo, hi = F.col(f"_lo{k}"), F.col(f"_hi{k}")
-        cols.append((lo + (hi - lo) * frac).alias(name))
-    return out.select(*cols)
-
-
-def neighbors(df: DataFrame, groups: Sequence[str], order: Sequence[str | Column], prev_cols: Sequence[str] = (),
-              next_cols: Sequence[str] = ()) -> DataFrame:
-    """``lag``/``lead`` within groups without a window.
-
-    Adds ``prev_<c>`` for ``prev_cols`` and ``next_<c>`` for ``next_cols`` (null at
-    a group's first or last row).  Rows are numbered in the global order, then
-    each row meets its neighbours through equi-joins on the unique position,
-    so a group holding most rows is still spread over many tasks.
-    """
-    idx = ordered_index(df, [*groups, *order])
-    out = idx.alias("m")
-    cond_prev = F.col("m." + POS) == F.col("p._next_pos")
-    cond_next = F.col("m." + POS) == F.col("n._prev_pos")
-    for g in groups:
-        cond_prev = cond_prev & F.col(f"m.{g}").eqNullSafe(F.col(f"p.{g}"))
-        cond_next = cond_next & F.col(f"m.{g}").eqNullSafe(F.col(f"n.{g}"))
-    prev = idx.select((F.col(POS) + 1).alias("_next_pos"), *groups, *[F.col(c).alias(f"prev_{c}") for c in prev_cols])
-    nxt = idx.select((F.col(POS) - 1).alias("_prev_pos"), *groups, *[F.col(c).alias(f"next_{c}") for c in next_cols])
-    j = out.join(prev.alias("p"), cond_prev, "left").join(nxt.alias("n"), cond_next, "left")
-    return j.select(
-        *[F.col(f"m.{c}") for c in df.columns],
-        *[F.col(f"p.prev_{c}") for c in prev_cols],
-        *[F.col(f"n.next_{c}") for c in next_cols],
-    )
+    counts = df.select(*groups, F.col(value).alias("_v")).where(F.col("_v").isNotNull()).groupBy(*groups, "_v").agg(
+        F.count("*").alias("_c"))
+    placed = running_counts(counts, [*groups, "_v"], "_c")
+    totals = placed.groupBy(*groups).agg(F.min("_before").alias("_start"), F.sum("_c").alias("n"))
+    v, t = placed.alias("v"), totals.alias("t")
+    first = F.col("_before") - F.col("_start")
+
+    def at(position: Column) -> Column:
+        return F.max(F.when((first <= position) & (position < first + F.col("_c")), F.col("_v")))
+
+    where = [F.lit(float(p)) * (F.col("n") - 1) for p in probs]
+    found = v.join(t, _null_safe_on(v, t, groups) if groups else None).select(
+        *[F.col(f"v.{g}") for g in groups], "_v", "_c", "_before", "_start", "n").groupBy(*groups, "n").agg(
+        *[at(f(x)).alias(f"_{side}{k}") for k, x in enumerate(where) for side, f in (("lo", F.floor), ("hi", F.ceil))])
+    return found.select(*groups, "n", *[
+        (F.col(f"_lo{k}") + (F.col(f"_hi{k}") - F.col(f"_lo{k}")) * (x - F.floor(x))).alias(name)
+        for k, (x, name) in enumerate(zip(where, names))])

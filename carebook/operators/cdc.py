@@ -3,7 +3,7 @@
 Parquet tables cannot be updated in place, so every change is a job from
 DataFrames to a new DataFrame that the caller writes to a fresh location.
 The latest change of a key is chosen by ``max(struct(seq, event_id, ...))``,
-which aggregates map-side: no key's history is ever sorted in one task.
+which aggregates map-side; only jobs that need a claim's neighbouring events sort its history.
 """
 
 from __future__ import annotations
@@ -11,11 +11,10 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from carebook.functions.dates import days_between_ts, ntz_lit
-from carebook.functions.ordering import group_positions, neighbors
 
 # Columns a change event carries for a claim, in output order.
 TRACKED = (
@@ -25,6 +24,11 @@ TRACKED = (
 DELETE, INSERT, UPDATE = "D", "I", "U"
 
 
+def _in_sequence() -> WindowSpec:
+    """A claim's events in version order; a claim has few, so each history is sorted in one task."""
+    return Window.partitionBy("claim_id").orderBy("seq", "event_id")
+
+
 class DuplicateKeyError(ValueError):
     """A merge source holds more than one row for a key."""
 
@@ -145,26 +149,18 @@ def claim_status_history(events: DataFrame) -> DataFrame:
     A version starts at the first event and at every later non-delete event
     whose status differs (null-safe, case-sensitive) from the version's, or
     that follows a delete.  A version ends at the next version's start or at
-    the first delete after it.  Neighbouring events come from global
-    positions rather than per-claim windows, so one claim with a very long
-    history is still processed by many tasks.
+    the first delete after it.  One shuffle on the claim serves all steps.
     """
     e = distinct_events(events).select("claim_id", "seq", "event_id", "op", "status", "changed_at")
-    nb = neighbors(e, ["claim_id"], ["seq", "event_id"], prev_cols=["op", "status", "event_id"])
-    first = F.col("prev_event_id").isNull()
-    starts = first | (
-        (F.col("op") != DELETE)
-        & (F.coalesce(F.col("prev_op") == DELETE, F.lit(False)) | ~F.col("status").eqNullSafe(F.col("prev_status")))
-    )
-    flagged = nb.select("claim_id", "seq", "event_id", "op", "status", "changed_at", starts.alias("_start"))
-    boundaries = flagged.filter(F.col("_start") | (F.col("op") == DELETE))
-    ends = neighbors(boundaries, ["claim_id"], ["seq", "event_id"], next_cols=["changed_at"])
-    versions = ends.filter(F.col("_start") & (F.col("op") != DELETE))
-    numbered = group_positions(versions, ["claim_id"], ["seq", "event_id"])
-    return numbered.select(
-        "claim_id", (F.col("_rank0") + 1).cast("int").alias("version"), "status",
-        F.col("changed_at").alias("valid_from"), F.col("next_changed_at").alias("valid_to"),
-        F.col("next_changed_at").isNull().alias("is_current"),
+    first = F.row_number().over(_in_sequence()) == 1
+    after_delete = F.coalesce(F.lag("op").over(_in_sequence()) == DELETE, F.lit(False))
+    starts = first | ((F.col("op") != DELETE) & (after_delete | ~F.col("status").eqNullSafe(F.lag("status").over(_in_sequence()))))
+    boundaries = e.withColumn("_start", starts).filter(F.col("_start") | (F.col("op") == DELETE))
+    versions = boundaries.withColumn("valid_to", F.lead("changed_at").over(_in_sequence())).filter(
+        F.col("_start") & (F.col("op") != DELETE))
+    return versions.select(
+        "claim_id", F.row_number().over(_in_sequence()).alias("version"), "status", F.col("changed_at").alias("valid_from"),
+        "valid_to", F.col("valid_to").isNull().alias("is_current"),
     )
 
 
@@ -175,8 +171,7 @@ def history_retention(events: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame
     next event exists and changed at or before the cutoff.
     """
     e = distinct_events(events)
-    marked = neighbors(e, ["claim_id"], ["seq", "event_id"], next_cols=["changed_at"]).withColumnRenamed(
-        "next_changed_at", "superseded_at")
+    marked = e.withColumn("superseded_at", F.lead("changed_at").over(_in_sequence()))
     removable_flag = F.coalesce(F.col("superseded_at") <= ntz_lit(cutoff), F.lit(False))
     removable = marked.filter(removable_flag).select("event_id", "claim_id", "seq", "changed_at", "superseded_at")
     retained = marked.filter(~removable_flag).select(*events.columns)
@@ -185,8 +180,9 @@ def history_retention(events: DataFrame, cutoff: dt.datetime) -> tuple[DataFrame
 
 def sequence_gaps(events: DataFrame) -> DataFrame:
     """Missing version numbers between consecutive distinct seq values per claim."""
-    seqs = events.select("claim_id", "seq").filter(F.col("seq").isNotNull()).distinct()
-    nxt = neighbors(seqs, ["claim_id"], ["seq"], next_cols=["seq"])
+    # a repeated number is followed by itself, which is no gap
+    seqs = events.select("claim_id", "seq").filter(F.col("seq").isNotNull())
+    nxt = seqs.withColumn("next_seq", F.lead("seq").over(Window.partitionBy("claim_id").orderBy("seq")))
     gaps = nxt.filter(F.col("next_seq") - F.col("seq") > 1)
     return gaps.select(
         "claim_id", (F.col("seq") + 1).alias("gap_start"), (F.col("next_seq") - 1).alias("gap_end"),
@@ -197,7 +193,7 @@ def sequence_gaps(events: DataFrame) -> DataFrame:
 def event_intervals(events: DataFrame) -> DataFrame:
     """Previous event time, next status and days between, per claim."""
     e = distinct_events(events).select("event_id", "claim_id", "seq", "changed_at", "status")
-    nb = neighbors(e, ["claim_id"], ["seq", "event_id"], prev_cols=["changed_at"], next_cols=["status"])
+    nb = e.withColumns({"prev_changed_at": F.lag("changed_at").over(_in_sequence()), "next_status": F.lead("status").over(_in_sequence())})
     return nb.select(
         "event_id", "claim_id", "seq", "changed_at", "prev_changed_at", "next_status",
         days_between_ts(F.col("prev_changed_at"), F.col("changed_at")).alias("days_since_prev"),

@@ -157,11 +157,8 @@ def staff_pay_code_changes(timecards: DataFrame, watch_code: str = "Callback") -
     Current entry versions are summed per person, month and code first (map-side partial
     aggregation), so each person-month collects at most one element per distinct code:
     the lists and maps are bounded by the code vocabulary, not by how many entries a
-    person has.  The previous month comes from the range-partitioned neighbour join,
-    so a person with a very large share of the rows is still spread over many tasks.
+    person has.  The window over a person's months then sees one row a month.
     """
-    from carebook.functions.ordering import neighbors
-
     rows = timecard_current(timecards).select(
         *STAFF, month_key("pay_period_start").alias("month"), canonical_code().alias("code"), "hours_rounded",
     ).filter(F.col("staff_first_name").isNotNull() & F.col("staff_last_name").isNotNull() & F.col("month").isNotNull())
@@ -172,8 +169,9 @@ def staff_pay_code_changes(timecards: DataFrame, watch_code: str = "Callback") -
         F.array_sort(F.collect_list(F.when(coded, F.col("code")))).alias("codes"),
         F.map_from_entries(F.collect_list(F.when(coded, F.struct("code", "hours")))).alias("hours_by_code"),
     )
+    by_month = Window.partitionBy(*STAFF).orderBy("month")
     prev = F.coalesce(F.col("prev_codes"), F.array().cast("array<string>"))
-    return neighbors(months, list(STAFF), ["month"], prev_cols=["month", "codes"]).select(
+    return months.withColumns({"prev_month": F.lag("month").over(by_month), "prev_codes": F.lag("codes").over(by_month)}).select(
         *keys, "codes", F.col("prev_month"),
         F.array_except("codes", prev).alias("new_codes"),
         F.array_except(prev, "codes").alias("dropped_codes"),

@@ -52,6 +52,15 @@ def test_exact_quantiles_match_numpy(spark):
         assert row["p90"] == pytest.approx(np.quantile(vals, 0.9))
 
 
+def test_exact_quantiles_with_one_frequent_value(spark):
+    values = np.r_[np.full(9000, 4.0), np.random.default_rng(8).integers(0, 9, 1000)]
+    df = spark.createDataFrame([(None if i % 2 else "x", float(v)) for i, v in enumerate(values)], "g string, v double")
+    for groups, parts in ((["g"], {"x": values[::2], None: values[1::2]}), ([], {None: values})):
+        for row in exact_quantiles(df, groups, "v", [0.0, 0.03, 0.97, 1.0], list("abcd")).collect():
+            own = parts[row.g if groups else None]
+            assert row.n == len(own) and list(row)[-4:] == pytest.approx(np.quantile(own, [0.0, 0.03, 0.97, 1.0]).tolist())
+
+
 def test_contribution_is_unchanged_by_repartitioning(spark, sf001):
     t = read_table(spark, sf001, "timecards")
     a = sorted(map(tuple, wf.location_contribution(t).collect()))
@@ -186,23 +195,6 @@ def test_staff_keys_are_dense(spark, sf001):
     assert list(zip(keys.staff_last_name, keys.staff_first_name)) == sorted(zip(keys.staff_last_name, keys.staff_first_name))
 
 
-def test_neighbors_equal_lag_and_lead(spark):
-    from pyspark.sql import Window
-
-    from carebook.functions.ordering import neighbors
-
-    rng = np.random.default_rng(3)
-    n = 3000
-    groups = rng.choice(["hot", "a", "b", None], n, p=[0.7, 0.1, 0.1, 0.1])
-    rows = [(None if g is None else str(g), int(k), int(v)) for g, k, v in zip(groups, rng.permutation(n), rng.integers(0, 9, n))]
-    df = spark.createDataFrame(rows, "g string, k long, v long")
-    got = neighbors(df, ["g"], ["k"], prev_cols=["v"], next_cols=["v", "k"])
-    w = Window.partitionBy("g").orderBy("k")
-    want = df.select("g", "k", "v", F.lag("v").over(w).alias("prev_v"), F.lead("v").over(w).alias("next_v"),
-                     F.lead("k").over(w).alias("next_k"))
-    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
-
-
 def test_salted_join_equals_plain_join(spark, sf001):
     from carebook.operators.joins import salted_join
 
