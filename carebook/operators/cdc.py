@@ -48,15 +48,18 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return best.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols]).select(*events.columns)
 
 
+def winning_events(events: DataFrame) -> DataFrame:
+    """The greatest (seq, event id) of every claim with its values, as one struct; also for streams."""
+    return events.groupBy("claim_id").agg(F.max(F.struct("seq", "event_id", "op", "changed_at", *TRACKED)).alias("_w"))
+
+
 def latest_per_claim(events: DataFrame) -> DataFrame:
     """Winning event per claim: greatest seq, ties to the greatest event id.
 
     Columns: ``claim_id, seq, event_id, op, changed_at`` and the tracked ones.
     Repeats of one event id carry the same values, so they do not change the winner.
     """
-    win = F.max(F.struct("seq", "event_id", "op", "changed_at", *TRACKED)).alias("_w")
-    agg = events.groupBy("claim_id").agg(win)
-    return agg.select("claim_id", *[F.col(f"_w.{c}").alias(c) for c in ("seq", "event_id", "op", "changed_at", *TRACKED)])
+    return winning_events(events).select("claim_id", "_w.*")
 
 
 def cdc_apply(base: DataFrame, events: DataFrame) -> DataFrame:

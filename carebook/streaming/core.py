@@ -9,19 +9,16 @@ twice.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from carebook.functions.dates import instant_to_ntz, ntz_to_instant
 from carebook.session import read_if_present
 from carebook.operators import cdc
 from carebook.operators.remit import dead_letter_reasons, remit_parse, remit_schema_validation
-from carebook.shipping import ship_by_value
 
 DAY = "1 day"
 
@@ -142,51 +139,28 @@ def open_windows_from_state(spark: SparkSession, checkpoint: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- dedupe with bounded state
+# ---------------------------------------------------------------- events once
 
-def dedupe_first_received(events: DataFrame, retention: str = "30 days", buckets: int = 256) -> DataFrame:
-    """Each ``event_id`` once, as its earliest-received copy.
+def stream_first_copies(events: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> None:
+    """Write each ``event_id`` once, as its earliest-received copy, to ``out`` by batch and day of the event.
 
-    State is kept per hash bucket of event ids: the ids already emitted with
-    their event time.  Every call reduces one bucket's rows of a micro-batch
-    batch by batch with vectorised pandas (memory grows with distinct ids, not
-    with copies), and forgets ids once the watermark (``retention``
-    behind the newest ``changed_at``) passes their event time, so state stays
-    bounded by the retention.  An event-time timeout revisits idle buckets to
-    prune them.
+    Copies of an event carry the same ``changed_at``, so a batch is compared with what earlier batches wrote
+    for the days of its own events.  That takes no state beside the output, however long the stream runs.
+    A batch writes a folder of its own and looks at earlier ones only, so it can be replayed.
     """
-    cols = events.columns
-    schema = events.schema
-    ev = (events.withColumn("_t", ntz_to_instant("changed_at")).withWatermark("_t", retention)
-          .withColumn("_bucket", F.pmod(F.xxhash64("event_id"), F.lit(buckets))))
-
-    def first_copy(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        wm = state.getCurrentWatermarkMs()
-        seen: dict[int, int] = {}
-        if state.exists:
-            ids, times = state.get
-            seen = {i: t for i, t in zip(ids, times) if t >= wm}
-        best = None
-        for chunk in pdfs:  # Arrow batches of the group, reduced one at a time
-            if chunk.empty:
-                continue
-            both = chunk if best is None else pd.concat([best, chunk], ignore_index=True)
-            best = both.sort_values(["event_id", "received_at"], kind="stable").drop_duplicates("event_id", keep="first")
-        if best is not None:
-            fresh = best[~best["event_id"].isin(list(seen))]
-            if not fresh.empty:
-                event_ms = (pd.to_datetime(fresh["_t"]).astype("int64") // 10**6).tolist()
-                seen.update(zip(fresh["event_id"].tolist(), event_ms))
-                yield fresh[cols]
-        if seen:
-            state.update((list(seen.keys()), list(seen.values())))
-            state.setTimeoutTimestamp(max(min(seen.values()), wm + 1))
-        elif state.exists:
-            state.remove()
-
-    return ev.groupBy("_bucket").applyInPandasWithState(
-        first_copy, schema, "ids array<long>, times array<long>", "append", GroupStateTimeout.EventTimeTimeout
-    )
+    day = F.coalesce(F.to_date("changed_at"), F.lit("1970-01-01").cast("date"))
+    columns = T.StructType([*events.schema, T.StructField("batch", T.LongType()), T.StructField("day", T.DateType())])
+
+    def write(df: DataFrame, batch_id: int) -> None:
+        days = [r.day for r in df.select(day.alias("day")).distinct().collect()]
+        fresh = cdc.distinct_events(df).withColumn("day", day)
+        written = read_if_present(df.sparkSession, out, columns)
+        if written is not None and days:
+            seen = written.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select("event_id", "day")
+            fresh = fresh.join(seen, ["event_id", "day"], "left_anti")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
+
+    run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
 
 
 def stream_to_files(df: DataFrame, out: str, checkpoint: str, trigger: dict | None = None) -> None:
@@ -196,181 +170,29 @@ def stream_to_files(df: DataFrame, out: str, checkpoint: str, trigger: dict | No
     run(writer, trigger)
 
 
-# ---------------------------------------------------------------- per-batch merge into claim state
-
-STATE_COLUMNS = ["claim_id", *cdc.TRACKED, "last_seq", "last_event_id", "deleted"]
-
-
-def initial_state(base: DataFrame) -> DataFrame:
-    return base.select(
-        "claim_id", *cdc.TRACKED, F.lit(None).cast("long").alias("last_seq"),
-        F.lit(None).cast("long").alias("last_event_id"), F.lit(False).alias("deleted"),
-    )
-
-
-def merge_changes(state: DataFrame, batch: DataFrame) -> DataFrame:
-    """Apply a batch of change events to the claim state; a later (seq, event_id)
-    always wins, whatever order batches arrive in, and deletes leave tombstones
-    so that an older change arriving later cannot resurrect a claim."""
-    w = cdc.latest_per_claim(batch)
-    s, e = state.alias("s"), w.alias("e")
-    j = s.join(e, F.col("s.claim_id") == F.col("e.claim_id"), "full")
-    newer = F.col("e.claim_id").isNotNull() & (
-        F.col("s.claim_id").isNull() | F.col("s.last_seq").isNull()
-        | (F.struct(F.col("e.seq"), F.col("e.event_id")) > F.struct(F.col("s.last_seq"), F.col("s.last_event_id")))
-    )
-    return j.select(
-        F.coalesce(F.col("e.claim_id"), F.col("s.claim_id")).alias("claim_id"),
-        *[F.when(newer, F.col(f"e.{c}")).otherwise(F.col(f"s.{c}")).alias(c) for c in cdc.TRACKED],
-        F.when(newer, F.col("e.seq")).otherwise(F.col("s.last_seq")).alias("last_seq"),
-        F.when(newer, F.col("e.event_id")).otherwise(F.col("s.last_event_id")).alias("last_event_id"),
-        F.when(newer, F.col("e.op") == cdc.DELETE).otherwise(F.col("s.deleted")).alias("deleted"),
-    )
-
-
-# Hash buckets of claim_id in which the claim state is kept.
-STATE_BUCKETS = 64
-
-
-def state_bucket(buckets: int = STATE_BUCKETS, c: str = "claim_id") -> Column:
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
-
+# ---------------------------------------------------------------- latest change of each claim
 
-class VersionedState:
-    """Claim state kept in hash buckets of ``claim_id``, each bucket with its own chain
-    of versions (``v=<batch>/b=<bucket>`` folders), plus a commit log of the buckets
-    every batch wrote.
+def stream_latest_changes(events: DataFrame, checkpoint: str, trigger: dict | None = None,
+                          refresh: Callable[[], None] | None = None, every: float = 300) -> None:
+    """Keep the latest change of every claim in the state of a streaming aggregation.
 
-    A batch reads and rewrites only the buckets its claims fall in; the others stay
-    where they are, so the work per batch follows the batch, not the whole state.
-    Replaying a committed batch is a no-op; replaying an uncommitted one recomputes its
-    buckets from their previous committed versions, so results never depend on how
-    often a batch ran.
+    A later (seq, event_id) always wins, whatever order batches arrive in, and a delete is kept, so that an
+    older change arriving later cannot bring a claim back.  The state belongs to the checkpoint: a restart goes
+    on where the last batch ended, and a replayed batch starts from the state before it.  ``refresh`` is called
+    every ``every`` seconds while the stream runs, and once more at its end.
     """
+    query = cdc.winning_events(events).writeStream.outputMode("update").format("noop").option(
+        "checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
+    while not query.awaitTermination(every):
+        if refresh and query.lastProgress:
+            refresh()
+    if refresh:
+        refresh()
 
-    def __init__(self, spark: SparkSession, root: str, initial: DataFrame | None,
-                 buckets: int = STATE_BUCKETS) -> None:
-        self.spark, self.root, self.buckets = spark, root, buckets
-        if initial is not None:
-            rows = initial_state(initial).withColumn("b", state_bucket(buckets)).persist()
-            present = sorted(r[0] for r in rows.select("b").distinct().collect())
-            rows.write.mode("overwrite").partitionBy("b").parquet(f"{root}/v=-1")
-            rows.unpersist()
-            self._commit(-1, present)
-
-    def _commit(self, batch_id: int, buckets: list[int]) -> None:
-        rows = [(batch_id, k) for k in buckets] or [(batch_id, None)]
-        self.spark.createDataFrame(rows, "batch_id long, bucket int").write.mode("append").parquet(
-            f"{self.root}/_commits")
-
-    def _log(self) -> DataFrame | None:
-        return read_if_present(self.spark, f"{self.root}/_commits", "batch_id long, bucket int")
-
-    def committed(self) -> list[int]:
-        log = self._log()
-        return [] if log is None else sorted(r[0] for r in log.select("batch_id").distinct().collect())
-
-    def versions(self, before: int | None = None) -> dict[int, int]:
-        """Latest committed version of every bucket (only batches below ``before``)."""
-        log = self._log()
-        if log is None:
-            return {}
-        log = log.filter(F.col("bucket").isNotNull())
-        if before is not None:
-            log = log.filter(F.col("batch_id") < before)
-        return {r[0]: r[1] for r in log.groupBy("bucket").agg(F.max("batch_id")).collect()}
-
-    def written(self, batch_id: int) -> list[int]:
-        """Buckets the committed batch ``batch_id`` wrote."""
-        log = self._log()
-        if log is None:
-            return []
-        return sorted(r[0] for r in log.filter((F.col("batch_id") == batch_id) & F.col("bucket").isNotNull())
-                      .select("bucket").distinct().collect())
-
-    def _read(self, versions: dict[int, int], buckets: list[int] | None = None) -> DataFrame:
-        keys = sorted(versions) if buckets is None else [k for k in buckets if k in versions]
-        if not keys:
-            return self.spark.createDataFrame([], initial_state_schema())
-        paths = [f"{self.root}/v={versions[k]}/b={k}" for k in keys]
-        return self.spark.read.schema(initial_state_schema()).parquet(*paths)
-
-    def current(self) -> DataFrame:
-        return self._read(self.versions())
-
-    def apply(self, batch: DataFrame, batch_id: int) -> bool:
-        if batch_id in self.committed():
-            return False
-        batch = batch.persist()
-        touched = sorted(r[0] for r in batch.select(state_bucket(self.buckets)).distinct().collect())
-        state = self._read(self.versions(before=batch_id), touched)
-        merged = merge_changes(state, batch).withColumn("b", state_bucket(self.buckets))
-        merged.write.mode("overwrite").partitionBy("b").parquet(f"{self.root}/v={batch_id}")
-        batch.unpersist()
-        self._commit(batch_id, touched)
-        return True
-
-    def visible(self) -> DataFrame:
-        return self.current().filter(~F.col("deleted")).select(
-            "claim_id", *cdc.TRACKED, F.col("last_seq")
-        )
-
-
-def initial_state_schema() -> T.StructType:
-    return T.StructType([
-        T.StructField("claim_id", T.LongType()), T.StructField("status", T.StringType()),
-        T.StructField("total_payments_amount", T.DoubleType()), T.StructField("due_from_patient", T.DoubleType()),
-        T.StructField("due_from_insurance", T.DoubleType()), T.StructField("last_payment_date", T.DateType()),
-        T.StructField("date_paid_in_full", T.DateType()), T.StructField("last_seq", T.LongType()),
-        T.StructField("last_event_id", T.LongType()), T.StructField("deleted", T.BooleanType()),
-    ])
-
-
-def stream_upsert(events: DataFrame, state: VersionedState, checkpoint: str, trigger: dict | None = None,
-                  after_batch: Callable[[VersionedState, int], None] | None = None) -> None:
-    """Merge every micro-batch of change events into ``state`` (keyed by batch id)."""
-    def apply(df: DataFrame, batch_id: int) -> None:
-        state.apply(df, batch_id)
-        if after_batch is not None:
-            after_batch(state, batch_id)
-
-    run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(apply), trigger)
-
-
-def bucket_balances(state: VersionedState, batch_id: int, out: str) -> None:
-    """Write ``balance_by_status`` of each bucket the committed batch ``batch_id`` wrote to
-    ``out/v=<batch>/b=<bucket>``, so these partial results share the state's versions."""
-    buckets = state.written(batch_id)
-    if not buckets:
-        return
-    rows = state.spark.read.schema(initial_state_schema()).parquet(
-        *[f"{state.root}/v={batch_id}/b={k}" for k in buckets]
-    ).filter(~F.col("deleted")).withColumn("b", state_bucket(state.buckets))
-    parts = rows.groupBy("b", F.upper(F.trim("status")).alias("status")).agg(
-        F.count(F.lit(1)).alias("claims"),
-        F.coalesce(F.sum("due_from_patient"), F.lit(0.0)).alias("due_patient"),
-        F.coalesce(F.sum("due_from_insurance"), F.lit(0.0)).alias("due_insurance"),
-    )
-    # One zero row per bucket, so that every bucket written has a folder even when
-    # none of its claims is visible; totals drop groups without claims.
-    zeros = state.spark.createDataFrame([(k, None, 0, 0.0, 0.0) for k in buckets],
-                                        "b int, status string, claims long, due_patient double, due_insurance double")
-    parts.unionByName(zeros).write.mode("overwrite").partitionBy("b").parquet(f"{out}/v={batch_id}")
-
-
-BALANCE_PARTS = "status string, claims long, due_patient double, due_insurance double"
 
-
-def total_balances(state: VersionedState, out: str) -> DataFrame:
-    """``balance_by_status`` of the whole visible state, summed from the partial result of
-    every bucket's current version (at most one small partial per bucket is read)."""
-    paths = [f"{out}/v={v}/b={k}" for k, v in sorted(state.versions().items())]
-    parts = (state.spark.read.schema(BALANCE_PARTS).parquet(*paths) if paths
-             else state.spark.createDataFrame([], BALANCE_PARTS))
-    return parts.groupBy("status").agg(
-        F.sum("claims").alias("claims"), F.sum("due_patient").alias("due_patient"),
-        F.sum("due_insurance").alias("due_insurance"),
-    ).filter(F.col("claims") > 0)
+def latest_changes(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The latest change of every claim after the last completed batch, one row each."""
+    return spark.read.format("statestore").load(checkpoint).select("key.claim_id", "value.max.*")
 
 
 def balance_by_status(state: DataFrame) -> DataFrame:
@@ -413,6 +235,3 @@ def stream_dead_letter(messages: DataFrame, root: str, checkpoint: str, trigger:
         df.unpersist()
 
     run(messages.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
-
-
-ship_by_value(__name__)

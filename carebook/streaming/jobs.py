@@ -60,48 +60,45 @@ def claim_event_late_drop(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_stream_dedupe(spark: SparkSession, events: DataFrame, root: str) -> DataFrame:
-    core.stream_to_files(core.dedupe_first_received(events), f"{root}/out", f"{root}/checkpoint")
-    return spark.read.schema(SCHEMAS["claim_events"]).parquet(f"{root}/out")
+    core.stream_first_copies(events, f"{root}/out", f"{root}/checkpoint")
+    return spark.read.schema(SCHEMAS["claim_events"]).parquet(f"{root}/out").select(*SCHEMAS["claim_events"].fieldNames())
 
 
 def claim_event_stream_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Redelivered change events removed with 30 days of bounded state."""
+    """Redelivered change events removed; each batch is compared only with the days of its own events."""
     return event_stream_dedupe(spark, table_stream(spark, data_dir, "claim_events"), fresh_path(spark, "event_dedupe"))
 
 
 def claim_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change stream merged batch by batch into the claim state."""
     root = fresh_path(spark, "claim_stream_upsert")
+    core.stream_latest_changes(table_stream(spark, data_dir, "claim_events"), f"{root}/checkpoint")
     base = cdc.base_state(claims_typed(read_table(spark, data_dir, "claims")))
-    state = core.VersionedState(spark, f"{root}/state", base)
-    core.stream_upsert(table_stream(spark, data_dir, "claim_events"), state, f"{root}/checkpoint")
-    return state.visible()
+    return cdc.cdc_apply(base, core.latest_changes(spark, f"{root}/checkpoint"))
 
 
-def open_balance_live(spark: SparkSession, data_dir: str, lag: str | None = None) -> DataFrame:
-    """Claim counts and balances per current status, refreshed after every batch.
+def live_balances(spark: SparkSession, events: DataFrame, root: str, trigger: dict | None = None, every: float = 300) -> DataFrame:
+    """Keep the table ``root/balances`` fresh while the change stream runs, and return it at the end."""
+    def refresh() -> None:
+        current = core.latest_changes(spark, f"{root}/checkpoint").where(F.col("op") != cdc.DELETE)
+        core.balance_by_status(current).coalesce(1).write.mode("overwrite").parquet(f"{root}/balances")
+
+    core.stream_latest_changes(events, f"{root}/checkpoint", trigger, refresh, every)
+    return spark.read.parquet(f"{root}/balances")
 
-    Each batch re-aggregates only the state buckets it rewrote; the derived table is
-    the sum of one small partial per bucket.  With ``lag`` (such as ``'5 minutes'``) the stream keeps running on a
-    processing-time trigger; by default it processes what is available.
-    """
-    root = fresh_path(spark, "open_balance_live")
-    state = core.VersionedState(spark, f"{root}/state", None)
-    parts = f"{root}/bucket_balances"
 
-    def refresh(st: core.VersionedState, batch_id: int) -> None:
-        core.bucket_balances(st, batch_id, parts)
-        core.total_balances(st, parts).write.mode("overwrite").parquet(f"{root}/derived/batch={batch_id}")
+def open_balance_live(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claim counts and balances per current status, refreshed within five minutes while changes stream in."""
+    return live_balances(spark, table_stream(spark, data_dir, "claim_events"), fresh_path(spark, "open_balance_live"))
 
-    trigger = {"processingTime": lag} if lag else None
-    core.stream_upsert(table_stream(spark, data_dir, "claim_events"), state, f"{root}/checkpoint", trigger, refresh)
-    return core.total_balances(state, parts)
 
+def remit_landing_ingest(spark: SparkSession, landing: str, root: str, max_files: int | None = None) -> DataFrame:
+    """Parse remittances as their files arrive in ``landing``, each once, and move processed files to an archive.
 
-def remit_stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remittances parsed as they arrive into an exactly-once sink."""
-    root = fresh_path(spark, "remit_stream_ingest")
-    core.stream_remit_parse(table_stream(spark, data_dir, "remit_messages"), f"{root}/out", f"{root}/checkpoint")
+    Files are archived after the batch that follows theirs has begun; the last ones stay until then.
+    """
+    messages = core.stream_source(spark, landing, SCHEMAS["remit_messages"], max_files=max_files, archive_dir=f"{root}/archive")
+    core.stream_remit_parse(messages, f"{root}/out", f"{root}/checkpoint")
     return spark.read.schema(REMIT_PARSED).parquet(f"{root}/out")
 
 

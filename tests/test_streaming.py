@@ -91,14 +91,18 @@ def test_stream_upsert_order_and_replay(spark):
     resurrect = event(4, 11, 3, "U", T0, T0 + dt.timedelta(hours=2), "BILLED", 1.0)  # older than the delete
     insert = event(6, 12, 1, "I", T0, T0, "BILLED", 2.0)
     src = stage(spark, [[later, delete], [earlier], [resurrect, insert]], SCHEMAS["claim_events"], f"{tmp}/src")
-    state = core.VersionedState(spark, f"{tmp}/state", base)
-    core.stream_upsert(nested_source(spark, src), state, f"{tmp}/ckpt")
-    result = {r.claim_id: (r.status, r.total_payments_amount, r.last_seq) for r in state.visible().collect()}
+
+    def state():
+        current = cdc.cdc_apply(base, core.latest_changes(spark, f"{tmp}/ckpt"))
+        return {r.claim_id: (r.status, r.total_payments_amount, r.last_seq) for r in current.collect()}
+
+    core.stream_latest_changes(nested_source(spark, src), f"{tmp}/ckpt")
+    result = state()
     assert result == {10: ("PAID", 9.0, 3), 12: ("BILLED", 2.0, 1)}
-    # replaying a committed batch changes nothing
-    batch = spark.createDataFrame([earlier], SCHEMAS["claim_events"])
-    assert state.apply(batch, 1) is False
-    assert {r.claim_id for r in state.visible().collect()} == {10, 12}
+    # a restart goes on with new files only, and an event that comes again changes nothing
+    stage(spark, [[], [], [], [earlier, event(7, 12, 2, "U", T0, T0, "PAID", 8.0)]], SCHEMAS["claim_events"], src)
+    core.stream_latest_changes(nested_source(spark, src), f"{tmp}/ckpt")
+    assert state() == result | {12: ("PAID", 8.0, 2)}
     # the whole feed applied in one batch gives the batch result
     feed = spark.createDataFrame([later, delete, earlier, resurrect, insert], SCHEMAS["claim_events"])
     batch_result = {r.claim_id: (r.status, r.total_payments_amount, r.last_seq) for r in cdc.cdc_apply(base, feed).collect()}
@@ -119,12 +123,10 @@ def test_remit_ingest_restart_is_exact(spark, sf0001):
     tmp = tempfile.mkdtemp(prefix="remit-")
     src = f"{tmp}/src"
     msgs.repartition(4).write.parquet(src)
-    archive = f"{tmp}/archive"
-    source = spark.readStream.schema(SCHEMAS["remit_messages"]).option("maxFilesPerTrigger", 1).option(
-        "cleanSource", "archive").option("sourceArchiveDir", archive).parquet(src)
-    core.stream_remit_parse(source, f"{tmp}/out", f"{tmp}/ckpt")
-    core.stream_remit_parse(source, f"{tmp}/out", f"{tmp}/ckpt")
-    got = spark.read.schema(jobs.REMIT_PARSED).parquet(f"{tmp}/out")
+    jobs.remit_landing_ingest(spark, src, f"{tmp}/run", max_files=1)
+    got = jobs.remit_landing_ingest(spark, src, f"{tmp}/run", max_files=1)
+    archived = [f for _, _, names in os.walk(f"{tmp}/run/archive") for f in names if f.endswith(".parquet")]
+    assert len(archived) >= 3 and not set(archived) & set(os.listdir(src))
     assert got.count() == msgs.count() == got.select("msg_id").distinct().count()
 
 
@@ -145,24 +147,18 @@ def test_live_balances_equal_batch_totals(spark, sf0001):
         return sorted(((r.status, r.claims, round(r.due_patient, 6), round(r.due_insurance, 6)) for r in df.collect()),
                       key=repr)
 
-    expected = core.balance_by_status(cdc.cdc_apply(spark.createDataFrame([], core.initial_state_schema()).select(
-        "claim_id", *cdc.TRACKED), _events(spark, sf0001)))
+    expected = core.balance_by_status(cdc.latest_per_claim(_events(spark, sf0001)).where("op <> 'D'"))
     assert rows(jobs.open_balance_live(spark, sf0001)) == rows(expected)
 
 
-def test_bucket_partials_follow_deletes_across_batches(spark):
+def test_balances_follow_deletes_and_are_refreshed_while_running(spark):
     tmp = tempfile.mkdtemp(prefix="live-")
     batches = [[event(1, 20, 1, "I", T0, T0, "BILLED", 2.0), event(2, 21, 1, "I", T0, T0, "paid ", 3.0)],
-               [event(3, 20, 2, "D", T0, T0, None, None)],
-               [event(4, 21, 2, "D", T0, T0, None, None)]]
-    src = stage(spark, batches, SCHEMAS["claim_events"], f"{tmp}/src")
-    state = core.VersionedState(spark, f"{tmp}/state", None, buckets=4)
+               [event(3, 20, 2, "D", T0, T0, None, None)], [event(4, 21, 2, "D", T0, T0, None, None)]]
     seen = []
-
-    def after(st, batch_id):
-        core.bucket_balances(st, batch_id, f"{tmp}/parts")
-        seen.append(sorted((r.status, r.claims) for r in core.total_balances(st, f"{tmp}/parts").collect()))
-
-    core.stream_upsert(nested_source(spark, src), state, f"{tmp}/ckpt", after_batch=after)
+    for k in range(3):
+        src = stage(spark, [batches[k]], SCHEMAS["claim_events"], f"{tmp}/src/{k}")
+        live = jobs.live_balances(spark, nested_source(spark, f"{tmp}/src"), f"{tmp}/run", every=0.5)
+        seen.append(sorted((r.status, r.claims) for r in live.collect()))
+        assert os.path.isdir(src)
     assert seen == [[("BILLED", 1), ("PAID", 1)], [("PAID", 1)], []]
-    assert state.visible().count() == 0
