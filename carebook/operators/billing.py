@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carebook.functions.dates import month_key
 from carebook.functions.numbers import sum_or_zero
-from carebook.operators.cdc import DELETE, latest_per_claim
+from carebook.functions.ordering import exact_quantiles
+from carebook.operators.cdc import DELETE, latest_per_claim, winning_events
 from carebook.operators.claims import carrier_key
 from carebook.operators.remit import DENIAL_REASON_CODES, _num, earliest_copy, read_body, remit_parse
 
@@ -87,3 +88,58 @@ def denial_followup(typed: DataFrame, messages: DataFrame) -> DataFrame:
         "claim_id", "denied_lines", "denial_codes", "first_denied_at", F.coalesce("paid_later", F.lit(0.0)).alias("paid_later"),
         F.timestamp_diff("DAY", "first_denied_at", "recovered_at").cast("int").alias("recovery_days"), "open_balance",
         status.alias("status"))
+
+
+def payer_underpayments(typed: DataFrame) -> DataFrame:
+    """Settled claims that paid less than the insurance was expected to pay, per carrier and procedure."""
+    paid, expected = F.coalesce("total_payments_amount", F.lit(0.0)), F.col("insurance_expected")
+    rows = typed.where("date_paid_in_full is not null and insurance_expected is not null").select(
+        carrier_key().alias("carrier"), "cpt_code", paid.alias("paid"), expected.alias("expected"),
+        F.when(expected - paid > 0.005, expected - paid).alias("short"), F.when(expected != 0, paid / expected).alias("ratio"))
+    keys = ["carrier", "cpt_code"]
+    sums = rows.groupBy(*keys).agg(
+        F.count("*").alias("claims"), F.count("short").alias("underpaid_claims"), F.sum("expected").alias("expected"),
+        F.sum("paid").alias("paid"), sum_or_zero("short").alias("shortfall"))
+    typical = exact_quantiles(rows, keys, "ratio", [0.5], ["typical_ratio"]).toDF("_carrier", "_code", "_n", "typical_ratio")
+    same = F.col("carrier").eqNullSafe(F.col("_carrier")) & F.col("cpt_code").eqNullSafe(F.col("_code"))
+    return sums.join(typical, same, "left").drop("_carrier", "_code", "_n")
+
+
+def receivables_rollforward(typed: DataFrame, events: DataFrame) -> DataFrame:
+    """How each carrier's receivables went from one month's end to the next, from the claim change feed.
+
+    A claim's state at a month's end is its latest version until then.  Only months in which a claim changed
+    give a row each; opening and closing balances are running sums of these changes, so quiet months and
+    months with many open claims cost nothing.
+    """
+    month = F.trunc(F.col("changed_at").cast("date"), "month")
+    monthly = winning_events(events.withColumn("month", month), ["claim_id", "month"])
+    by_month = Window.partitionBy("claim_id").orderBy("month")
+    latest = monthly.withColumn("_w", F.max("_w").over(by_month.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    balance = F.when(F.col("_w.date_paid_in_full").isNotNull(), 0.0).otherwise(
+        F.coalesce("_w.due_from_patient", F.lit(0.0)) + F.coalesce("_w.due_from_insurance", F.lit(0.0)))
+    states = latest.select("claim_id", "month", F.struct((F.col("_w.op") != DELETE).alias("exists"), balance.alias("balance")).alias("now"))
+    states = states.withColumn("before", F.lag("now").over(by_month))
+    had, has = F.coalesce("before.exists", F.lit(False)), F.col("now.exists")
+    change = F.col("now.balance") - F.col("before.balance")
+    carriers = typed.select("claim_id", carrier_key().alias("carrier"))
+    moves = states.join(carriers, "claim_id", "left").groupBy("carrier", "month").agg(
+        sum_or_zero(F.when(has & ~had, F.col("now.balance"))).alias("new_balance"),
+        sum_or_zero(F.when(has & had & (change > 0), change)).alias("increases"),
+        sum_or_zero(F.when(has & had & (change < 0), -change)).alias("decreases"),
+        sum_or_zero(F.when(~has & had, F.col("before.balance"))).alias("removed_balance"),
+        F.sum(has.cast("long") - had.cast("long")).alias("_claims"))
+
+    # every carrier gets every month of the feed
+    ends = events.agg(F.min(month), F.max(month)).first()
+    every = F.explode(F.sequence(F.lit(ends[0]), F.lit(ends[1]), F.expr("interval 1 month")).cast("array<date>"))
+    grid = moves.select("carrier").distinct().select("carrier", every.alias("month"))
+    g, m = grid.alias("g"), moves.alias("m")
+    filled = g.join(m, F.col("g.carrier").eqNullSafe(F.col("m.carrier")) & (F.col("g.month") == F.col("m.month")), "left").select(
+        "g.*", *[F.coalesce(f"m.{c}", F.lit(0.0)).alias(c) for c in ("new_balance", "increases", "decreases", "removed_balance")],
+        F.coalesce("_claims", F.lit(0)).alias("_claims"))
+    running = Window.partitionBy("carrier").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    net = F.col("new_balance") + F.col("increases") - F.col("decreases") - F.col("removed_balance")
+    return filled.withColumn("closing_balance", F.sum(net).over(running)).select(
+        "carrier", month_key("month").alias("month"), (F.col("closing_balance") - net).alias("opening_balance"), "new_balance",
+        "increases", "decreases", "removed_balance", "closing_balance", F.sum("_claims").over(running).alias("closing_claims"))

@@ -48,9 +48,9 @@ def distinct_events(events: DataFrame) -> DataFrame:
     return best.select("event_id", *[F.col(f"_e.{c}").alias(c) for c in cols]).select(*events.columns)
 
 
-def winning_events(events: DataFrame) -> DataFrame:
+def winning_events(events: DataFrame, keys: Sequence[str] = ("claim_id",)) -> DataFrame:
     """The greatest (seq, event id) of every claim with its values, as one struct; also for streams."""
-    return events.groupBy("claim_id").agg(F.max(F.struct("seq", "event_id", "op", "changed_at", *TRACKED)).alias("_w"))
+    return events.groupBy(*keys).agg(F.max(F.struct("seq", "event_id", "op", "changed_at", *TRACKED)).alias("_w"))
 
 
 def latest_per_claim(events: DataFrame) -> DataFrame:

@@ -66,3 +66,29 @@ def facility_hourly_coverage(shifts: DataFrame, cases: DataFrame) -> DataFrame:
     ).where("spans > 0").select(
         "location_id", F.timestamp_add("HOUR", F.col("hour"), midnight).alias("hour_start"),
         "max_staff", "max_cases", "shortfall")
+
+
+def duty_rest_audit(shifts: DataFrame, max_duty_hours: float = 24, min_rest_hours: float = 8) -> DataFrame:
+    """Each person's unbroken duty periods over all locations, with those too long or begun with too little rest.
+
+    Shifts that overlap or touch belong to one period.  One shuffle on the person serves all steps.
+    """
+    spans = shift_spans(shifts).where("full_name is not null and shift_start < shift_end")
+    person = Window.partitionBy("full_name").orderBy("shift_start", "shift_end", "shift_id")
+    earlier = person.rowsBetween(Window.unboundedPreceding, -1)
+    begins = F.coalesce(F.col("shift_start") > F.max("shift_end").over(earlier), F.lit(True)).cast("int")
+    numbered = spans.withColumn("_begins", begins).withColumn(
+        "_period", F.sum("_begins").over(person.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    periods = numbered.groupBy("full_name", "_period").agg(
+        F.min("shift_start").alias("duty_start"), F.max("shift_end").alias("duty_end"), F.count("*").alias("shifts"),
+        F.array_sort(F.collect_set("location_id")).alias("locations"))
+
+    def hours(start: Column, end: Column) -> Column:
+        return F.timestamp_diff("MICROSECOND", start, end) / 3.6e9
+
+    before = F.lag("duty_end").over(Window.partitionBy("full_name").orderBy("_period"))
+    return periods.withColumns({
+        "duty_hours": hours(F.col("duty_start"), F.col("duty_end")), "rest_hours": hours(before, F.col("duty_start")),
+    }).select("full_name", "duty_start", "duty_end", "shifts", "locations", "duty_hours", "rest_hours",
+              (F.col("duty_hours") > max_duty_hours).alias("too_long"),
+              F.coalesce(F.col("rest_hours") < min_rest_hours, F.lit(False)).alias("short_rest"))

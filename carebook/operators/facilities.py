@@ -29,7 +29,7 @@ def facility_hierarchy(facilities: DataFrame) -> DataFrame:
     )
     ensure_checkpoint_dir(facilities.sparkSession)
     while True:
-        j = state.join(F.broadcast(parents), state["_next"] == parents["_pid"], "left")
+        j = state.join(parents, state["_next"] == parents["_pid"], "left")
         active = ~F.col("done")
         at_root = F.col("_next").isNull()
         missing = F.col("_next").isNotNull() & F.col("_pid").isNull()

@@ -8,6 +8,7 @@ Three basic features share a name with an extended one but differ in formula
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,9 +17,10 @@ from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carebook.functions.dates import add_fractional_days, whole_days
-from carebook.functions.numbers import safe_div
+from carebook.functions.dates import add_fractional_days, month_key, whole_days
+from carebook.functions.numbers import safe_div, sum_or_zero
 from carebook.functions.ordering import dense_codes, exact_quantiles
+from carebook.operators.claims import carrier_key
 
 LABEL = "days_to_paid_in_full"
 # Categorical columns label-encoded for the extended feature set.
@@ -33,6 +35,8 @@ EXTENDED_FEATURES = (
     "units", "charge_per_unit", "insurance_expected_ratio", "primary_allowed_ratio", "log_charge",
     "log_units", *[f"{c}_enc" for c in ENCODED_COLUMNS],
 )
+#: Facts that are known while a claim is open: the gap to the last payment needs the paid date.
+OPEN_FEATURES = tuple(c for c in EXTENDED_FEATURES if c != "last_payment_gap")
 BASIC_FEATURES = (
     "filed_delay", "batch_delay", "last_payment_gap", "partial_payment_ratio", "balance_remaining",
     "payment_count", "has_secondary",
@@ -218,3 +222,30 @@ def score_open_claims(forecast: Forecast, typed: DataFrame, features: DataFrame,
         "claim_id", "account_no", "date_of_service", F.col("prediction").alias("predicted_days"),
         add_fractional_days("date_of_service", "prediction").alias("predicted_paid_date"),
     )
+
+
+def score_all_claims(forecast: Forecast, typed: DataFrame, features: DataFrame, feature_cols: tuple[str, ...]) -> DataFrame:
+    """Predictions for the rows the model was fitted and tested on, beside their outcome, and for open claims.
+
+    ``split`` is ``train``, ``test`` or ``open``.  Null features of open claims get the training medians.
+    """
+    is_open = typed.where("date_paid_in_full is null").select("claim_id", F.lit("open").alias("_open"))
+    usable = F.lit(True)
+    for c in (LABEL, *feature_cols):
+        usable = usable & F.col(c).isNotNull()
+    rows = features.join(is_open, "claim_id", "left").withColumn(
+        "split", F.coalesce("_open", F.when(usable, split_column()))).where("split is not null")
+    scored = forecast.model.transform(_fill_and_scale(rows, feature_cols, forecast.medians, forecast.scaling))
+    return scored.select(
+        "claim_id", "split", "date_of_service", F.when(F.col("split") != "open", F.col(LABEL)).alias("actual_days"),
+        F.col("prediction").alias("predicted_days"), add_fractional_days("date_of_service", "prediction").alias("predicted_paid_date"))
+
+
+def cash_receipts(predicted: DataFrame, typed: DataFrame, as_of: dt.date) -> DataFrame:
+    """Open claims and balances by carrier and predicted month of payment, and what was due before ``as_of``."""
+    balance = F.coalesce("due_from_patient", F.lit(0.0)) + F.coalesce("due_from_insurance", F.lit(0.0))
+    rows = predicted.where("split = 'open'").select("claim_id", "predicted_paid_date").join(
+        typed.select("claim_id", carrier_key().alias("carrier"), balance.alias("balance")), "claim_id")
+    return rows.groupBy("carrier", month_key("predicted_paid_date").alias("expected_month")).agg(
+        F.count("*").alias("claims"), F.sum("balance").alias("balance"),
+        sum_or_zero(F.when(F.col("predicted_paid_date") < F.lit(as_of), F.col("balance"))).alias("overdue_balance"))

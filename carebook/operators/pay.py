@@ -136,3 +136,20 @@ def payroll_register(timecards: DataFrame, rates: DataFrame) -> DataFrame:
         sum_or_zero(premium).alias("overtime_premium"), F.sum(F.col("hours") - F.col("priced")).alias("unpriced_hours"),
     ).select("full_name", "pay_period_start", "hours", "overtime_hours", "wages", "overtime_premium",
              (F.col("wages") + F.col("overtime_premium")).alias("gross_pay"), "unpriced_hours")
+
+
+def facility_margin(typed: DataFrame, labor: DataFrame, hierarchy: DataFrame) -> DataFrame:
+    """Collections against labour cost per month for each unit, and for the campus and region above it."""
+    revenue = typed.where("date_of_service is not null").groupBy(
+        F.col("location_of_service_name").alias("id"), month_key("date_of_service").alias("month")).agg(
+        F.count("*").alias("claims"), F.sum("charge").alias("charge"), F.sum("total_payments_amount").alias("collected"))
+    cost = labor.select(F.col("location_id").alias("id"), "month", F.col("total_cost").alias("labor_cost"), "unpriced_hours")
+    above = hierarchy.select(F.col("location_id").alias("id"), F.array_distinct("path").alias("path"))
+    counted = revenue.unionByName(cost, allowMissingColumns=True).join(above, "id", "left").withColumn(
+        "location_id", F.explode(F.coalesce("path", F.array("id"))))
+    sums = counted.groupBy("location_id", "month").agg(
+        F.coalesce(F.sum("claims"), F.lit(0)).alias("claims"),
+        *[sum_or_zero(c).alias(c) for c in ("charge", "collected", "labor_cost", "unpriced_hours")])
+    return sums.join(hierarchy.select("location_id", "level"), "location_id", "left").select(
+        "location_id", "month", "level", "claims", "charge", "collected", "labor_cost", "unpriced_hours",
+        (F.col("collected") - F.col("labor_cost")).alias("margin"))

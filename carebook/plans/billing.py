@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from carebook.operators import billing
 from carebook.operators.export_check import check_export, unconvertible_rows
-from carebook.plans.changes import CLAIM_CDC_APPLY_SQL
+from carebook.plans.changes import CLAIM_CDC_APPLY_SQL, WINNER_ORDER
 from carebook.plans.claims import TYPED
 from carebook.plans.remits import REMIT_FLATTEN_SQL, REMIT_PARSE_SQL
 from carebook.session import fresh_path
@@ -57,6 +57,24 @@ def claims_export_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{root}/report")
 
 
+def _report(spark: SparkSession, name: str, rows: DataFrame) -> DataFrame:
+    """Write a report to a folder of its own and read it back."""
+    path = fresh_path(spark, name)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def payer_underpayments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Settled claims paid below expectation, per carrier and procedure."""
+    return _report(spark, "payer_underpayments", billing.payer_underpayments(claims_typed(read_table(spark, data_dir, "claims"))))
+
+
+def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-end roll-forward of receivables per carrier."""
+    typed = claims_typed(read_table(spark, data_dir, "claims"))
+    return _report(spark, "receivables_rollforward", billing.receivables_rollforward(typed, read_table(spark, data_dir, "claim_events")))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 BILLING_MEDALLION_SQL = f"""
@@ -94,4 +112,45 @@ FROM (
   FROM typed JOIN denied USING (claim_id) LEFT JOIN later USING (claim_id))
 """
 
-ORACLE_SQL = {"billing_medallion": BILLING_MEDALLION_SQL, "denial_followup": DENIAL_FOLLOWUP_SQL}
+PAYER_UNDERPAYMENTS_SQL = f"""
+WITH {TYPED}, r AS (
+  SELECT upper(trim(primary_insurance_carrier_name)) AS carrier, cpt_code, coalesce(total_payments_amount, 0) AS paid,
+         insurance_expected AS expected
+  FROM typed WHERE date_paid_in_full IS NOT NULL AND insurance_expected IS NOT NULL)
+SELECT carrier, cpt_code, count(*) AS claims, count(*) FILTER (expected - paid > 0.005) AS underpaid_claims,
+       sum(expected) AS expected, sum(paid) AS paid, coalesce(sum(expected - paid) FILTER (expected - paid > 0.005), 0) AS shortfall,
+       quantile_cont(paid / expected, 0.5) FILTER (expected <> 0) AS typical_ratio
+FROM r GROUP BY ALL
+"""
+
+# compares every claim's state at every month's end
+RECEIVABLES_ROLLFORWARD_SQL = f"""
+WITH {TYPED},
+  months AS (
+    SELECT unnest(generate_series(date_trunc('month', min(changed_at)), date_trunc('month', max(changed_at)), INTERVAL 1 MONTH)) AS m
+    FROM claim_events),
+  states AS (
+    SELECT m, claim_id, op <> 'D' AS there,
+           CASE WHEN date_paid_in_full IS NOT NULL THEN 0 ELSE coalesce(due_from_patient, 0) + coalesce(due_from_insurance, 0) END AS balance
+    FROM months JOIN claim_events ON changed_at < m + INTERVAL 1 MONTH
+    QUALIFY row_number() OVER (PARTITION BY m, claim_id ORDER BY {WINNER_ORDER}) = 1),
+  carriers AS (
+    SELECT claim_id, upper(trim(primary_insurance_carrier_name)) AS carrier
+    FROM (SELECT DISTINCT claim_id FROM claim_events) LEFT JOIN typed USING (claim_id)),
+  pairs AS (
+    SELECT carrier, months.m, CASE WHEN o.there THEN o.balance END AS old, CASE WHEN n.there THEN n.balance END AS new
+    FROM carriers CROSS JOIN months LEFT JOIN states n ON n.m = months.m AND n.claim_id = carriers.claim_id
+         LEFT JOIN states o ON o.m = months.m - INTERVAL 1 MONTH AND o.claim_id = carriers.claim_id)
+SELECT carrier, strftime(m, '%Y-%m') AS month, coalesce(sum(old), 0) AS opening_balance,
+       coalesce(sum(new) FILTER (old IS NULL), 0) AS new_balance, coalesce(sum(new - old) FILTER (new > old), 0) AS increases,
+       coalesce(sum(old - new) FILTER (new < old), 0) AS decreases, coalesce(sum(old) FILTER (new IS NULL), 0) AS removed_balance,
+       coalesce(sum(new), 0) AS closing_balance, count(new) AS closing_claims
+FROM pairs GROUP BY ALL
+"""
+
+ORACLE_SQL = {
+    "billing_medallion": BILLING_MEDALLION_SQL,
+    "denial_followup": DENIAL_FOLLOWUP_SQL,
+    "payer_underpayments": PAYER_UNDERPAYMENTS_SQL,
+    "receivables_rollforward": RECEIVABLES_ROLLFORWARD_SQL,
+}

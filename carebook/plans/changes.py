@@ -79,14 +79,14 @@ def claim_event_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
-_WINNER_ORDER = ("seq DESC, event_id DESC, op DESC NULLS LAST, changed_at DESC NULLS LAST, status DESC NULLS LAST, "
+WINNER_ORDER = ("seq DESC, event_id DESC, op DESC NULLS LAST, changed_at DESC NULLS LAST, status DESC NULLS LAST, "
                  "total_payments_amount DESC NULLS LAST, due_from_patient DESC NULLS LAST, "
                  "due_from_insurance DESC NULLS LAST, last_payment_date DESC NULLS LAST, "
                  "date_paid_in_full DESC NULLS LAST")
 
 
 def _winners(where: str = "TRUE") -> str:
-    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY {_WINNER_ORDER}) AS rn "
+    return (f"SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY claim_id ORDER BY {WINNER_ORDER}) AS rn "
             f"FROM claim_events WHERE {where}) WHERE rn = 1")
 
 

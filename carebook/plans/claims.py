@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -133,7 +134,7 @@ def claim_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _forecast(spark: SparkSession, data_dir: str, name: str, features: DataFrame, cols: tuple[str, ...],
-              learner: str, scale: bool) -> DataFrame:
+              learner: str, scale: bool, score: Callable[..., DataFrame] = fc.score_open_claims) -> DataFrame:
     typed = typed_claims(spark, data_dir)
     feats = features.persist()
     model = fc.fit_forecast(feats, cols, learner=learner, scale=scale)
@@ -145,7 +146,7 @@ def _forecast(spark: SparkSession, data_dir: str, name: str, features: DataFrame
         "scaling": {k: list(v) for k, v in (model.scaling or {}).items()},
     }
     spark.createDataFrame([(json.dumps(metrics),)], "metrics string").write.mode("overwrite").text(f"{root}/metrics")
-    fc.score_open_claims(model, typed, feats, cols).write.mode("overwrite").parquet(f"{root}/predictions")
+    score(model, typed, feats, cols).write.mode("overwrite").parquet(f"{root}/predictions")
     feats.unpersist()
     return spark.read.parquet(f"{root}/predictions")
 
@@ -162,6 +163,19 @@ def payment_forecast_rf(spark: SparkSession, data_dir: str) -> DataFrame:
     return _forecast(spark, data_dir, "payment_forecast_rf", feats, fc.BASIC_FEATURES, "rf", True)
 
 
+def payment_forecast_honest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on facts known while a claim is open; predictions for all rows, with outcomes."""
+    feats = fc.claim_features_extended(typed_claims(spark, data_dir)).drop("last_payment_gap")
+    return _forecast(spark, data_dir, "payment_forecast_honest", feats, fc.OPEN_FEATURES, "gbt", False, fc.score_all_claims)
+
+
+def cash_receipts_forecast(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """Expected receipts from open claims per carrier and month, by the forecast of their payment."""
+    out = fresh_path(spark, "cash_receipts_forecast")
+    fc.cash_receipts(payment_forecast_honest(spark, data_dir), typed_claims(spark, data_dir), as_of).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 def _date_sql(c: str) -> str:

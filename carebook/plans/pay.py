@@ -7,9 +7,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from carebook.operators import coverage, pay
-from carebook.plans.timecards import TIMECARD_CURRENT_SQL
+from carebook.operators.facilities import facility_hierarchy
+from carebook.plans.claims import TYPED
+from carebook.plans.timecards import FACILITY_HIERARCHY_SQL, TIMECARD_CURRENT_SQL
 from carebook.plans.workforce import FACILITY_BONUS_CTE, PROVIDERS_CTE, SHIFT_SPANS_CTE, TIMESHEET_HOURS_CTE, at_time_sql, full_name_sql
 from carebook.session import fresh_path
+from carebook.sources.claims import claims_typed
 from carebook.sources.tables import read_table
 
 PAYROLL_CLOSED = dt.datetime(2024, 6, 30)
@@ -54,6 +57,20 @@ def facility_hourly_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.facility_hourly_coverage(read_table(spark, data_dir, "shifts"), read_table(spark, data_dir, "case_log"))
 
 
+def duty_rest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unbroken duty periods per person, with those too long or begun with too little rest."""
+    return coverage.duty_rest_audit(read_table(spark, data_dir, "shifts"))
+
+
+def facility_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collections against labour cost per month for every unit, campus and region."""
+    path = fresh_path(spark, "facility_margin")
+    typed = claims_typed(read_table(spark, data_dir, "claims"))
+    hierarchy = facility_hierarchy(read_table(spark, data_dir, "facilities"))
+    pay.facility_margin(typed, facility_labor_cost(spark, data_dir), hierarchy).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 _STAFF_NAME = full_name_sql("staff_first_name", "staff_last_name")
@@ -183,10 +200,45 @@ SELECT location_id, date_trunc('hour', moment) AS hour_start, max(staff) AS max_
 FROM present GROUP BY ALL
 """
 
+# a period starts where no other shift of the person covers or touches the moment before
+DUTY_REST_AUDIT_SQL = f"""
+WITH {SHIFT_SPANS_CTE},
+  s AS (SELECT DISTINCT full_name, shift_start AS a, shift_end AS b FROM spans WHERE shift_start < shift_end AND full_name IS NOT NULL),
+  starts AS (SELECT DISTINCT full_name, a FROM s WHERE NOT EXISTS (
+    SELECT 1 FROM s o WHERE o.full_name = s.full_name AND o.a < s.a AND o.b >= s.a)),
+  periods AS (
+    SELECT p.full_name, p.start AS duty_start, max(shift_end) AS duty_end, count(*) AS shifts,
+           coalesce(list_sort(list_distinct(list(location_id))), []) AS locations
+    FROM (SELECT spans.*, (SELECT max(a) FROM starts WHERE starts.full_name = spans.full_name AND a <= shift_start) AS start
+          FROM spans WHERE shift_start < shift_end AND full_name IS NOT NULL) p
+    GROUP BY ALL)
+SELECT *, duty_hours > 24 AS too_long, coalesce(rest_hours < 8, false) AS short_rest
+FROM (SELECT *, (epoch(duty_end) - epoch(duty_start)) / 3600 AS duty_hours,
+             (epoch(duty_start) - epoch(lag(duty_end) OVER (PARTITION BY full_name ORDER BY duty_start))) / 3600 AS rest_hours
+      FROM periods)
+"""
+
+FACILITY_MARGIN_SQL = f"""
+WITH RECURSIVE {TYPED}, labor AS ({FACILITY_LABOR_COST_SQL}), tree AS ({FACILITY_HIERARCHY_SQL}),
+  parts AS (
+    SELECT location_of_service_name AS id, strftime(date_of_service, '%Y-%m') AS month, 1 AS n, charge, total_payments_amount AS paid,
+           NULL::DOUBLE AS cost, NULL::DOUBLE AS unpriced
+    FROM typed WHERE date_of_service IS NOT NULL
+    UNION ALL SELECT location_id, month, 0, NULL, NULL, total_cost, unpriced_hours FROM labor),
+  counted AS (
+    SELECT parts.*, unnest(coalesce(list_distinct(tree.path), [id])) AS location_id FROM parts LEFT JOIN tree ON tree.location_id = id)
+SELECT c.location_id, month, any_value(f.level) AS level, sum(n) AS claims, coalesce(sum(charge), 0) AS charge,
+       coalesce(sum(paid), 0) AS collected, coalesce(sum(cost), 0) AS labor_cost, coalesce(sum(unpriced), 0) AS unpriced_hours,
+       coalesce(sum(paid), 0) - coalesce(sum(cost), 0) AS margin
+FROM counted c LEFT JOIN facilities f USING (location_id) GROUP BY ALL
+"""
+
 ORACLE_SQL = {
     "overtime_cost_by_facility": OVERTIME_COST_BY_FACILITY_SQL,
     "facility_labor_cost": FACILITY_LABOR_COST_SQL,
     "retro_pay_adjustments": RETRO_PAY_ADJUSTMENTS_SQL,
     "payroll_register": PAYROLL_REGISTER_SQL,
     "facility_hourly_coverage": FACILITY_HOURLY_COVERAGE_SQL,
+    "duty_rest_audit": DUTY_REST_AUDIT_SQL,
+    "facility_margin": FACILITY_MARGIN_SQL,
 }

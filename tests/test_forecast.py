@@ -8,8 +8,11 @@ import math
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import functions as F
 
 from carebook.operators import forecast as fc
+from carebook.operators.claims import ar_aging
+from carebook.plans import claims as plans
 
 COLUMNS = ("amount", "kind")
 PAID, OPEN = range(500), range(500, 520)
@@ -53,3 +56,22 @@ def test_forecast_beats_the_median_and_scores_every_open_claim(claims, tmp_path,
     found.model.save(str(tmp_path / "model"))
     found.model = PipelineModel.load(str(tmp_path / "model"))
     assert predictions() == before
+
+
+def test_all_claims_are_scored_beside_their_outcome(claims):
+    features, typed = claims
+    found = fc.fit_forecast(features, COLUMNS)
+    rows = {r.claim_id: r for r in fc.score_all_claims(found, typed, features, COLUMNS).collect()}
+    assert rows.keys() == {*PAID, *OPEN} and all(math.isfinite(r.predicted_days) for r in rows.values())
+    assert {r.split for i, r in rows.items() if i in OPEN} == {"open"} and all(rows[i].actual_days is None for i in OPEN)
+    test = [r for r in rows.values() if r.split == "test"]
+    assert len(test) == found.test_rows and np.mean([abs(r.actual_days - r.predicted_days) for r in test]) == pytest.approx(found.mae)
+
+
+def test_receipts_add_up_to_the_aged_balances(spark, sf001):
+    typed = plans.typed_claims(spark, sf001)
+    receipts = plans.cash_receipts_forecast(spark, sf001).groupBy("carrier").agg(F.sum("claims"), F.sum("balance"), F.sum("overdue_balance"))
+    aged = ar_aging(typed).groupBy("carrier").agg(F.sum("claims"), F.sum("balance"))
+    got = {r.carrier: tuple(r)[1:] for r in receipts.collect()}
+    assert {c: v[:2] for c, v in got.items()} == {r.carrier: (r[1], pytest.approx(r[2])) for r in aged.collect()}
+    assert all(-0.01 <= overdue <= balance + 0.01 for _, balance, overdue in got.values())
