@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from carebook.llm.columns import pick
 from carebook.llm.spans import SPANS, Span
+from carebook.operators.joins import salted_join
 from carebook.session import fresh_path
 
 KINDS = ("email", "ip", "card", "phone")
 ROUNDS = 3
 #: Least score and number of different seeds of a pattern that is believed.
 LEAST_SCORE, LEAST_SEEDS = 0.8, 5
+LONGEST_WORD = 4096
+#: Tasks that the copies of one text are spread over.
+SALTS = 8
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -83,10 +87,18 @@ def find_personal(text: str) -> list[Span]:
 def _before(text: str, start: int) -> str:
     """The word before a position in lower case, without punctuation at its ends.
 
-    Brackets and quotes that open right at the position are passed over.
+    Brackets and quotes that open right at the position are passed over.  Nothing longer than
+    ``LONGEST_WORD`` counts as a word.
     """
-    words = text[max(0, start - 60) : start].rstrip(_EDGES).split()
-    return words[-1].strip(_EDGES).lower() if words else ""
+    size = 64
+    while size <= LONGEST_WORD:
+        part = text[max(0, start - size) : start].rstrip(_EDGES)
+        words = part.split()
+        # a word that reaches the start of the part may begin before it
+        if size >= start or len(words) > 1 or (words and part[0].isspace()):
+            return words[-1].strip(_EDGES).lower() if words else ""
+        size *= 4
+    return ""
 
 
 def _trimmed(text: str, start: int, end: int) -> tuple[int, int]:
@@ -198,7 +210,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     together = F.concat("base", F.coalesce("learnt", F.array().cast(SPANS)))
     ranked = F.array_sort(F.transform(together, lambda x: F.struct(
         order[x["kind"]].alias("place"), x["start"].alias("start"), x["end"].alias("end"), x["kind"].alias("kind"))))
-    return rows.join(learnt, "text_id", "left").select("doc_id", "base", F.transform(ranked, lambda x: F.struct(
+    return salted_join(rows, learnt, ["text_id"], SALTS, "left").select("doc_id", "base", F.transform(ranked, lambda x: F.struct(
         x["kind"].alias("kind"), x["start"].alias("start"), x["end"].alias("end"))).alias("spans"))
 
 
@@ -224,5 +236,5 @@ def mask_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     names = docs.columns
     plain = docs.toDF(*[f"c{i}" for i in range(len(names))])
     text = f"c{names.index(text_col)}"
-    held = plain.withColumn("text_id", F.xxhash64(text)).join(learnt, "text_id", "left")
+    held = salted_join(plain.withColumn("text_id", F.xxhash64(text)), learnt, ["text_id"], SALTS, "left")
     return held.withColumn(text, F.arrow_udf(mask, "string")(text, "learnt")).select(*plain.columns).toDF(*names)

@@ -17,6 +17,7 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,6 +49,8 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """This task's share of every word's context vector, in ``_PARTS`` rows."""
     hasher, (places, signs) = TokenHasher(punctuation=2), _index_vectors()
     total = np.zeros(WORDS * SIZE)
+    # a task that runs again sends its share to the same place
+    branch = TaskContext.get().partitionId() % 64
     for batch in batches:
         for _, texts in text_slices(batch.column(0), 4 << 20):
             slots, bounds = _slots(texts, hasher)
@@ -60,7 +63,7 @@ def _contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         total += np.bincount(word * SIZE + place[neighbour], sign[neighbour], WORDS * SIZE)
     if total.any():
         yield pa.RecordBatch.from_arrays(
-            [pa.array(range(_PARTS), pa.int32()), pa.array(np.random.default_rng().integers(0, 64, _PARTS), pa.int32()),
+            [pa.array(range(_PARTS), pa.int32()), pa.array([branch] * _PARTS, pa.int32()),
              pa.array([x.astype(np.float32).tobytes() for x in np.split(total, _PARTS)], pa.binary())],
             ["part", "branch", "vectors"])
 

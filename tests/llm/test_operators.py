@@ -89,6 +89,14 @@ def test_personal_data_formats_and_learnt_contexts(spark):
     assert {r.doc_id: r.text for r in masked.collect()}[30] == "reach callme [PHONE] today"
 
 
+def test_patterns_are_whole_words(spark):
+    # made-up numbers after words that differ only at their start
+    word = "x" * 70
+    texts = [f"see a{word} +1 (212) 555-01{i:02d} today" for i in range(30)] + [f"see {c}{word} 212-555-0177 today" for c in "ab"]
+    got = [r.text for r in mask_personal_data(table(spark, texts)).orderBy("doc_id").collect()][30:]
+    assert got == [f"see a{word} [PHONE] today", f"see b{word} 212-555-0177 today"]
+
+
 def test_learnt_numbers_written_with_spaces(spark):
     # made-up numbers; the cards are test numbers, the last one mistyped
     seeds = [f"reach callme +1 (212) 555-01{i:02d} today" for i in range(30)]
@@ -138,6 +146,12 @@ def test_near_duplicates_equal_brute_force(spark):
         i: (len(s), group[i], group[i] == i) for i, s in enumerate(sets)}
 
 
+def test_words_with_zero_bytes_are_words_of_their_own(spark):
+    texts = ["0\0", "1", "0", "\0" * 3, "\0", "a\0 b", "b b"]
+    rows = near_duplicates(table(spark, texts)).collect()
+    assert all(r.kept and r.component_id == r.doc_id for r in rows)
+
+
 def test_near_copies_between_80_and_85_percent_go(spark):
     texts = []
     for s in range(20):  # four changed words: 180 of 220 shingles are shared
