@@ -66,8 +66,8 @@ class TokenHasher:
         real = kinds[starts] != 0
         starts, ends = starts[real], ends[real]
         sums = np.zeros(len(data) + 1, np.uint64)
-        # a byte counts as its value and one, so that a zero byte counts too
-        np.cumsum((data + np.uint64(1)) * self.powers[: len(data)], out=sums[1:])
+        # a byte counts as its value and one, so that a zero byte counts too; UTF-8 has no byte 255
+        np.cumsum((data + np.uint8(1)) * self.powers[: len(data)], out=sums[1:])
         hashes = (sums[ends] - sums[starts]) * self.inverses[starts] + (ends - starts).astype(np.uint64)
         begins = np.cumsum([0, *(len(x) + 1 for x in texts)])
         return mix(hashes), np.searchsorted(starts, begins)
