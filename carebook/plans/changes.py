@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from carebook.operators import cdc
+from carebook.operators import cdc, journeys
 from carebook.session import fresh_path
 from carebook.sources.claims import claims_typed
 from carebook.sources.tables import read_table
@@ -77,6 +77,14 @@ def claim_event_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cdc.event_intervals(_events(spark, data_dir))
 
 
+def claim_journey_paths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Routes of claims from billing to payment; every claim's own route is written beside the report."""
+    root = fresh_path(spark, "claim_journey_paths")
+    journeys.claim_routes(_events(spark, data_dir)).write.parquet(f"{root}/routes")
+    journeys.journey_paths(spark.read.parquet(f"{root}/routes")).write.parquet(f"{root}/report")
+    return spark.read.parquet(f"{root}/report")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 WINNER_ORDER = ("seq DESC, event_id DESC, op DESC NULLS LAST, changed_at DESC NULLS LAST, status DESC NULLS LAST, "
@@ -160,7 +168,21 @@ SELECT claim_id, CAST(row_number() OVER (PARTITION BY claim_id ORDER BY seq, eve
 FROM h WHERE st AND op <> 'D'
 """
 
+CLAIM_JOURNEY_PATHS_SQL = f"""
+WITH stops AS (
+    SELECT claim_id, seq, event_id, CASE WHEN op = 'D' THEN 'DELETED' ELSE upper(trim(status)) END AS stop FROM {_DEDUPED}),
+  turns AS (
+    SELECT *, lag(stop) OVER (PARTITION BY claim_id ORDER BY seq, event_id) AS earlier FROM stops WHERE stop <> ''),
+  paths AS (
+    SELECT claim_id, list(stop ORDER BY seq, event_id) AS path FROM turns WHERE stop IS DISTINCT FROM earlier GROUP BY ALL),
+  spans AS (SELECT claim_id, (epoch_us(max(changed_at)) - epoch_us(min(changed_at))) / 86400000000 AS days FROM {_DEDUPED} GROUP BY ALL)
+SELECT coalesce(path, []) AS path, count(*) AS claims, count(*) / (SELECT count(*) FROM spans) AS share,
+       median(days) AS median_days, max(days) AS longest_days
+FROM spans LEFT JOIN paths USING (claim_id) GROUP BY ALL
+"""
+
 ORACLE_SQL = {
+    "claim_journey_paths": CLAIM_JOURNEY_PATHS_SQL,
     "claim_cdc_apply": CLAIM_CDC_APPLY_SQL,
     "claim_upsert": CLAIM_UPSERT_SQL,
     "claim_state_as_of": CLAIM_STATE_AS_OF_SQL,

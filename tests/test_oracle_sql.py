@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import pytest
 
-from carebook.plans import billing, changes, claims, pay, remits, timecards, workforce
+from carebook.plans import billing, changes, claims, feeds, pay, remits, timecards, workforce
 from tests.compare import assert_same, duck
 
-MODULES = (workforce, timecards, claims, changes, remits, pay, billing)
+MODULES = (workforce, timecards, claims, changes, remits, pay, billing, feeds)
 CASES = [(m, name) for m in MODULES for name in sorted(getattr(m, "ORACLE_SQL", {}))]
 
 
