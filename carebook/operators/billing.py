@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -143,3 +145,18 @@ def receivables_rollforward(typed: DataFrame, events: DataFrame) -> DataFrame:
     return filled.withColumn("closing_balance", F.sum(net).over(running)).select(
         "carrier", month_key("month").alias("month"), (F.col("closing_balance") - net).alias("opening_balance"), "new_balance",
         "increases", "decreases", "removed_balance", "closing_balance", F.sum("_claims").over(running).alias("closing_claims"))
+
+
+def patient_statements(typed: DataFrame, as_of: dt.date) -> DataFrame:
+    """One statement per account with something left for the patient to pay; its lines are in order of service."""
+    unpaid = typed.where(F.col("date_paid_in_full").isNull())
+    late = F.col("date_of_service").isNull().alias("late")  # undated lines come last
+    line = F.when(F.col("due_from_patient") > 0, F.struct(
+        late, "date_of_service", "claim_id", "cpt_code", "charge", F.col("total_payments_amount").alias("paid"),
+        F.col("due_from_patient").alias("due")))
+    fields = ("claim_id", "date_of_service", "cpt_code", "charge", "paid", "due")
+    return unpaid.withColumn("line", line).groupBy("account_no").agg(
+        F.transform(F.sort_array(F.collect_list("line")), lambda x: F.struct(*[x[f].alias(f) for f in fields])).alias("lines"),
+        F.sum("line.due").alias("amount_due"),
+        F.datediff(F.lit(as_of), F.min("line.date_of_service")).alias("oldest_days"),
+        sum_or_zero("due_from_insurance").alias("insurance_pending")).where(F.size("lines") > 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from carebook.operators import billing
@@ -75,6 +77,13 @@ def receivables_rollforward(spark: SparkSession, data_dir: str) -> DataFrame:
     return _report(spark, "receivables_rollforward", billing.receivables_rollforward(typed, read_table(spark, data_dir, "claim_events")))
 
 
+def patient_statements(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
+    """What each patient still owes, per account; the statements are also written as JSON documents, one a line."""
+    statements = _report(spark, "patient_statements", billing.patient_statements(claims_typed(read_table(spark, data_dir, "claims")), as_of))
+    statements.write.json(fresh_path(spark, "patient_statement_documents"))
+    return statements
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 BILLING_MEDALLION_SQL = f"""
@@ -148,7 +157,19 @@ SELECT carrier, strftime(m, '%Y-%m') AS month, coalesce(sum(old), 0) AS opening_
 FROM pairs GROUP BY ALL
 """
 
+PATIENT_STATEMENTS_SQL = f"""
+WITH {TYPED}, unpaid AS (SELECT * FROM typed WHERE date_paid_in_full IS NULL),
+  pending AS (SELECT account_no, coalesce(sum(due_from_insurance), 0) AS insurance_pending FROM unpaid GROUP BY ALL)
+SELECT account_no,
+       list({{'claim_id': claim_id, 'date_of_service': date_of_service, 'cpt_code': cpt_code, 'charge': charge,
+              'paid': total_payments_amount, 'due': due_from_patient}} ORDER BY date_of_service NULLS LAST, claim_id) AS lines,
+       sum(due_from_patient) AS amount_due, date_diff('day', min(date_of_service), DATE '2024-12-31') AS oldest_days,
+       any_value(insurance_pending) AS insurance_pending
+FROM unpaid JOIN pending USING (account_no) WHERE due_from_patient > 0 GROUP BY ALL
+"""
+
 ORACLE_SQL = {
+    "patient_statements": PATIENT_STATEMENTS_SQL,
     "billing_medallion": BILLING_MEDALLION_SQL,
     "denial_followup": DENIAL_FOLLOWUP_SQL,
     "payer_underpayments": PAYER_UNDERPAYMENTS_SQL,

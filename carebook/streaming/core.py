@@ -211,6 +211,42 @@ def stream_remit_parse(messages: DataFrame, out: str, checkpoint: str, trigger:
     stream_to_files(remit_parse(messages), out, checkpoint, trigger)
 
 
+def match_postings(payments: DataFrame, remittances: DataFrame, days: int = 30) -> DataFrame:
+    """Pairs of payment and remittance of one claim received at most ``days`` apart, and rows of either side alone.
+
+    For two streams in order of ``received_at``.  A row waits in the join's state until the other stream is
+    ``days`` past it.  The watermark trails by a second, since a row as old as the watermark would count as late.
+    """
+    def side(df: DataFrame, name: str, *columns: str) -> DataFrame:
+        return df.select(F.col("claim_id").alias(f"{name}_claim"), *columns, ntz_to_instant("received_at").alias(f"{name}_at")
+                         ).withWatermark(f"{name}_at", "1 second")
+
+    p = side(payments, "payment", "event_id", F.col("total_payments_amount").alias("recorded"))
+    # a remittance without a claim gets a key that no payment has
+    r = side(remittances, "remit", "msg_id", F.col("paid_total").alias("remitted")).withColumn(
+        "remit_key", F.coalesce(F.col("remit_claim").cast("string"), F.concat(F.lit("message "), "msg_id")))
+    span = F.expr(f"interval {24 * days} hours")
+    near = (F.col("remit_at") >= F.col("payment_at") - span) & (F.col("remit_at") <= F.col("payment_at") + span)
+    return p.withColumn("payment_key", F.col("payment_claim").cast("string")).join(
+        r, (F.col("payment_key") == F.col("remit_key")) & near, "full").select(
+        F.coalesce("payment_claim", "remit_claim").alias("claim_id"), "event_id", "msg_id",
+        F.when(F.col("msg_id").isNull(), "no_remittance").when(F.col("event_id").isNull(), "no_payment").otherwise("matched").alias("outcome"),
+        "recorded", "remitted")
+
+
+def waiting_postings(spark: SparkSession, checkpoint: str, written: DataFrame) -> DataFrame:
+    """Rows still in the state of :func:`match_postings` that no written pair holds, as rows of one side alone."""
+    def side(name: str, key: str, outcome: str, **columns: str) -> DataFrame:
+        state = spark.read.format("statestore").option("joinSide", name).load(checkpoint).select("value.*")
+        alone = state.join(written.where("outcome = 'matched'").select(key), key, "left_anti")
+        named = {"claim_id": "bigint", "event_id": "bigint", "msg_id": "bigint", "recorded": "double", "remitted": "double"}
+        values = {c: F.col(columns.get(c, c)) if columns.get(c, c) in state.columns else F.lit(None).cast(t) for c, t in named.items()}
+        return alone.select(*[v.alias(c) for c, v in values.items()], F.lit(outcome).alias("outcome")).select(*written.columns)
+
+    return side("left", "event_id", "no_remittance", claim_id="payment_claim").unionByName(
+        side("right", "msg_id", "no_payment", claim_id="remit_claim"))
+
+
 def dead_letter_split(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good parsed rows, bad rows with reasons)`` of one batch of messages."""
     v = remit_schema_validation(batch, keep=["received_at", "body"])

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from carebook.functions.text import strip_ws
 from carebook.operators import cdc
+from carebook.operators.remit import remit_parse
 from carebook.session import fresh_path
 from carebook.sources.claims import claims_typed
 from carebook.sources.tables import SCHEMAS, read_table
@@ -30,6 +32,8 @@ DEAD_LETTER = T.StructType([
     T.StructField("reasons", T.ArrayType(T.StringType())), T.StructField("body", T.StringType()),
 ])
 
+POSTINGS = "claim_id bigint, event_id bigint, msg_id bigint, outcome string, recorded double, remitted double"
+
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     return core.stream_source(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files=max_files)
@@ -107,3 +111,25 @@ def remit_stream_dead_letter(spark: SparkSession, data_dir: str) -> DataFrame:
     root = fresh_path(spark, "remit_dead_letter")
     core.stream_dead_letter(table_stream(spark, data_dir, "remit_messages"), root, f"{root}/checkpoint")
     return core.read_batches(spark, f"{root}/dead_letter", DEAD_LETTER)
+
+
+def postings(spark: SparkSession, events: DataFrame, messages: DataFrame, root: str) -> DataFrame:
+    """Match the payments in a stream of claim changes with a stream of remittances, both in order of arrival.
+
+    Repeated changes are removed first; the table of first copies is the stream of payments.  Pairs and rows whose
+    time is up are appended to ``root/out`` exactly once.  Rows that may still find a partner are added from the
+    join's state, so a later run that goes on from the same ``root`` can still match them.
+    """
+    core.stream_first_copies(events, f"{root}/events", f"{root}/events_checkpoint")
+    # one batch's files are by day of change, not of arrival: all that are there are read together, so that no row comes late
+    firsts = spark.readStream.schema(SCHEMAS["claim_events"]).option("recursiveFileLookup", "true").parquet(f"{root}/events")
+    payments = firsts.where(F.upper(strip_ws("status")) == "PAID")
+    core.stream_to_files(core.match_postings(payments, remit_parse(messages).where("parsed")), f"{root}/out", f"{root}/checkpoint")
+    written = spark.read.schema(POSTINGS).parquet(f"{root}/out")
+    return written.unionByName(core.waiting_postings(spark, f"{root}/checkpoint", written))
+
+
+def remit_posting_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments recorded on claims against the remittances that explain them, with either side left alone."""
+    return postings(spark, table_stream(spark, data_dir, "claim_events"), table_stream(spark, data_dir, "remit_messages"),
+                    fresh_path(spark, "remit_postings"))

@@ -37,10 +37,10 @@ def _norm(v):
         return v
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if hasattr(v, "asDict"):  # a struct, which DuckDB gives as a dict
+        v = v.asDict()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
         return tuple(sorted((k, _norm(x)) for k, x in v.items()))
     return v

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from carebook.operators import cdc
+from carebook.operators.remit import remit_parse
 from carebook.sources.tables import SCHEMAS, read_table
 from carebook.streaming import core, jobs
 
@@ -162,3 +163,39 @@ def test_balances_follow_deletes_and_are_refreshed_while_running(spark):
         seen.append(sorted((r.status, r.claims) for r in live.collect()))
         assert os.path.isdir(src)
     assert seen == [[("BILLED", 1), ("PAID", 1)], [("PAID", 1)], []]
+
+
+def test_postings_match_over_batches_and_a_restart(spark, sf001):
+    """Both feeds arrive in four files; the job stops after two of them and goes on from its checkpoint."""
+    tmp = tempfile.mkdtemp(prefix="postings-")
+    names = ("claim_events", "remit_messages")
+    cuts = ["0001-01-01", "2023-07-01", "2024-03-01", "2024-08-01", "9999-01-01"]
+
+    def deliver(k):
+        for name in names:
+            read_table(spark, sf001, name).where(F.col("received_at").between(
+                F.lit(cuts[k]).cast("timestamp_ntz"), F.lit(cuts[k + 1]).cast("timestamp_ntz") - F.expr("interval 1 microsecond"))
+            ).coalesce(1).write.parquet(f"{tmp}/{name}/part{k}")
+
+    def run():
+        events, messages = (nested_source(spark, f"{tmp}/{name}", name) for name in names)
+        return [tuple(r) for r in jobs.postings(spark, events, messages, f"{tmp}/run").collect()]
+
+    deliver(0), deliver(1)
+    early = run()
+    deliver(2), deliver(3)
+    got = run()
+
+    events = cdc.distinct_events(read_table(spark, sf001, "claim_events")).where("upper(trim(status)) = 'PAID'").collect()
+    messages = remit_parse(read_table(spark, sf001, "remit_messages")).where("parsed").collect()
+    pairs = [(e, m) for e in events for m in messages
+             if e.claim_id == m.claim_id and abs(e.received_at - m.received_at) <= dt.timedelta(days=30)]
+    expected = [(e.claim_id, e.event_id, m.msg_id, "matched", e.total_payments_amount, m.paid_total) for e, m in pairs]
+    paid, remitted = {e.event_id for e, _ in pairs}, {m.msg_id for _, m in pairs}
+    expected += [(e.claim_id, e.event_id, None, "no_remittance", e.total_payments_amount, None) for e in events if e.event_id not in paid]
+    expected += [(m.claim_id, None, m.msg_id, "no_payment", None, m.paid_total) for m in messages if m.msg_id not in remitted]
+    assert pairs and sorted(got, key=str) == sorted(expected, key=str)
+    assert 0 < len(early) < len(got)
+    # state is bounded: a row older than the last month and its allowance has left it
+    waiting = spark.read.format("statestore").option("joinSide", "left").load(f"{tmp}/run/checkpoint").select("value.payment_at")
+    assert waiting.count() < len(events) / 4
