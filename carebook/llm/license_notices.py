@@ -1,6 +1,6 @@
 """Public licence notices by licence identifier: short references, standard headers and grants.
 
-A sentence that serves several licences or versions is written once.  Notices need five words.
+A sentence that serves several licences or versions is written once.
 """
 
 from __future__ import annotations
@@ -115,8 +115,16 @@ _TEXTS = (
        "Foundation") for version in ("1.1", "1.2", "1.3")],
 )
 
+#: Licences named by their identifier in the first lines of source files.
+_IDENTIFIERS = (
+    "0BSD", "AGPL-3.0", "Apache-2.0", "Artistic-2.0", "BSD-2-Clause", "BSD-3-Clause", "BSL-1.0", "CC-BY-4.0", "CC-BY-SA-4.0",
+    "CC0-1.0", "CDDL-1.0", "EPL-1.0", "EPL-2.0", "EUPL-1.2", "GPL-2.0", "GPL-3.0", "ISC", "LGPL-2.1", "LGPL-3.0", "MIT",
+    "MPL-1.1", "MPL-2.0", "NCSA", "OFL-1.1", "PostgreSQL", "Unlicense", "Zlib",
+)
+
 NOTICES: tuple[tuple[str, str], ...] = tuple(dict.fromkeys([
     *_TEXTS,
+    *[(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in _IDENTIFIERS],
     *[(license_id, f"{lead} {name}.") for license_id, name in _NAMES for lead in _LEADS],
     *[(license_id, f"{lead} {form.format(license_id=license_id, short=short, name=name, version=version)}.")
       for license_id, short, name, version, _ in _GNU for form in _GNU_NAMES for lead in _LEADS],

@@ -5,7 +5,8 @@ A window is two neighbouring five-word shingles, and windows start at every word
 that holds a notice's shingle agrees with it in a given band with a probability of one half or
 more, so it is retrieved with a probability of 1 - 0.5 ** FUNCTIONS, and nearly every shingle lies in
 two windows.  The shingles of retrieved windows are then compared word by word, and a document
-has a notice if it contains enough of the notice's distinct shingles.
+has a notice if it contains enough of the notice's distinct shingles.  A notice of fewer than five
+words is one shingle, searched for among the shingles of its own length.
 
 Notices of related licences share most of their shingles, so one passage can hold enough of several.
 Of two such notices, one counts beside the other only if the document also has most of the shingles
@@ -32,20 +33,20 @@ def _words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
 
 
-def _shingle(at: Column) -> Column:
+def _shingle(at: Column, width: int) -> Column:
     """The words of the shingle at a position of ``words``, or null past the last one."""
-    return F.when(at + WIDTH <= F.size("words"), F.concat_ws(" ", *[F.get("words", at + k) for k in range(WIDTH)]))
+    return F.when(at + width <= F.size("words"), F.concat_ws(" ", *[F.get("words", at + k) for k in range(width)]))
 
 
-def _windows(frame: DataFrame) -> DataFrame:
+def _windows(frame: DataFrame, width: int) -> DataFrame:
     """One row for each window of ``words``: its position ``at`` and the hashes of its two shingles.
 
     The last window has one shingle.  The hashes are computed once per text, before the explode:
     as columns of the exploded rows they would be computed again in every band.
     """
-    hashes = F.when(F.size("words") >= WIDTH, F.transform(
-        F.sequence(F.lit(0), F.size("words") - WIDTH),
-        lambda at: F.xxhash64(*[F.get("words", at + k) for k in range(WIDTH)])))
+    hashes = F.when(F.size("words") >= width, F.transform(
+        F.sequence(F.lit(0), F.size("words") - width),
+        lambda at: F.xxhash64(*[F.get("words", at + k) for k in range(width)])))
     both = frame.withColumn("one", hashes).withColumn("two", F.slice("one", 2, F.size("words")))
     pairs = F.posexplode_outer(F.arrays_zip("one", "two")).alias("at", "window")
     return both.select(*frame.columns, pairs).select(*frame.columns, "at", "window.one", "window.two")
@@ -63,36 +64,43 @@ def _better(one: Column, other: Column) -> Column:
     return (one["notice"] != other["notice"]) & ~_differs(other, one) & (_differs(one, other) | (rank(one) > rank(other)))
 
 
-def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_col: str = "doc_id",
-                  text_col: str = "text", least: float = 0.8) -> DataFrame:
-    """Notices that documents contain: ``doc_id``, ``license``, ``notice`` (its number), ``shared``,
-    ``notice_shingles`` and ``containment`` (their ratio, at least ``least``).
-
-    Null and empty texts and notices of fewer than five words match nothing.  Rows that repeat both
-    id and text give one result.  Of notices that match the same passage, only the best one is
-    returned.  ``notices`` is a table kept in the program, and all of it is searched for; its hash
-    values become part of the plan.
-    """
-    spark = docs.sparkSession
-    listed = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, license string, text string")
-    pieces = _windows(listed.withColumn("words", _words(F.col("text")))).where("one is not null").select(
-        "notice", "license", _shingle(F.col("at")).alias("shingle"), F.col("one").alias("hash")).distinct()
+def _find(plain: DataFrame, listed: DataFrame, width: int) -> DataFrame:
+    """Documents and notices that share shingles of ``width`` words: the hashes ``found`` and those of the ``whole`` notice."""
+    pieces = _windows(listed, width).where("one is not null").select(
+        "notice", "license", _shingle(F.col("at"), width).alias("shingle"), F.col("one").alias("hash")).distinct()
     wholes = pieces.groupBy("notice", "license").agg(F.collect_set("hash").alias("whole"))
     bands = [F.xxhash64("hash", F.lit(k)).alias(f"b{k}") for k in range(FUNCTIONS)]
     known = pieces.select("hash").distinct().select(*bands).collect()
 
-    plain = pick(docs, id_col, text_col).toDF("doc_id", "text").select(
-        "doc_id", F.xxhash64("text").alias("text_id"), _words(F.col("text")).alias("words"))
-
     def agrees(k: int) -> Column:
         other = F.when(F.col("two").isNotNull(), F.xxhash64("two", F.lit(k)))
         return F.least(F.xxhash64("one", F.lit(k)), other).isin([row[k] for row in known])
 
-    retrieved = _windows(plain).where(F.col("one").isNotNull() & reduce(Column.__or__, map(agrees, range(FUNCTIONS))))
+    retrieved = _windows(plain, width).where(F.col("one").isNotNull() & reduce(Column.__or__, map(agrees, range(FUNCTIONS))))
     shingles = retrieved.select("doc_id", "text_id", F.explode(F.array(
-        _shingle(F.col("at")), _shingle(F.col("at") + 1))).alias("shingle"))
-    found = shingles.join(pieces, "shingle").groupBy("doc_id", "text_id", "notice").agg(
+        _shingle(F.col("at"), width), _shingle(F.col("at") + 1, width))).alias("shingle"))
+    return shingles.join(pieces, "shingle").groupBy("doc_id", "text_id", "notice").agg(
         F.collect_set("hash").alias("found")).join(wholes, "notice")
+
+
+def find_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES, id_col: str = "doc_id",
+                  text_col: str = "text", least: float = 0.8) -> DataFrame:
+    """Notices that documents contain: ``doc_id``, ``license``, ``notice`` (its number), ``shared``,
+    ``notice_shingles`` and ``containment`` (their ratio, at least ``least``).
+
+    Null and empty texts and notices without words match nothing.  Rows that repeat both
+    id and text give one result.  Of notices that match the same passage, only the best one is
+    returned; a notice of fewer than five words is returned also where it begins a longer one.
+    ``notices`` is a table kept in the program, and all of it is searched for; its hash values become
+    part of the plan.
+    """
+    spark = docs.sparkSession
+    listed = spark.createDataFrame([(i, *x) for i, x in enumerate(notices)], "notice int, license string, text string").withColumn(
+        "words", _words(F.col("text"))).withColumn("width", F.least(F.size("words"), F.lit(WIDTH)))
+    widths = [row.width for row in listed.where("width > 0").select("width").distinct().collect()]
+    plain = pick(docs, id_col, text_col).toDF("doc_id", "text").select(
+        "doc_id", F.xxhash64("text").alias("text_id"), _words(F.col("text")).alias("words"))
+    found = reduce(DataFrame.unionByName, [_find(plain, listed.where(F.col("width") == n), n) for n in widths])
     enough = found.withColumn("shared", F.size("found").cast("long")).withColumn(
         "notice_shingles", F.size("whole").cast("long")).withColumn(
         "containment", F.col("shared") / F.col("notice_shingles")).where(F.col("containment") >= least)

@@ -186,6 +186,14 @@ def test_licenses_at_text_ends_and_with_other_punctuation(spark):
     assert sorted((r.doc_id, r.license) for r in found) == [(0, "MIT"), (1, "CC-BY-NC-4.0"), (6, "GPL-3.0")]
 
 
+def test_identifiers_in_source_files(spark):
+    names = ["MIT", "Apache-2.0", "BSD-3-Clause", "BSD-2-Clause", "GPL-3.0", "Zlib", "ISC", "CC-BY-4.0", "CC-BY-SA-4.0"]
+    texts = [f"// SPDX-License-Identifier: {name}\nint main() {{ return 0; }}" for name in names]
+    texts += ["SPDX-License-Identifier: MIT", "# SPDX-License-Identifier: GPL-3.0-or-later", "the license identifier MIT", "MIT"]
+    found = find_licenses(table(spark, texts)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [*enumerate(names), (9, "MIT"), (10, "GPL-3.0")]
+
+
 def test_related_licenses_are_told_apart(spark):
     gnu = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} Public "
            "License as published by the Free Software Foundation, either version {} of the License, or (at your option) "
