@@ -113,7 +113,10 @@ def _memberships(classes: DataFrame, n_bands: int) -> DataFrame:
     The leader is the member whose id comes first after an exclusive or with a mask, which
     differs between the bands of the first collection and needs no sort.
     """
-    keys = (classes.select("set_id", "second", F.posexplode("first").alias("i", "a"))
+    # a row becomes a key for every pair of bands, so a few tasks with many small rows would sort far too many keys
+    tasks = int(classes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = (classes.select("set_id", "first", "second").repartition(tasks, "set_id")
+            .select("set_id", "second", F.posexplode("first").alias("i", "a"))
             .select("set_id", "i", "a", F.posexplode("second").alias("j", "b"))
             .select("set_id", (F.col("i") * n_bands + F.col("j")).alias("table"), F.xxhash64("i").alias("mask"),
                     F.xxhash64("i", "a", "j", "b").alias("bucket")))
