@@ -1,8 +1,7 @@
 """Streaming jobs of the form ``job(spark, data_dir)``.
 
-Each reads a table of ``data_dir`` as a file stream (``pathGlobFilter`` picks
-the table's files), processes everything available, and returns the sink's
-final contents.  Checkpoints and sinks live under a fresh folder of the
+Each reads a table of ``data_dir`` as a file stream, processes everything
+available, and returns the sink's final contents.  Checkpoints and sinks live under a fresh folder of the
 shared output root, so a rerun with the same folders resumes where it stopped.
 """
 
@@ -17,7 +16,7 @@ from carebook.operators import cdc
 from carebook.operators.remit import remit_parse
 from carebook.session import fresh_path
 from carebook.sources.claims import claims_typed
-from carebook.sources.tables import SCHEMAS, read_table
+from carebook.sources.tables import SCHEMAS, read_table, table_path
 from carebook.streaming import core
 
 REMIT_PARSED = T.StructType([
@@ -36,7 +35,11 @@ POSTINGS = "claim_id bigint, event_id bigint, msg_id bigint, outcome string, rec
 
 
 def table_stream(spark: SparkSession, data_dir: str, name: str, max_files: int | None = None) -> DataFrame:
-    return core.stream_source(spark, data_dir, SCHEMAS[name], glob=f"{name}.parquet", max_files=max_files)
+    """A table of ``data_dir`` as a stream, whether it is one file or a folder of files.
+
+    A stream's path is a folder or a pattern; this pattern matches the table alone.
+    """
+    return core.stream_source(spark, table_path(data_dir, f"{{{name}}}"), SCHEMAS[name], max_files=max_files)
 
 
 def event_window_counts(spark: SparkSession, events: DataFrame, root: str, slide: str | None = None) -> DataFrame:

@@ -199,3 +199,29 @@ def test_postings_match_over_batches_and_a_restart(spark, sf001):
     # state is bounded: a row older than the last month and its allowance has left it
     waiting = spark.read.format("statestore").option("joinSide", "left").load(f"{tmp}/run/checkpoint").select("value.payment_at")
     assert waiting.count() < len(events) / 4
+
+
+@pytest.fixture(scope="module")
+def table_folders(spark):
+    """Tables that are folders of two files each; the remittances are made up for the test."""
+    tmp = tempfile.mkdtemp(prefix="folders-")
+    day = dt.timedelta(days=1)
+    tables = {
+        "claim_events": [[event(1, 10, 1, "I", T0, T0), event(1, 10, 1, "I", T0, T0 + 2 * day)],
+                         [event(2, 10, 2, "U", T0 + day, T0 + day, "PAID", 5.0)]],
+        "remit_messages": [[(1, T0 + 2 * day, "api", "P", '{"claim_id":10,"check_no":"C","payer":"P","paid_date":"2024-03-02","lines":[]}')],
+                           [(2, T0 + 2 * day, "api", "P", "<html>")]],
+        "claims": [[]],
+    }
+    for name, files in tables.items():
+        for rows in files:
+            spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.mode("append").parquet(f"{tmp}/{name}.parquet")
+    return tmp
+
+
+@pytest.mark.parametrize("job, columns, expected", [
+    (jobs.claim_event_late_drop, ["window_start", "events"], [(dt.datetime(2024, 3, 1), 2), (dt.datetime(2024, 3, 2), 1)]),
+    (jobs.remit_stream_dead_letter, ["msg_id"], [(2,)]),
+])
+def test_tables_that_are_folders_are_streamed_whole(spark, table_folders, job, columns, expected):
+    assert sorted(tuple(r) for r in job(spark, table_folders).select(*columns).collect()) == expected
