@@ -19,6 +19,7 @@ from carebook.functions.dates import instant_to_ntz, ntz_to_instant
 from carebook.session import read_if_present
 from carebook.operators import cdc
 from carebook.operators.remit import dead_letter_reasons, remit_parse, remit_schema_validation
+from carebook.sources.files import partitioned_write
 
 DAY = "1 day"
 
@@ -158,7 +159,7 @@ def stream_first_copies(events: DataFrame, out: str, checkpoint: str, trigger: d
         if written is not None and days:
             seen = written.where((F.col("batch") < batch_id) & F.col("day").isin(days)).select("event_id", "day")
             fresh = fresh.join(seen, ["event_id", "day"], "left_anti")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{out}/batch={batch_id}")
+        partitioned_write(fresh, f"{out}/batch={batch_id}", ["day"], spread=["event_id"])
 
     run(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write), trigger)
 

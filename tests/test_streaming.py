@@ -223,6 +223,7 @@ def table_folders(spark):
     (jobs.claim_event_late_drop, ["window_start", "events"], [(dt.datetime(2024, 3, 1), 2), (dt.datetime(2024, 3, 2), 1)]),
     (jobs.remit_stream_dead_letter, ["msg_id"], [(2,)]),
     (jobs.claim_event_window_counts, ["window_start", "op", "events"], [(dt.datetime(2024, 3, 1), "I", 2), (dt.datetime(2024, 3, 2), "U", 1)]),
+    (jobs.claim_event_stream_dedupe, ["event_id", "received_at"], [(1, T0), (2, T0 + dt.timedelta(days=1))]),
 ])
 def test_tables_that_are_folders_are_streamed_whole(spark, table_folders, job, columns, expected):
     assert sorted(tuple(r) for r in job(spark, table_folders).select(*columns).collect()) == expected
