@@ -226,6 +226,7 @@ def table_folders(spark):
     (jobs.claim_event_stream_dedupe, ["event_id", "received_at"], [(1, T0), (2, T0 + dt.timedelta(days=1))]),
     (jobs.claim_stream_upsert, ["claim_id", "status", "last_seq"], [(10, "PAID", 2)]),
     (jobs.remit_posting_stream, ["event_id", "msg_id", "outcome"], [(2, 1, "matched")]),
+    (jobs.open_balance_live, ["status", "claims"], [("PAID", 1)]),
 ])
 def test_tables_that_are_folders_are_streamed_whole(spark, table_folders, job, columns, expected):
     assert sorted(tuple(r) for r in job(spark, table_folders).select(*columns).collect()) == expected
