@@ -9,6 +9,7 @@ Three basic features share a name with an extended one but differ in formula
 from __future__ import annotations
 
 import datetime as dt
+import math
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -43,6 +44,8 @@ BASIC_FEATURES = (
 )
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
+# Training rows for one task, where two tasks for each core would get more.
+ROWS_PER_TASK = 250_000
 # Text that stands for a missing category when encoding.
 MISSING_CATEGORY = "nan"
 
@@ -194,7 +197,10 @@ def fit_forecast(features: DataFrame, feature_cols: tuple[str, ...], learner: st
     else:
         est = RandomForestRegressor(numTrees=100, maxDepth=max_depth or 10, seed=SPLIT_SEED,
                                     featureSubsetStrategy="all", maxBins=64)
-    model = Pipeline(stages=[assembler, est]).fit(train)
+    # each level of each tree runs a task for every partition, and each task reports to the driver
+    n_train = train.count()
+    most = max(2 * train.sparkSession.sparkContext.defaultParallelism, math.ceil(n_train / ROWS_PER_TASK))
+    model = Pipeline(stages=[assembler, est]).fit(train.coalesce(most))
     scored = model.transform(test)
     label_median = medians.get("label") or 0.0
     err = scored.agg(
@@ -202,7 +208,6 @@ def fit_forecast(features: DataFrame, feature_cols: tuple[str, ...], learner: st
         F.avg(F.abs(F.col("label") - F.lit(label_median))).alias("base"),
         F.count(F.lit(1)).alias("n"),
     ).first()
-    n_train = train.count()
     rows.unpersist()
     return Forecast(model, err["mae"], err["base"], medians, scaling, n_train, err["n"])
 

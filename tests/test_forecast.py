@@ -58,6 +58,19 @@ def test_forecast_beats_the_median_and_scores_every_open_claim(claims, tmp_path,
     assert predictions() == before
 
 
+def test_training_tasks_do_not_follow_the_partitions_of_the_features(spark, claims):
+    context = spark.sparkContext
+    context.setJobGroup("training", "forecast over many partitions")
+    try:
+        fc.fit_forecast(claims[0].repartition(40), COLUMNS, learner="rf", max_depth=2)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    status = context.statusTracker()
+    stages = [status.getStageInfo(s) for j in status.getJobIdsForGroup("training") for s in status.getJobInfo(j).stageIds]
+    tasks = [s.numTasks for s in stages if s and "RandomForest.scala" in s.name]
+    assert tasks and max(tasks) <= 2 * context.defaultParallelism
+
+
 def test_all_claims_are_scored_beside_their_outcome(claims):
     features, typed = claims
     found = fc.fit_forecast(features, COLUMNS)
