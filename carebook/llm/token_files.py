@@ -22,13 +22,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import WhitespaceSplit
 
 from carebook.llm.columns import pick, text_slices
+from carebook.llm.word_ids import TEXT_BYTES, WordIds
 
 SHARD = 1 << 20
 #: A pair becomes a rule if it occurs this often in its shard.
 FREQUENT = 24
-_MEMO = 600_000
+#: Words that the tokenizer gets as one text.
+_TOGETHER = 4096
+#: The tokenizer takes these for one another, so that fewer words are distinct.
+_SAME = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", b"abcdefghijklmnopqrstuvwxyz     ")
 _MIX, _BUCKET_SHIFT = np.uint64(0x9E3779B97F4A7C15), np.uint64(44)
 
 _SHARDS = ("part int, shard int, start long, n_tokens long, doc_ids array<long>, doc_tokens array<int>, "
@@ -63,8 +68,8 @@ def compress(ids: np.ndarray, base: int, frequent: int = FREQUENT) -> tuple[np.n
         begins = np.flatnonzero(firsts)
         other = (np.arange(len(hits)) - begins[np.cumsum(firsts) - 1]) % 2 == 0
         hits = hits[other]
-        used, number = np.unique(rule[other], return_inverse=True)
-        symbols[hits] = base + len(left) + number
+        used = np.bincount(rule[other], minlength=len(chosen)) > 0
+        symbols[hits] = base + len(left) + (np.cumsum(used) - 1)[rule[other]]
         keep = np.ones(len(symbols), bool)
         keep[hits + 1] = False
         symbols = symbols[keep]
@@ -104,11 +109,11 @@ def expand(base: int, left: np.ndarray, right: np.ndarray, expansion: np.ndarray
     return wanted[skipped : skipped + stop - start].astype(np.uint32)
 
 
-class _Words:
-    """Ids of texts whose words are encoded one by one; remembers the words it has seen.
+class _Encoder:
+    """Encodes distinct words; those of the letters a-z only go to the tokenizer many at a time.
 
-    The tokenizer lower-cases, drops white space and never joins characters across it, so a text's
-    ids are those of its words (here: between ASCII white space) in a row.
+    The tokenizer lower-cases, drops white space and never joins characters across it or a letter and a comma or
+    full stop, so a text's ids are those of its words in a row.
     """
 
     def __init__(self, definition: str) -> None:
@@ -116,68 +121,42 @@ class _Words:
         self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
         self.ends = np.zeros(self.tokenizer.get_vocab_size(with_added_tokens=True), bool)
         self.ends[[i for piece, i in self.tokenizer.get_vocab().items() if piece.endswith("</w>")]] = True
-        self.memo: dict[bytes, bytes] = {}
-
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
-
-    def _encode_plain(self, words: list[str]) -> list[bytes] | None:
-        """Ids of words of letters only, encoded as one text.
-
-        Each word gives at least one piece that ends a word.  If there are as many of them as words,
-        they part the ids.  Else a letter turned into a letter and a mark, and there is no result.
-        """
-        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids, np.uint32)
-        cuts = np.flatnonzero(self.ends[ids]) + 1
-        if len(cuts) != len(words):
-            return None
-        joined, cuts = ids.tobytes(), [0, *(cuts * 4).tolist()]
-        return [joined[a:b] for a, b in zip(cuts[:-1], cuts[1:])]
-
-    def _learn(self, unseen: set[bytes]) -> None:
-        """Remember the ids of words; those before a comma or full stop share the plain word's ids."""
-        plain, stopped, other = set(), [], []
-        for word in unseen:
-            text = word.decode("utf-8", "surrogatepass")
-            if text.isalpha():
-                plain.add(text)
-            elif text[-1] in ",." and text[:-1].isalpha():
-                stopped.append((word, text))
-            else:
-                other.append((word, text))
-        plain.update(text[:-1] for _, text in stopped)
-        found = self._encode_plain(words := list(plain))
-        if found is None:
-            other = [(word, word.decode("utf-8", "surrogatepass")) for word in unseen]
-        else:
-            known, marks = dict(zip(words, found)), dict(zip(",.", self._encode([",", "."])))
-            self.memo.update((text.encode("utf-8", "surrogatepass"), ids) for text, ids in known.items())
-            self.memo.update((word, known[text[:-1]] + marks[text[-1]]) for word, text in stopped)
-        self.memo.update(zip([word for word, _ in other], self._encode([text for _, text in other])))
-
-    def __call__(self, texts: list[bytes]) -> list[bytes]:
-        words = [x.lower().split() for x in texts]
-        distinct = {*chain.from_iterable(words)}
-        unseen = distinct - self.memo.keys()
-        if len(self.memo) + len(unseen) > _MEMO:
-            self.memo.clear()
-            unseen = distinct
-        if unseen:
-            self._learn(unseen)
-        return [b"".join(map(self.memo.__getitem__, x)) for x in words]
+        #: The same merges for words that need no normalising and no splitting.
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = WhitespaceSplit()
+
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        texts = [word.decode("utf-8", "surrogatepass") for word in words]
+        found = [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int64)
+
+    def _encode_letters(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words of a-z, encoded as one text; the last piece of each word is marked as such."""
+        found = self.merges.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)
+        ids = np.array(found[0].ids, np.int32)
+        return ids, np.diff(np.flatnonzero(self.ends[ids]), prepend=-1)
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of distinct words in a row, and their number for each."""
+        letters = np.fromiter((word.strip().isalpha() for word in words), bool, len(words))
+        order, n = np.argsort(~letters, kind="stable"), int(letters.sum())
+        ordered = [words[i] for i in order.tolist()]
+        parts = [self._encode_letters(ordered[i : min(i + _TOGETHER, n)]) for i in range(0, n, _TOGETHER)]
+        ids, counts = (np.concatenate(x) for x in zip(*parts, self._encode(ordered[n:])))
+        bounds, places = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32), np.argsort(order)
+        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)).take(pa.array(places)).flatten().to_numpy(), counts[places]
 
 
 @lru_cache(1)
-def _words(definition: str) -> _Words:
+def _encoder(definition: str) -> WordIds:
     """The encoder of a Python worker, which keeps what it remembers from task to task."""
-    return _Words(definition)
+    return WordIds(_Encoder(definition))
 
 
 def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[pa.RecordBatch]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    encode = _words(definition)
-    base = max(encode.tokenizer.get_vocab_size(with_added_tokens=True), end_id + 1)
+    encode = _encoder(definition)
+    base = max(len(encode.encode.ends), end_id + 1)
     end = array("I", [end_id]).tobytes()
     docs: list[int | None] = []
     held: list[bytes] = []
@@ -195,10 +174,11 @@ def _shards(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) ->
     for batch in batches:
         part = batch.column(0)[0].as_py() if len(batch) else part
         ids = batch.column(1).to_pylist()
-        for at, texts in text_slices(batch.column(2)):
-            for doc, found in zip(ids[at : at + len(texts)], encode(texts)):
+        for at, texts in text_slices(batch.column(2), TEXT_BYTES):
+            found, bounds = encode([x.translate(_SAME) for x in texts])
+            for doc, begin, stop in zip(ids[at : at + len(texts)], bounds[:-1].tolist(), bounds[1:].tolist()):
                 docs.append(doc)
-                held.append(found + end)
+                held.append(found[begin:stop].tobytes() + end)
                 size += len(held[-1]) // 4
                 if size >= SHARD:
                     yield row()

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from carebook.llm import topk
+from carebook.llm import topk, word_ids
 from carebook.llm.byte_bpe import PATTERN, ByteBPE, read_ranks
 from carebook.llm.chat import format_conversations, read_conversations
 from carebook.llm.contamination import contained_items
@@ -22,6 +22,7 @@ from carebook.llm.quality import fit_quality
 from carebook.llm.secrets import scan_secrets
 from carebook.llm.token_files import compress, expand, read_token_files, write_token_files
 from carebook.llm.topk import top_k
+from carebook.llm.word_ids import WordIds
 from carebook.session import fresh_path
 
 # columns named like the operators' own, to show that they do no harm
@@ -53,6 +54,24 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     assert table(spark, []).select(bpe.encode("text")).count() == 0
 
 
+def test_each_word_is_encoded_once_while_it_is_remembered(monkeypatch):
+    asked = []
+
+    def sizes(words):
+        asked.extend(words)
+        return np.array([len(x) for x in words]), np.ones(len(words), int)
+
+    texts = [b"one two, two. one", b"", b"two\nthree  one", "\u00e9 \u2003 x\u00e9 one".encode()]
+    encode = WordIds(sizes)
+    first = [x.tolist() for x in encode(texts)]
+    assert len(asked) == len(set(asked)) and {b"one", b" two", b",", b".", b" one", b"\nthree"} <= set(asked)
+    assert sum(first[0]) == sum(map(len, texts)) and first[1][:4] == [0, 6, 6, 9]
+    count = len(asked)
+    assert [x.tolist() for x in encode(texts)] == first and len(asked) == count
+    monkeypatch.setattr(word_ids, "_MEMORY_BYTES", 0)
+    assert [x.tolist() for x in encode(texts)] == first and len(asked) == 2 * count
+
+
 @pytest.mark.parametrize("size,symbols", [(0, 2), (1, 2), (700, 2), (4000, 9), (4000, 2000)])
 def test_grammar_round_trip_and_random_access(size, symbols):
     ids = np.random.default_rng(size + symbols).integers(0, symbols, size)
