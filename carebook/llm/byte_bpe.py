@@ -9,9 +9,9 @@ pre-tokens, which are encoded one by one; decoding looks up each id's bytes.
 from __future__ import annotations
 
 import base64
+import codecs
 import os
 import struct
-from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
@@ -25,13 +25,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from carebook.llm.columns import text_slices
+from carebook.llm.word_ids import TEXT_BYTES, WordIds
 
 #: Split pattern that belongs to the published rank tables.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: One CJK character for each byte: letters that no other rule of sentencepiece touches.
 _FIRST_CHARACTER = 0x4E00
-_MEMO = 600_000
+#: Pre-tokens that sentencepiece gets as one text.
+_TOGETHER = 256
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -74,65 +76,56 @@ def model_bytes(tokens: Sequence[bytes]) -> bytes:
 
 
 class _Encoder:
-    """Encodes texts; remembers the ids of what it has seen."""
+    """Encodes distinct words, many pre-tokens at a time, with an unknown character between them."""
 
     def __init__(self, tokens: tuple[bytes, ...], pattern: str) -> None:
         self.processor = sentencepiece.SentencePieceProcessor(model_proto=model_bytes(tokens))
-        #: Pre-tokens that are tokens themselves, with the model's id (the rank and one) as bytes.
-        self.whole = {token: array("i", [rank + 1]).tobytes() for rank, token in enumerate(tokens)}
-        self.known = dict(self.whole)
         self.pattern = regex.compile(pattern)
-        self.characters = [chr(_FIRST_CHARACTER + byte) for byte in range(256)]
-        self.memo: dict[str, bytes] = {}
-
-    def _stretches(self, text: str) -> list[str]:
-        """The text in stretches that no pre-token crosses.
-
-        Where words are parted by single spaces or newlines only, each starts a stretch; any other
-        text is split into its pre-tokens.
-        """
-        words = text.split()
-        gaps = text.count(" ") + text.count("\n")
-        if gaps == len(words) - 1 == len(text) - sum(map(len, words)) and "\0" not in text:
-            return text.replace(" ", "\0 ").replace("\n", "\0\n").split("\0")
-        return self.pattern.findall(text)
-
-    def _pre_tokens(self, stretch: str) -> list[str]:
-        """The pre-tokens of a stretch; plain words, also before a comma or full stop, need no pattern."""
-        word = stretch[1:] if stretch[0] == " " else stretch
-        if word.isalpha():
-            return [stretch]
-        if word[-1:] in (",", ".") and word[:-1].isalpha():
-            return [stretch[:-1], stretch[-1]]
-        return self.pattern.findall(stretch)
-
-    def _learn(self, stretches: set[str]) -> None:
-        if len(self.memo) + len(stretches) > _MEMO:
-            self.memo.clear()
-            self.known = dict(self.whole)
-        split = {x: [p.encode("utf-8", "surrogatepass") for p in self._pre_tokens(x)] for x in stretches}
-        new = list({*chain.from_iterable(split.values())} - self.known.keys())
-        encoded = self.processor.encode(["".join(map(self.characters.__getitem__, p)) for p in new], num_threads=1)
-        self.known.update((p, array("i", x).tobytes()) for p, x in zip(new, encoded))
-        for stretch, pieces in split.items():
-            self.memo[stretch] = b"".join(map(self.known.__getitem__, pieces))
-
-    def __call__(self, texts: list[bytes]) -> pa.Array:
-        stretches = [self._stretches(x.decode("utf-8", "surrogatepass")) if x else [] for x in texts]
-        distinct = {*chain.from_iterable(stretches)}
-        if unseen := distinct - self.memo.keys():
-            self._learn(unseen)
-            if not distinct <= self.memo.keys():
-                self._learn(distinct)
-        joined = [b"".join(map(self.memo.__getitem__, x)) for x in stretches]
-        bounds = np.cumsum([0, *(len(x) // 4 for x in joined)]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.frombuffer(b"".join(joined), np.int32) - 1))
+        #: The byte 255 is in no UTF-8 text; it stands between pre-tokens.
+        self.characters = _characters(bytes(range(255))) + " "
+        #: Tokens that merging does not arrive at; as whole pre-tokens they are still one token.
+        self.unmerged: dict[bytes, int] = {}
+        usual = [(token, rank) for rank, token in enumerate(tokens) if b"\xff" not in token]
+        ids, counts = self._merge([token for token, _ in usual])
+        firsts = ids[np.cumsum(counts) - counts]
+        self.unmerged = {token: rank for (token, rank), n, first in zip(usual, counts.tolist(), firsts.tolist())
+                         if n != 1 or first != rank}
+
+    def _merge(self, pre_tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of pre-tokens in a row, and their number for each."""
+        joined = [codecs.charmap_decode(b"\xff".join([*pre_tokens[i : i + _TOGETHER], b""]), "strict", self.characters)[0]
+                  for i in range(0, len(pre_tokens), _TOGETHER)]
+        ids = np.fromiter(chain.from_iterable(self.processor.encode(joined, num_threads=1)), np.int32) - 1
+        ends = np.flatnonzero(ids < 0)
+        keep = ids >= 0
+        if self.unmerged:
+            for i, pre_token in enumerate(pre_tokens):
+                if pre_token in self.unmerged:
+                    begin = ends[i - 1] + 1 if i else 0
+                    ids[begin] = self.unmerged[pre_token]
+                    keep[begin + 1 : ends[i]] = False
+        return ids[keep], np.diff(np.cumsum(keep)[ends], prepend=0)
+
+    def __call__(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ranks of distinct words in a row, and their number for each."""
+        pre_tokens, sizes = [], []
+        for word in words:
+            text = word.decode("utf-8", "surrogatepass")
+            if text.isalpha() or text[0] == " " and text[1:].isalpha():
+                pre_tokens.append(word)
+                sizes.append(1)
+            else:
+                parts = self.pattern.findall(text)
+                pre_tokens += [x.encode("utf-8", "surrogatepass") for x in parts]
+                sizes.append(len(parts))
+        ranks, counts = self._merge(pre_tokens)
+        return ranks, np.diff(np.cumsum(counts)[np.cumsum(sizes) - 1], prepend=0)
 
 
 @lru_cache(1)
-def _encoder(tokens: tuple[bytes, ...], pattern: str) -> _Encoder:
+def _encoder(tokens: tuple[bytes, ...], pattern: str) -> WordIds:
     """The encoder of a Python worker, which keeps what it remembers from task to task."""
-    return _Encoder(tokens, pattern)
+    return WordIds(_Encoder(tokens, pattern))
 
 
 class ByteBPE:
@@ -148,8 +141,9 @@ class ByteBPE:
 
         def ids(texts: pa.Array) -> pa.Array:
             encode = _encoder(tokens, pattern)
-            parts = [encode(x) for _, x in text_slices(texts)]
-            return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+            parts = [encode(x) for _, x in text_slices(texts, TEXT_BYTES)]
+            lists = [pa.ListArray.from_arrays(pa.array(bounds), pa.array(ids)) for ids, bounds in parts]
+            return pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int32()))
 
         return F.arrow_udf(ids, "array<int>")(text)
 

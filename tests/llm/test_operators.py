@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from carebook.llm import topk, word_ids
-from carebook.llm.byte_bpe import PATTERN, ByteBPE, read_ranks
+from carebook.llm.byte_bpe import PATTERN, ByteBPE, _Encoder, read_ranks
 from carebook.llm.chat import format_conversations, read_conversations
 from carebook.llm.contamination import contained_items
 from carebook.llm.licenses import find_licenses
@@ -54,6 +54,14 @@ def test_byte_bpe_equals_tiktoken_and_decodes(spark):
     assert table(spark, []).select(bpe.encode("text")).count() == 0
 
 
+def test_tokens_that_merging_does_not_reach_are_whole_pre_tokens_only(tmp_path):
+    tokens = [*(bytes([i]) for i in range(256)), b"abc", b"xy", b" xy"]
+    known = tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks={t: i for i, t in enumerate(tokens)}, special_tokens={})
+    texts = ["abc", "abc abcd xy,xyz abc", "", "xy abc"]
+    ids, bounds = WordIds(_Encoder(tuple(tokens), PATTERN))([x.encode() for x in texts])
+    assert [ids[a:b].tolist() for a, b in itertools.pairwise(bounds)] == [known.encode_ordinary(x) for x in texts]
+
+
 def test_each_word_is_encoded_once_while_it_is_remembered(monkeypatch):
     asked = []
 
