@@ -3,6 +3,7 @@
 import itertools
 import os
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -80,6 +81,24 @@ def test_each_word_is_encoded_once_while_it_is_remembered(monkeypatch):
     assert [x.tolist() for x in encode(texts)] == first and len(asked) == 2 * count
 
 
+@pytest.mark.parametrize("size", [1, 2, 3, 7])
+def test_words_are_the_same_however_long_the_pieces_are(monkeypatch, size):
+    texts = ["one two, two.\u00a0 x\u2003 y\u3000 z \u00e9 a\n\nb".encode(), b"", b"a.b ,c"]
+    words, firsts = word_ids.cut_words(texts)
+    monkeypatch.setattr(word_ids, "_PIECE", size)
+    again, same = word_ids.cut_words(texts)
+    assert again.equals(words) and same.tolist() == firsts.tolist()
+
+
+def test_cutting_words_takes_little_memory_beside_the_text():
+    text = b"some words, and more " * 400_000
+    tracemalloc.start()
+    word_ids.cut_words([text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 5 * len(text)
+
+
 @pytest.mark.parametrize("size,symbols", [(0, 2), (1, 2), (700, 2), (4000, 9), (4000, 2000)])
 def test_grammar_round_trip_and_random_access(size, symbols):
     ids = np.random.default_rng(size + symbols).integers(0, symbols, size)
